@@ -7,20 +7,35 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foldline.functions.columns import ColumnOrName, as_column, name_at
+from foldline.functions.columns import ColumnOrName, as_column, name_at, quoted
 
 SECONDS_PER_DAY = 86_400
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 SEASONS = ("Winter", "Spring", "Summer", "Fall")
 
-_UNITS = ("month", "quarter", "year")
-_CYCLES = {"hour": 24, "dayofweek": 7, "month": 12}
-# The names of ``calendar_features``, in order.
-CALENDAR_FEATURES = (
-    *("hour", "dayofweek", "quarter", "month", "year", "dayofyear", "dayofmonth", "weekofyear", "is_weekend"),
-    *(f"is_{unit}_{end}" for unit in _UNITS for end in ("start", "end")),
-    *(f"{wave}_{field}" for field in _CYCLES for wave in ("sin", "cos")),
-)
+# Calendar features as SQL over a time and its day. Monday is weekday 0 and weeks are ISO weeks.
+_PARTS = {
+    "hour": "hour({time})",
+    "dayofweek": "weekday({day})",
+    **{field: field + "({day})" for field in ("quarter", "month", "year", "dayofyear", "dayofmonth", "weekofyear")},
+}
+_FLAGS = {
+    "is_weekend": "weekday({day}) >= 5",
+    "is_month_start": "dayofmonth({day}) = 1",
+    "is_month_end": "{day} = last_day({day})",
+    "is_quarter_start": "dayofmonth({day}) = 1 AND month({day}) % 3 = 1",
+    "is_quarter_end": "{day} = last_day({day}) AND month({day}) % 3 = 0",
+    "is_year_start": "dayofyear({day}) = 1",
+    "is_year_end": "dayofmonth({day}) = 31 AND month({day}) = 12",
+}
+# Waves are kept to nine decimals; adding zero turns -0.0 into 0.0.
+_WAVES = {
+    f"{wave}_{field}": f"rint({wave}(2 * pi() * {_PARTS[field]} / {period}) * 1e9) / 1e9 + 0"
+    for field, period in (("hour", 24), ("dayofweek", 7), ("month", 12))
+    for wave in ("sin", "cos")
+}
+_FEATURES = _PARTS | _FLAGS | _WAVES
+CALENDAR_FEATURES = tuple(_FEATURES)
 
 # yyyy-MM-dd HH:mm:ss and nothing else; the calendar has no year 0.
 _TIME_TEXT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
@@ -49,33 +64,21 @@ def time_of_day(ts: ColumnOrName) -> Column:
 
 def start_of_hour(ts: ColumnOrName) -> Column:
     """The time cut to the full hour. ``date_trunc`` would pass it through the session's zone."""
-    return as_column(ts).cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
+    return as_column(ts).cast("date").cast("timestamp_ntz") + F.hour(ts).cast("interval hour")
 
 
-def calendar_parts(ts: ColumnOrName) -> dict[str, Column]:
-    """Eight calendar fields. Monday is weekday 0 and weeks are ISO weeks."""
-    day = as_column(ts).cast("date")
-    return {
-        "hour": F.hour(ts),
-        "dayofweek": F.weekday(day),
-        "quarter": F.quarter(day),
-        "month": F.month(day),
-        "year": F.year(day),
-        "dayofyear": F.dayofyear(day),
-        "dayofmonth": F.dayofmonth(day),
-        "weekofyear": F.weekofyear(day),
-    }
+def _sql(formula: str, ts: str) -> str:
+    return formula.format(time=quoted(ts), day=f"date({quoted(ts)})")
+
 
+def calendar_parts(ts: str) -> dict[str, Column]:
+    """Eight calendar fields, from the hour to the year."""
+    return {name: F.expr(_sql(formula, ts)) for name, formula in _PARTS.items()}
 
-def calendar_flags(ts: ColumnOrName) -> dict[str, Column]:
+
+def calendar_flags(ts: str) -> dict[str, Column]:
     """Weekend, and first or last day of the month, quarter and year. A flag holds for the whole day."""
-    day = as_column(ts).cast("date")
-    next_day = F.date_add(day, 1)
-    flags = {"is_weekend": F.weekday(day) >= 5}
-    for unit in _UNITS:
-        flags[f"is_{unit}_start"] = F.trunc(day, unit) == day
-        flags[f"is_{unit}_end"] = F.trunc(next_day, unit) == next_day
-    return flags
+    return {name: F.expr(_sql(formula, ts)) for name, formula in _FLAGS.items()}
 
 
 def cyclical(value: ColumnOrName, period: float) -> tuple[Column, Column]:
@@ -84,14 +87,14 @@ def cyclical(value: ColumnOrName, period: float) -> tuple[Column, Column]:
     return F.sin(angle), F.cos(angle)
 
 
-def calendar_features(ts: ColumnOrName) -> dict[str, Column]:
-    """The 21 inputs of the forecasting models: fields, flags and three cycles kept to nine decimals."""
-    features = calendar_parts(ts) | calendar_flags(ts)
-    for field, period in _CYCLES.items():
-        for name, wave in zip(("sin", "cos"), cyclical(features[field], period)):
-            # Adding zero turns -0.0 into 0.0.
-            features[f"{name}_{field}"] = F.rint(wave * 1e9) / 1e9 + 0.0
-    return features
+def calendar_features(ts: str) -> dict[str, Column]:
+    """The 21 inputs of the forecasting models: fields, flags, and the hour, weekday and month as waves."""
+    return {name: F.expr(_sql(formula, ts)) for name, formula in _FEATURES.items()}
+
+
+def calendar_values(ts: str) -> Column:
+    """The 21 features as an array of doubles."""
+    return F.expr(f"array({', '.join(f'double({_sql(formula, ts)})' for formula in _FEATURES.values())})")
 
 
 def season_rank(ts: ColumnOrName) -> Column:

@@ -36,8 +36,8 @@ class UnreadableFile(ValueError):
 class Step:
     """One link of a chain.
 
-    ``apply(data, row)`` returns the transformed data. It can read the row's columns, ``draws`` among them,
-    and sets the columns declared in ``reports`` (name to SQL type).
+    ``apply(data, row)`` returns the transformed data, and may change it in place. It can read the row's
+    columns, ``draws`` among them, and sets the columns declared in ``reports`` (name to SQL type).
     """
 
     apply: Apply
@@ -123,7 +123,7 @@ def _read_cell(cell: pa.Scalar) -> Any:
         return cell.as_py()
     if not cell.is_valid:
         raise UnreadableFile("no_content")
-    return cell["values"].values.to_numpy().reshape(cell["shape"].as_py())
+    return np.array(cell["values"].values).reshape(cell["shape"].as_py())
 
 
 def _tensor_column(tensors: Sequence[np.ndarray | None]) -> pa.Array:

@@ -5,7 +5,6 @@ Models learn from *examples*: a table with a ``features`` vector, a ``label`` an
 
 from __future__ import annotations
 
-import json
 import math
 import re
 from collections import Counter
@@ -22,7 +21,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldline.functions.scores import array_total, normalized
+from foldline.functions.scores import normalized
 from foldline.models.arrays import to_lists, to_matrix
 from foldline.models.stopping import find_stop
 from foldline.operators.metrics import roc_auc
@@ -36,8 +35,8 @@ _LARGE_TASK_VALUES = 30_000_000
 # The first attempt of an early-stopped fit spans this many patiences; each further one is so much longer.
 _FIRST_ATTEMPT_PATIENCES = 4
 _ATTEMPT_GROWTH = 3
-# Margins are held within this, which keeps every probability above zero.
-_MAX_MARGIN = 300.0
+# MLlib rounds a very small probability to zero. This keeps the classes' sum above it.
+_LEAST_PROBABILITY = 1e-15
 
 
 @dataclass(frozen=True)
@@ -74,51 +73,62 @@ class BoostSettings:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted ensemble that predicts with its first ``rounds`` trees.
+    """A fitted MLlib ensemble. A classifier's score is the probability of label 1.
 
-    A classifier's score is the probability of label 1. Fitted on no rows, the ensemble is absent and its
-    margin is zero.
+    Fitted on no rows, the ensemble is absent, and the score is 0 or even odds.
     """
 
     ensemble: GBTClassificationModel | GBTRegressionModel | None
-    rounds: int
     is_classifier: bool
 
+    @cached_property
+    def rounds(self) -> int:
+        """The number of trees."""
+        return 0 if self.ensemble is None else self.ensemble.getNumTrees
+
     def first(self, rounds: int) -> BoostedTrees:
-        """The model after so many rounds."""
-        return replace(self, rounds=min(rounds, self.rounds))
+        """The model after so many rounds: an ordinary ensemble of its first trees."""
+        if rounds >= self.rounds:
+            return self
+        # MLlib has a public constructor from trees and weights, but no Python wrapper for it.
+        jvm, whole, kind = SparkSession.active()._jvm, self.ensemble._java_obj, type(self.ensemble)
+        package = jvm.org.apache.spark.ml.classification if self.is_classifier else jvm.org.apache.spark.ml.regression
+        trees, weights = (jvm.java.util.Arrays.copyOf(part, rounds) for part in (whole.trees(), whole.treeWeights()))
+        return replace(self, ensemble=kind(getattr(package, kind.__name__)(whole.uid(), trees, weights)))
 
     def score(self, examples: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the model's score."""
         if self.ensemble is None:
-            return examples.withColumn(output, self._link(F.lit(0.0)))
-        values = F.from_json(F.lit(json.dumps(self._leaf_values)), "array<array<double>>")
-        parts = F.transform("_leaves", lambda leaf, tree: values[tree][leaf])
-        return self._with_leaves(examples).withColumn(output, self._link(array_total(parts))).drop("_leaves")
+            return examples.withColumn(output, F.lit(0.5 if self.is_classifier else 0.0))
+        if self.is_classifier:
+            return self._transform(examples, probabilityCol=output).withColumn(output, vector_to_array(output)[1])
+        return self._transform(examples, predictionCol=output)
 
     def staged_scores(self, examples: DataFrame, output: str = "staged") -> DataFrame:
-        """Add an array with the score after each round."""
+        """Add an array with the score after each round, from one walk through each tree."""
         if self.ensemble is None:
             return examples.withColumn(output, F.array().cast("array<double>"))
-        values = np.concatenate(self._leaf_values)
-        starts = np.cumsum([0, *map(len, self._leaf_values[:-1])])
+        # Leaves are listed in the order in which MLlib numbers them.
+        by_tree = [
+            weight * np.array(re.findall(r"Predict: (\S+)", outline), float)
+            for outline, weight in zip(self._outlines(), self.ensemble.treeWeights)
+        ]
+        values, starts = np.concatenate(by_tree), np.cumsum([0, *map(len, by_tree[:-1])])
         is_classifier = self.is_classifier
 
         @F.arrow_udf("array<double>")
         def accumulate(leaves: pa.Array) -> pa.Array:
-            margins = values[starts + to_matrix(leaves)].cumsum(axis=1)
-            if is_classifier:
-                return to_lists(1 / (1 + np.exp(-2 * margins.clip(-_MAX_MARGIN))), leaves)
-            return to_lists(margins, leaves)
+            margins = values[starts + to_matrix(leaves).astype(np.intp)].cumsum(axis=1)
+            return to_lists(np.exp(-np.logaddexp(0.0, -2 * margins)) if is_classifier else margins, leaves)
 
-        return self._with_leaves(examples).withColumn(output, accumulate("_leaves")).drop("_leaves")
+        return self._transform(examples, leafCol=output).withColumn(output, accumulate(vector_to_array(output)))
 
     def split_counts(self) -> Counter[int]:
         """How many inner nodes split on each feature position."""
-        return Counter(int(at) for tree in self._outlines for at in re.findall(r"If \(feature (\d+)", tree))
+        return Counter(int(at) for tree in self._outlines() for at in re.findall(r"If \(feature (\d+)", tree))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a folder, replacing an earlier one."""
+        """Write the model to a folder, replacing an earlier one. MLlib alone can load its ``ensemble``."""
         if self.ensemble is not None:
             self.ensemble.write().overwrite().save(f"{path}/ensemble")
         storage.write_json(spark, f"{path}/trees.json", {"rounds": self.rounds, "is_classifier": self.is_classifier})
@@ -128,29 +138,17 @@ class BoostedTrees:
         """Read a saved model."""
         saved = storage.read_json(spark, f"{path}/trees.json")
         reader = GBTClassificationModel if saved["is_classifier"] else GBTRegressionModel
-        return cls(reader.load(f"{path}/ensemble") if saved["rounds"] else None, **saved)
+        return cls(reader.load(f"{path}/ensemble") if saved["rounds"] else None, saved["is_classifier"])
 
-    @cached_property
     def _outlines(self) -> list[str]:
         """Each tree as text, the only view of the nodes that MLlib offers to Python."""
-        return re.split(r"\n\s*Tree \d+ ", self.ensemble.toDebugString)[1 : self.rounds + 1]
-
-    @cached_property
-    def _leaf_values(self) -> list[list[float]]:
-        """What each leaf adds to the margin, by tree and in the order of MLlib's leaf numbers."""
-        return [
-            [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-            for tree, weight in zip(self._outlines, self.ensemble.treeWeights)
-        ]
-
-    def _with_leaves(self, examples: DataFrame) -> DataFrame:
-        unused = ["predictionCol", *(["rawPredictionCol", "probabilityCol"] if self.is_classifier else [])]
-        columns = {**dict.fromkeys(unused, ""), "leafCol": "_leaves"}
-        found = self.ensemble.transform(examples, {self.ensemble.getParam(k): v for k, v in columns.items()})
-        return found.withColumn("_leaves", F.slice(vector_to_array("_leaves"), 1, self.rounds).cast("array<int>"))
+        return [] if self.ensemble is None else re.split(r"\n\s*Tree \d+ ", self.ensemble.toDebugString)[1:]
 
-    def _link(self, margin: Column) -> Column:
-        return 1 / (1 + F.exp(-2 * F.greatest(margin, F.lit(-_MAX_MARGIN)))) if self.is_classifier else margin
+    def _transform(self, examples: DataFrame, **wanted: str) -> DataFrame:
+        """MLlib's transform, with only the wanted output column."""
+        usual = ["predictionCol", *(["rawPredictionCol", "probabilityCol"] if self.is_classifier else [])]
+        columns = dict.fromkeys(usual, "") | wanted
+        return self.ensemble.transform(examples, {self.ensemble.getParam(k): v for k, v in columns.items()})
 
 
 @dataclass(frozen=True)
@@ -173,7 +171,8 @@ class OneVersusRest:
         names = [f"_class_{no}" for no in range(len(self.members))]
         for name, member in zip(names, self.members):
             examples = member.score(examples, name)
-        return examples.withColumn(output, normalized(F.array(*names).cast("array<double>"))).drop(*names)
+        scores = F.array(*[F.greatest(name, F.lit(_LEAST_PROBABILITY)) for name in names]).cast("array<double>")
+        return examples.withColumn(output, normalized(scores)).drop(*names)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a folder, replacing an earlier one."""
@@ -191,15 +190,15 @@ class OneVersusRest:
 Model = TypeVar("Model", BoostedTrees, OneVersusRest)
 
 
-def arrange_examples(examples: DataFrame, keys: Sequence[str], n_values: int) -> DataFrame:
-    """Store examples in partitions that suit boosting; ``n_values`` is their number times their features.
+def arrange_examples(rows: DataFrame, keys: Sequence[str], n_values: int, *columns: Column | str) -> DataFrame:
+    """Store the rows' ``columns`` in partitions that suit boosting; ``n_values`` is rows times features.
 
     MLlib samples by partition and position. Placing rows by their unique ``keys`` makes a fit depend on the
-    rows alone, not on how they were stored.
+    rows alone, not on how they were stored. The columns are computed after the shuffle.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(n_values / _SMALL_TASK_VALUES), cores), math.ceil(n_values / _LARGE_TASK_VALUES), 1)
-    return materialize(examples.repartition(tasks, *keys).sortWithinPartitions(*keys))
+    return materialize(rows.repartition(tasks, *keys).sortWithinPartitions(*keys).select(*columns))
 
 
 def fit_boosted_regressor(examples: DataFrame, settings: BoostSettings, n_rows: int | None = None) -> BoostedTrees:
@@ -209,20 +208,20 @@ def fit_boosted_regressor(examples: DataFrame, settings: BoostSettings, n_rows:
     ``min_leaf_rows`` then applies to those rows.
     """
     if examples.isEmpty():
-        return BoostedTrees(None, 0, is_classifier=False)
+        return BoostedTrees(None, is_classifier=False)
     options = settings.estimator_options(examples)
     if n_rows:
         least_share = min((settings.min_leaf_rows - 0.5) / n_rows, 0.49)
         options |= {"minInstancesPerNode": 1, "minWeightFractionPerNode": least_share}
-    return BoostedTrees(GBTRegressor(**options).fit(examples), settings.rounds, is_classifier=False)
+    return BoostedTrees(GBTRegressor(**options).fit(examples), is_classifier=False)
 
 
 def fit_boosted_binary(examples: DataFrame, settings: BoostSettings) -> BoostedTrees:
     """Fit trees to the logistic loss of the labels 0 and 1."""
     if examples.isEmpty():
-        return BoostedTrees(None, 0, is_classifier=True)
+        return BoostedTrees(None, is_classifier=True)
     ensemble = GBTClassifier(**settings.estimator_options(examples)).fit(examples)
-    return BoostedTrees(ensemble, settings.rounds, is_classifier=True)
+    return BoostedTrees(ensemble, is_classifier=True)
 
 
 def fit_boosted_multiclass(examples: DataFrame, n_classes: int, settings: BoostSettings) -> OneVersusRest:

@@ -2,6 +2,6 @@
 
 Each takes a session and the folder that holds the input tables, and returns a DataFrame. Those that store
 results also take an ``output_dir``. A ``run_`` job trains with full-size settings by default, and its
-``quick_`` twin runs the same code over all rows with few trees, for trying things out. A package's ``sql``
+``quick_`` twin runs the same code over all rows with little training, for trying things out. A package's ``sql``
 module restates the exact queries in DuckDB's SQL, against which the tests check them.
 """

@@ -53,8 +53,8 @@ def run_recommendation(
     trains, validates = F.col("subset") == "train", F.col("subset") == "val"
     encoder = FeatureEncoder.fit(split.where(trains), MEASURES, CATEGORIES)
     rows = union_tables(split, plots.where(F.col("origin") == "test").withColumn("subset", F.lit("test")))
-    examples = encoder.assemble(rows).select(KEY, "origin", "subset", position_of(names, LABEL).alias("label"), "features")
-    examples = arrange_examples(examples, [KEY], labelled.count() * encoder.size)
+    columns = [KEY, "origin", "subset", position_of(names, LABEL).alias("label"), encoder.features(rows)]
+    examples = arrange_examples(rows, [KEY], labelled.count() * encoder.size, *columns)
     model, losses = fit_early_stopped(
         lambda attempt: fit_boosted_multiclass(examples.where(trains), len(names), attempt),
         lambda fitted: log_loss_curve(fitted, examples.where(validates)),

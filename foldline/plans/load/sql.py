@@ -100,6 +100,10 @@ SELECT zone_id, count(*) AS n, min(ts) AS first_ts, max(ts) AS last_ts, min(load
 FROM readings GROUP BY zone_id
 """
 
+OUTAGES = f"""{_PARSED}
+SELECT * FROM timed WHERE load_mw < 19000
+"""
+
 FIRST_AND_LAST_ROWS = """
 SELECT reading_id, zone_id, row_number() OVER (PARTITION BY zone_id ORDER BY reading_id) - 1 AS row_pos,
     count(*) OVER (PARTITION BY zone_id) AS n_rows, datetime_text, load_mw
@@ -150,6 +154,15 @@ SELECT zone_id, list_name,
 FROM listed QUALIFY day_rank <= 10
 """
 
+WORST_DAY_CURVES = f"""{_BASELINE},
+worst AS (
+    SELECT zone_id, ts::DATE AS day, round(avg(abs(error)), 6) AS miss FROM forecast GROUP BY zone_id, day
+    QUALIFY row_number() OVER (PARTITION BY zone_id ORDER BY miss DESC, day) = 1
+)
+SELECT zone_id, ts, readings.load_mw AS actual_mw, prediction AS forecast_mw
+FROM readings LEFT JOIN forecast USING (zone_id, ts) JOIN worst USING (zone_id) WHERE ts::DATE = day
+"""
+
 CURRENT_SERIES = f"""{_PARSED}
 SELECT zone_id, ts, reading_id, load_mw, n_versions FROM readings
 """

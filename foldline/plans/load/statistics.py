@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from foldline.functions.calendar import DAY_NAMES, SEASONS, calendar_parts, local_time, season_rank
 from foldline.functions.columns import name_at
+from foldline.operators.joins import LookupTable
 from foldline.operators.metrics import error_by_period, regression_errors
 from foldline.operators.ordering import head_tail, top_k_rows
 from foldline.operators.quantiles import QUARTILES, approximate_fences, box_stats
-from foldline.operators.series import time_lags
-from foldline.plans.load.readings import OUTAGE_MW, TEST_START, YEARLY_LAGS, ZONE, read_readings
+from foldline.operators.series import align_series, time_lags
+from foldline.plans.load.readings import OUTAGE_MW, TEST_START, YEARLY_LAGS, ZONE, read_log, read_readings, valid_rows
+from foldline.runtime import materialize
 from foldline.sources.tables import read_table
 
 DAILY_MEANS = ("mean_load", "mean_prediction", "mean_error", "mean_abs_error")
@@ -43,6 +45,11 @@ def zone_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows whose load lies below the outage level, for a look before they are left out of a fit."""
+    return valid_rows(read_log(spark, data_dir).where(F.col("raw_load_mw") < OUTAGE_MW))
+
+
 def first_and_last_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first and last rows that arrived for each zone, untouched, with their positions."""
     ends = head_tail(read_table(spark, data_dir, "hourly_load"), "reading_id", n, ZONE)
@@ -113,3 +120,16 @@ def rank_days(days: DataFrame, k: int = 10) -> DataFrame:
 def best_and_worst_days(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The days on which the baseline forecast did best, did worst and ran highest in each zone."""
     return rank_days(daily_errors(baseline_forecast(spark, data_dir)), k)
+
+
+def worst_day_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual load and baseline forecast through each zone's worst day; the forecast is null where it has no lag."""
+    forecast = materialize(baseline_forecast(spark, data_dir).select(*ZONE, "ts", "load_mw", "prediction"))
+    worst = rank_days(daily_errors(forecast), 1).where(F.col("list_name") == "worst")
+    days = LookupTable(worst.select(*ZONE, "load_date"), [*ZONE, "load_date"])
+    actual = read_readings(spark, data_dir, since=local_time(TEST_START))
+    curves = {
+        name: days.attach(df.withColumns({"load_date": F.col("ts").cast("date"), "mw": F.col(value)}), "inner")
+        for name, df, value in (("actual_mw", actual, "load_mw"), ("forecast_mw", forecast, "prediction"))
+    }
+    return align_series(curves, "ts", "mw", ZONE)

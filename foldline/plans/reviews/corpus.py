@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldline.operators.profile import approximate_distinct
+from foldline.operators.profile import approximate_distinct, value_counts
 from foldline.operators.shaping import project
 from foldline.operators.tagging import chunk_entities, tag_tokens, tokenize
 from foldline.runtime import spread
@@ -36,6 +36,12 @@ def export_and_reload(
     return scan_csv(spark, path, reviews.schema, multiline=True, line_end="\n")
 
 
+def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviews give each star rating, their share, and the rating's rank by that count."""
+    counts = value_counts(read_table(spark, data_dir, "reviews"), ["score"])
+    return project(counts, drop=["column_name"], rename={"category": "score"})
+
+
 def distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per star rating, the number of reviews and about how many users, products and texts they have."""
     counted = {"n_users": "user_id", "n_products": "product_id", "n_texts": TEXT}

@@ -84,6 +84,11 @@ SELECT review_id AS id, nullif(product_id, '') AS product_id, score, nullif(revi
 FROM reviews
 """
 
+RATING_COUNTS = """
+SELECT score, count(*) AS n, n / sum(n) OVER () AS share, row_number() OVER (ORDER BY n DESC, score) AS count_rank
+FROM reviews WHERE score IS NOT NULL GROUP BY score
+"""
+
 REVIEW_TOKENS = f"{_TOKENS} FROM tokens"
 
 WORD_CLASSES = f"{_TAGGED} FROM tagged"

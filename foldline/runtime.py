@@ -46,13 +46,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan that feeds costly per-row work.
+def spread(scan: DataFrame, at_least: int | None = None) -> DataFrame:
+    """Cut a small scan that feeds costly per-row work into ``at_least`` so many parts, by default one per core.
 
-    A scan with more splits than cores is returned as it is, so large inputs are never shuffled for this.
+    A scan with more splits than that is returned as it is, so large inputs are never shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
+    parts = at_least or scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(parts) if scan.rdd.getNumPartitions() <= parts else scan
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from foldline.runtime import scratch_folder
+from foldline.runtime import scratch_folder, spread
 from foldline.sources.outputs import OutputFolder
 
 REPLAY_BATCHES = 3
+_FILES_PER_SMALL_BATCH = 4
 
 
 def watch_folder(
@@ -26,7 +27,7 @@ def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table's rows, unchanged, as a stream of about so many batches."""
     spark = table.sparkSession
     folder = scratch_folder(spark, "replay")
-    (table if len(table.inputFiles()) >= batches else table.repartition(batches)).write.parquet(folder)
+    spread(table, at_least=batches * _FILES_PER_SMALL_BATCH).write.parquet(folder)
     n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return watch_folder(spark, folder, table.schema, math.ceil(n_files / batches))
 
