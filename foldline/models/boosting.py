@@ -15,6 +15,7 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -38,6 +39,8 @@ _ATTEMPT_GROWTH = 3
 # MLlib rounds a very small probability to zero. This keeps the classes' sum above it.
 _LEAST_PROBABILITY = 1e-15
 
+Ensemble = GBTClassificationModel | GBTRegressionModel
+
 
 @dataclass(frozen=True)
 class BoostSettings:
@@ -71,6 +74,17 @@ class BoostSettings:
         }
 
 
+def _first_trees(ensemble: Ensemble, count: int) -> Ensemble:
+    """Calls MLlib's public constructor from trees and weights, for which PySpark has no wrapper."""
+    gateway, whole = SparkContext._gateway, ensemble._java_obj
+    jvm = gateway.jvm
+    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, count)
+    weights = gateway.new_array(jvm.double, count)
+    jvm.System.arraycopy(whole.trees(), 0, trees, 0, count)
+    jvm.System.arraycopy(whole.treeWeights(), 0, weights, 0, count)
+    return type(ensemble)(getattr(jvm, whole.getClass().getName())(whole.uid(), trees, weights))
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """A fitted MLlib ensemble. A classifier's score is the probability of label 1.
@@ -78,7 +92,7 @@ class BoostedTrees:
     Fitted on no rows, the ensemble is absent, and the score is 0 or even odds.
     """
 
-    ensemble: GBTClassificationModel | GBTRegressionModel | None
+    ensemble: Ensemble | None
     is_classifier: bool
 
     @cached_property
@@ -90,11 +104,7 @@ class BoostedTrees:
         """The model after so many rounds: an ordinary ensemble of its first trees."""
         if rounds >= self.rounds:
             return self
-        # MLlib has a public constructor from trees and weights, but no Python wrapper for it.
-        jvm, whole, kind = SparkSession.active()._jvm, self.ensemble._java_obj, type(self.ensemble)
-        package = jvm.org.apache.spark.ml.classification if self.is_classifier else jvm.org.apache.spark.ml.regression
-        trees, weights = (jvm.java.util.Arrays.copyOf(part, rounds) for part in (whole.trees(), whole.treeWeights()))
-        return replace(self, ensemble=kind(getattr(package, kind.__name__)(whole.uid(), trees, weights)))
+        return replace(self, ensemble=_first_trees(self.ensemble, rounds))
 
     def score(self, examples: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the model's score."""

@@ -11,6 +11,8 @@ from foldline.functions.calendar import parse_local_time
 from foldline.functions.columns import ColumnOrName, as_column
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Unless told that a quote escapes the escape, the parser gives that role to NUL and drops it from fields.
+_READING = {"charToEscapeQuoteEscaping": '"', "nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
 
 def scan_csv(
@@ -26,9 +28,7 @@ def scan_csv(
     ``multiline`` allows line breaks inside fields, at the price of one task per file. Naming the
     ``line_end`` keeps carriage returns inside such fields from being rewritten.
     """
-    reader = spark.read.options(
-        **_DIALECT, multiLine=multiline, nanValue="nan", positiveInf="inf", negativeInf="-inf"
-    )
+    reader = spark.read.options(**_DIALECT, **_READING, multiLine=multiline)
     return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False, lineSep=line_end)
 
 
