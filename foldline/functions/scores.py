@@ -5,6 +5,7 @@ Wherever classes are ranked, the lower class wins a tie.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -24,7 +25,8 @@ def array_total(values: ColumnOrName, term: Callable[[Column], Column] = lambda
 
 def all_finite(scores: ColumnOrName) -> Column:
     """True for a non-empty array without nulls, NaN or infinities."""
-    complete = F.forall(scores, lambda score: score.isNotNull())
+    # Looking for a value in vain gives null, not false, if the array holds a null.
+    complete = ~F.array_contains(scores, F.lit(math.nan).cast("float"))
     return F.coalesce(is_finite(F.array_max(scores)) & is_finite(F.array_min(scores)) & complete, F.lit(False))
 
 
@@ -35,30 +37,28 @@ def normalized(weights: Column) -> Column:
     )
 
 
-def _below_peak(logits: ColumnOrName) -> Column:
-    """Logits less their maximum, so that no exponential overflows."""
-    return bind(F.array_max(logits).cast("double"), lambda peak: F.transform(logits, lambda x: x - peak))
+def log_sum_exp(logits: ColumnOrName) -> Column:
+    """The logarithm of the summed exponentials, taken around the greatest logit so that none overflows."""
+    peak = F.array_max(logits).cast("double")
+    return bind(peak, lambda top: top + F.log(array_total(logits, lambda logit: F.exp(logit - top))))
 
 
-def softmax(logits: ColumnOrName) -> Column:
-    """Class probabilities from raw scores of any size."""
-    return normalized(F.transform(_below_peak(logits), lambda x: F.exp(x)))
+def softmax(logits: ColumnOrName, classes: ColumnOrName | None = None) -> Column:
+    """The probabilities of all classes, or of the listed ones, from raw scores of any size."""
+    wanted = logits if classes is None else values_at(logits, classes)
+    return bind(log_sum_exp(logits), lambda total: F.transform(wanted, lambda logit: F.exp(logit - total)))
 
 
 def cross_entropy(logits: ColumnOrName, true_class: ColumnOrName, smoothing: Column | float = 0.0) -> Column:
     """A row's loss from raw scores, with a share ``smoothing`` of the label spread over all classes."""
-
-    def loss(shifted: Column) -> Column:
-        target = (1 - smoothing) * F.get(shifted, true_class) + smoothing * array_total(shifted) / F.size(shifted)
-        return F.log(array_total(shifted, F.exp)) - target
-
-    return bind(_below_peak(logits), loss)
+    mean = array_total(logits) / F.size(logits)
+    return log_sum_exp(logits) - ((1 - smoothing) * F.get(logits, true_class) + smoothing * mean)
 
 
 def probability_loss(probabilities: ColumnOrName, true_class: ColumnOrName, smoothing: float = 0.0) -> Column:
     """Like ``cross_entropy``, from probabilities; a probability of zero gives a large but finite loss."""
     logs = F.transform(probabilities, lambda p: F.log(F.greatest(p, F.lit(_LEAST_PROBABILITY))))
-    return cross_entropy(logs, true_class, smoothing)
+    return bind(logs, lambda bound: cross_entropy(bound, true_class, smoothing))
 
 
 def best_class(scores: ColumnOrName) -> Column:
@@ -86,7 +86,7 @@ def class_rank(scores: ColumnOrName, of_class: ColumnOrName) -> Column:
 
 def values_at(values: ColumnOrName, classes: ColumnOrName) -> Column:
     """The elements of ``values`` for a list of classes."""
-    return bind(as_column(values), lambda bound: F.transform(classes, lambda at: F.get(bound, at)))
+    return F.transform(classes, lambda at: F.get(values, at))
 
 
 def class_names(classes: ColumnOrName, labels: Sequence[str]) -> Column:

@@ -13,7 +13,7 @@ from foldline.media.steps import Row, Step, UnreadableFile, decode_file
 IMAGENET_MEAN = (0.485, 0.456, 0.406)
 IMAGENET_STD = (0.229, 0.224, 0.225)
 
-_FILE_HEADER_BYTES = 14
+_FILE_HEADER_BYTES, _INFO_HEADER_BYTES = 14, 40
 # Pixel offset, info header size, width, height, bits per pixel, compression and palette size.
 _BMP_HEADER = "<10xIIii2xHI12xI"
 
@@ -25,7 +25,7 @@ def decode_bmp(content: bytes) -> np.ndarray:
     if len(content) < struct.calcsize(_BMP_HEADER):
         raise UnreadableFile("cut_off")
     offset, info_bytes, width, height, bits, compression, colours = struct.unpack_from(_BMP_HEADER, content)
-    if info_bytes < 40 or bits not in (8, 24) or compression or width <= 0 or height == 0:
+    if info_bytes < _INFO_HEADER_BYTES or bits not in (8, 24) or compression or width <= 0 or height == 0:
         raise UnreadableFile("unsupported_format")
     used_bytes = width * bits // 8
     stride = (used_bytes + 3) // 4 * 4
@@ -40,6 +40,15 @@ def decode_bmp(content: bytes) -> np.ndarray:
     return pixels[:: -1 if height > 0 else 1, :, 2::-1]
 
 
+def encode_bmp(pixels: np.ndarray) -> bytes:
+    """Rows, columns and RGB bytes as an uncompressed 24-bit bitmap."""
+    height, width = pixels.shape[:2]
+    rows = np.pad(pixels[::-1, :, ::-1].reshape(height, -1), [(0, 0), (0, -3 * width % 4)]).tobytes()
+    offset = _FILE_HEADER_BYTES + _INFO_HEADER_BYTES
+    header = struct.pack("<2sI4xIIiiHH24x", b"BM", offset + len(rows), offset, _INFO_HEADER_BYTES, width, height, 1, 24)
+    return header + rows
+
+
 def rgb_bytes(image: np.ndarray) -> bytes:
     """The image's rounded pixels, top row first, three bytes each."""
     return np.rint(image).clip(0, 255).astype(np.uint8).transpose(1, 2, 0).tobytes()

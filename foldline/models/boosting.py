@@ -140,7 +140,8 @@ class BoostedTrees:
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a folder, replacing an earlier one. MLlib alone can load its ``ensemble``."""
         if self.ensemble is not None:
-            self.ensemble.write().overwrite().save(f"{path}/ensemble")
+            with storage.own_folder(spark, f"{path}/ensemble"):
+                self.ensemble.write().overwrite().save(f"{path}/ensemble")
         storage.write_json(spark, f"{path}/trees.json", {"rounds": self.rounds, "is_classifier": self.is_classifier})
 
     @classmethod

@@ -55,7 +55,8 @@ def transformer_scorer(
             if not split_long and any(len(windows) > 1 for windows in encoded):
                 raise Unscorable("too_long")
             windows = [window for text in encoded for window in text]
-            found = np.vstack([probabilities(windows[at : at + batch_size]) for at in range(0, len(windows), batch_size)])
+            batches = [windows[at : at + batch_size] for at in range(0, len(windows), batch_size)]
+            found = np.vstack([probabilities(batch) for batch in batches])
             starts = np.cumsum([0, *map(len, encoded[:-1])])
             weighted = np.add.reduceat(found * np.array([len(window) for window in windows])[:, None], starts)
             return (weighted / weighted.sum(axis=1, keepdims=True)).tolist()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldline.functions.categories import crossed
-from foldline.functions.numbers import edges_reached
+from foldline.functions.numbers import finite
 from foldline.operators.joins import lookup
 from foldline.operators.mappings import ValueMapping
 from foldline.operators.ordering import row_ordinal
@@ -120,5 +122,13 @@ def sketched_edges(df: DataFrame, columns: Sequence[str], bins: int = 50) -> dic
 
 
 def quantile_bins(df: DataFrame, edges: Mapping[str, Sequence[float]], name: str = "{}_bin") -> DataFrame:
-    """Add each column's bin number. A value on an edge goes up, and a missing value has no bin."""
-    return df.withColumns({name.format(column): edges_reached(column, cuts) for column, cuts in edges.items()})
+    """Add each column's bin: the number of distinct edges at or below its value, or null if that is missing."""
+    for column, cuts in edges.items():
+        # Adding zero turns -0.0, which the bucketizer would sort below 0.0, into 0.0.
+        df = df.withColumn("_value", finite(column) + 0.0)
+        splits = [-math.inf, *sorted({cut + 0.0 for cut in cuts}), math.inf]
+        if cuts:
+            df = Bucketizer(splits=splits, inputCol="_value", outputCol="_bin").transform(df)
+        place = F.col("_bin") if cuts else F.when(F.col("_value").isNotNull(), 0)
+        df = df.withColumn(name.format(column), place.cast("int")).drop("_value", "_bin")
+    return df

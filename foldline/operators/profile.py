@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from foldline.functions.columns import name_at
 from foldline.functions.numbers import finite
-from foldline.operators.joins import lookup
 from foldline.operators.ordering import row_ordinal, top_k_rows
 from foldline.operators.quantiles import five_numbers, rank_values
 from foldline.operators.shaping import cell_values, columns_of_kind, kind_of, name_cells, to_cells, union_tables
@@ -244,8 +243,3 @@ def approximate_distinct(column: str) -> Column:
     # Sketches skip empty text, so they get its hash.
     hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
     return F.theta_sketch_estimate(F.theta_sketch_agg(hashed, 14))
-
-
-def with_group_size(df: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    """Add the number of rows in each row's group, without gathering the group in one task."""
-    return lookup(df, df.groupBy(*by).agg(F.count("*").alias(name)), by, frequency=name)

@@ -62,7 +62,8 @@ def run_recommendation(
     )
     scored = model.score(examples).drop("features").withColumn("top3", top_labels_text("probabilities", names, 3))
     predictions = outputs.table("predictions", scored)
-    n_val, map_at_3 = map_at_k(predictions.where(validates), F.array("label"), top_k_classes("probabilities", 3)).first()
+    best_three = top_k_classes("probabilities", 3)
+    n_val, map_at_3 = map_at_k(predictions.where(validates), F.array("label"), best_three).first()
     outputs.report(
         "validation", n=n_val, map_at_3=map_at_3, log_loss=min(losses, default=None), rounds=model.rounds, names=names
     )

@@ -27,7 +27,7 @@ from foldline.media.images import (
     resize,
     rgb_bytes,
 )
-from foldline.media.steps import Dice, Step, compose, measure, readable, root_mean_square, run_steps
+from foldline.media.steps import Dice, Step, chain, compose, measure, readable, root_mean_square, run_steps
 from foldline.operators.encoders import UNKNOWN_CODE, index_labels
 from foldline.operators.joins import lookup
 from foldline.operators.shaping import union_tagged
@@ -74,7 +74,7 @@ def _augmented_xrays(spark: SparkSession, data_dir: str, steps: Sequence[Step])
     """Each readable training image's size, the steps' draws, and its ``pixels`` after them."""
     pixels = measure(lambda image: {"pixels": rgb_bytes(image)}, pixels="binary")
     results = run_steps(_training_files(read_table(spark, data_dir, "xray_files")), [load_image(), *steps, pixels])
-    return readable(results).select("file_path", "width", "height", *[name for s in steps for name in s.draws], "pixels")
+    return readable(results).select("file_path", "width", "height", *chain(steps).draws, "pixels")
 
 
 def folder_index(spark: SparkSession, data_dir: str, extensions: Sequence[str] = ("bmp",)) -> DataFrame:
@@ -105,7 +105,8 @@ def decoded_images(spark: SparkSession, data_dir: str, decoder: Decoder = decode
     fingerprint = measure(
         lambda image: {"rgb_md5": hashlib.md5(rgb_bytes(image), usedforsecurity=False).hexdigest()}, rgb_md5="string"
     )
-    results = run_steps(spread(_read_both(spark, data_dir)), [load_image(decoder), _channel_means("means"), fingerprint])
+    steps = [load_image(decoder), _channel_means("means"), fingerprint]
+    results = run_steps(spread(_read_both(spark, data_dir)), steps)
     means = [F.get("means", at).alias(f"mean_{colour}") for at, colour in enumerate(("red", "green", "blue"))]
     is_readable = F.col("error").isNull().alias("readable")
     return results.select("dataset", "file_path", is_readable, "width", "height", *means, "rgb_md5")

@@ -1,6 +1,6 @@
 """The exact load queries in DuckDB's SQL."""
 
-_PARSED = r"""
+WITH_READINGS = r"""
 WITH parsed AS (
     SELECT reading_id, zone_id,
         CASE WHEN regexp_full_match(datetime_text, '\d{4}-\d\d-\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
@@ -16,7 +16,7 @@ readings AS (
     QUALIFY reading_id = max(reading_id) OVER (PARTITION BY zone_id, ts)
 )"""
 
-_BASELINE = f"""{_PARSED},
+_BASELINE = f"""{WITH_READINGS},
 forecast AS (
     SELECT now.zone_id, now.ts, now.load_mw, avg(past.load_mw) AS prediction, now.load_mw - prediction AS error
     FROM (SELECT *, ts - to_days(unnest([364, 728, 1092])) AS earlier FROM readings) now
@@ -27,13 +27,13 @@ forecast AS (
 
 _SEASON = "['Winter', 'Spring', 'Summer', 'Fall'][month(ts) % 12 // 3 + 1]"
 
-ROW_STATUSES = f"""{_PARSED}
+ROW_STATUSES = f"""{WITH_READINGS}
 SELECT *, CASE WHEN ts IS NULL THEN 'bad_time' WHEN load_mw IS NULL THEN 'bad_load'
     WHEN reading_id IN (SELECT reading_id FROM readings) THEN 'ok' ELSE 'replaced' END AS status
 FROM parsed
 """
 
-CALENDAR_TABLE = f"""{_PARSED}
+CALENDAR_TABLE = f"""{WITH_READINGS}
 SELECT reading_id, zone_id, ts, hour(ts)::INT AS hour, (isodow(ts) - 1)::INT AS dayofweek,
     quarter(ts)::INT AS quarter, month(ts)::INT AS month, year(ts)::INT AS year,
     dayofyear(ts)::INT AS dayofyear, day(ts)::INT AS dayofmonth, week(ts)::INT AS weekofyear,
@@ -52,7 +52,7 @@ SELECT reading_id, zone_id, ts, hour(ts)::INT AS hour, (isodow(ts) - 1)::INT AS
 FROM timed
 """
 
-YEARLY_LAGS = f"""{_PARSED},
+YEARLY_LAGS = f"""{WITH_READINGS},
 newest AS (SELECT zone_id, ts, arg_max(load_mw, reading_id) AS load_mw FROM ordinary GROUP BY ALL)
 SELECT now.*, one.load_mw AS lag1, two.load_mw AS lag2, three.load_mw AS lag3
 FROM ordinary now
@@ -61,23 +61,23 @@ LEFT JOIN newest two ON two.zone_id = now.zone_id AND two.ts = now.ts - INTERVAL
 LEFT JOIN newest three ON three.zone_id = now.zone_id AND three.ts = now.ts - INTERVAL 1092 DAY
 """
 
-SMOOTHED_LOAD = f"""{_PARSED}
+SMOOTHED_LOAD = f"""{WITH_READINGS}
 SELECT *, CASE WHEN count(load_mw) OVER seven = 7 THEN avg(load_mw) OVER seven END AS smooth_mw
 FROM timed
 WINDOW seven AS (PARTITION BY zone_id ORDER BY ts, reading_id ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
 """
 
-LOAD_BETWEEN = f"""{_PARSED}
+LOAD_BETWEEN = f"""{WITH_READINGS}
 SELECT * FROM timed WHERE ts > '2010-01-01' AND ts < '2010-08-01'
 """
 
-TRAIN_TEST_ALIGNMENT = f"""{_PARSED}
+TRAIN_TEST_ALIGNMENT = f"""{WITH_READINGS}
 SELECT zone_id, ts, train.load_mw AS train_mw, test.load_mw AS test_mw
 FROM (FROM readings WHERE ts <= '2015-01-01') train
 FULL JOIN (FROM readings WHERE ts > '2015-01-01') test USING (zone_id, ts)
 """
 
-TIME_FOLDS = f"""{_PARSED},
+TIME_FOLDS = f"""{WITH_READINGS},
 numbered AS (
     SELECT *, row_number() OVER (PARTITION BY zone_id ORDER BY ts, reading_id) - 1 AS row_pos,
         count(*) OVER (PARTITION BY zone_id) AS n
@@ -93,14 +93,14 @@ SELECT reading_id, zone_id, ts, row_pos,
 FROM folds GROUP BY ALL HAVING min(start) > 24
 """
 
-ZONE_OVERVIEW = f"""{_PARSED}
+ZONE_OVERVIEW = f"""{WITH_READINGS}
 SELECT zone_id, count(*) AS n, min(ts) AS first_ts, max(ts) AS last_ts, min(load_mw) AS min_mw,
     max(load_mw) AS max_mw, first(ts ORDER BY load_mw DESC, ts) AS peak_ts,
     count(*) FILTER (load_mw < 19000) AS n_low, count(*) FILTER (load_mw > 19000) AS n_kept
 FROM readings GROUP BY zone_id
 """
 
-OUTAGES = f"""{_PARSED}
+OUTAGES = f"""{WITH_READINGS}
 SELECT * FROM timed WHERE load_mw < 19000
 """
 
@@ -110,7 +110,7 @@ SELECT reading_id, zone_id, row_number() OVER (PARTITION BY zone_id ORDER BY rea
 FROM hourly_load QUALIFY row_pos < 5 OR row_pos >= n_rows - 5
 """
 
-LOAD_BOXES = f"""{_PARSED},
+LOAD_BOXES = f"""{WITH_READINGS},
 grouped AS (
     SELECT zone_id, load_mw, unnest(['hour', 'month', 'day_season']) AS group_kind,
         unnest([hour(ts)::VARCHAR, month(ts)::VARCHAR, dayname(ts) || '_' || {_SEASON}]) AS group_name
@@ -162,19 +162,3 @@ worst AS (
 SELECT zone_id, ts, readings.load_mw AS actual_mw, prediction AS forecast_mw
 FROM readings LEFT JOIN forecast USING (zone_id, ts) JOIN worst USING (zone_id) WHERE ts::DATE = day
 """
-
-CURRENT_SERIES = f"""{_PARSED}
-SELECT zone_id, ts, reading_id, load_mw, n_versions FROM readings
-"""
-
-HOURLY_PROFILE_ERRORS = f"""{_PARSED},
-profile AS (
-    SELECT zone_id, hour(ts) AS hour, avg(load_mw) AS prediction
-    FROM readings WHERE ts < '2015-01-01' GROUP BY ALL
-)
-SELECT readings.zone_id, ts::DATE AS load_date, count(*) AS n, avg(load_mw) AS mean_load,
-    avg(prediction) AS mean_prediction, avg(load_mw - prediction) AS mean_error,
-    avg(abs(load_mw - prediction)) AS mean_abs_error
-FROM readings JOIN profile ON profile.zone_id = readings.zone_id AND profile.hour = hour(ts)
-WHERE ts >= '2015-01-01' GROUP BY ALL
-"""

@@ -22,7 +22,7 @@ tagged AS (
     FROM tokens LEFT JOIN likeliest ON kind = 'pos' AND term = lower(token)
 )"""
 
-_SCORED = rf"""{_TOKENS},
+WITH_SCORES = rf"""{_TOKENS},
 terms AS (
     SELECT term, max(weight) FILTER (tag = 'valence') AS valence, max(weight) FILTER (tag = 'booster') AS boost,
         IF(bool_or(tag = 'negator'), -0.74, 1)::DOUBLE AS factor
@@ -106,13 +106,13 @@ SELECT entities.*, listed AS entity_type
 FROM entities LEFT JOIN likeliest ON kind = 'entity' AND term = lower(entity)
 """
 
-LEXICON_SENTIMENT = f"{_SCORED} FROM by_lexicon"
+LEXICON_SENTIMENT = f"{WITH_SCORES} FROM by_lexicon"
 
-MODEL_SENTIMENT = f"{_SCORED} FROM by_model"
+MODEL_SENTIMENT = f"{WITH_SCORES} FROM by_model"
 
-SCORED_REVIEWS = f"{_SCORED} FROM scored"
+SCORED_REVIEWS = f"{WITH_SCORES} FROM scored"
 
-SENTIMENT_BY_RATING = f"""{_SCORED}
+SENTIMENT_BY_RATING = f"""{WITH_SCORES}
 SELECT score, measure, count(*) AS n, n / sum(n) OVER (PARTITION BY measure) AS share, avg(value) AS mean,
     mean - 1.96 * stddev_samp(value) / sqrt(n) AS ci_low, mean + 1.96 * stddev_samp(value) / sqrt(n) AS ci_high
 FROM (
@@ -122,7 +122,7 @@ FROM (
 ) GROUP BY score, measure
 """
 
-SCORE_PAIRS = f"""{_SCORED},
+SCORE_PAIRS = f"""{WITH_SCORES},
 binned AS (
     SELECT review_id, score, unnest(range(6)) AS place,
         unnest(['lex_neg', 'lex_neu', 'lex_pos', 'model_neg', 'model_neu', 'model_pos']) AS measure,
@@ -134,7 +134,7 @@ SELECT x.score, x.measure AS measure_x, y.measure AS measure_y, x.bin::INT AS bi
 FROM binned x JOIN binned y ON y.review_id = x.review_id AND x.place <= y.place GROUP BY ALL
 """
 
-EXTREME_REVIEWS = f"""{_SCORED}
+EXTREME_REVIEWS = f"""{WITH_SCORES}
 FROM (
     SELECT score, unnest(['lex_pos', 'lex_neg', 'model_pos', 'model_neg']) AS measure, review_id,
         round(unnest([lex_pos, lex_neg, model_pos, model_neg]), 9) AS measure_value, review_text
@@ -142,9 +142,3 @@ FROM (
 )
 QUALIFY row_number() OVER (PARTITION BY score, measure ORDER BY measure_value DESC, review_id) = 1
 """
-
-PRODUCT_SENTIMENT = f"""{_SCORED}
-SELECT product_id, count(*) AS n_reviews, count(error) AS n_failed, avg(lex_compound) AS mean_compound,
-    avg(model_pos) AS mean_model_pos, avg(score) AS mean_score
-FROM scored WHERE product_id IS NOT NULL GROUP BY product_id
-"""

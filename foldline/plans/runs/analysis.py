@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldline.functions.scores import all_finite, best_class, class_rank, cross_entropy, softmax, top_k_classes, values_at
+from foldline.functions.scores import all_finite, best_class, class_rank, cross_entropy, softmax, top_k_classes
 from foldline.operators.joins import lookup
 from foldline.operators.metrics import (
     accuracy,
@@ -54,7 +54,7 @@ def top_classes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each output's predicted class, its ``k`` best classes with their probabilities, and three of them as text."""
     outputs = read_table(spark, data_dir, "network_outputs").where(all_finite("logits"))
     ranked = outputs.withColumn("top_classes", top_k_classes("logits", k))
-    probabilities = values_at(softmax("logits"), "top_classes").alias("top_probabilities")
+    probabilities = softmax("logits", "top_classes").alias("top_probabilities")
     return _once(ranked, "top_classes", probabilities).select(
         "output_id",
         F.get("top_classes", 0).alias("predicted"),

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from foldline.functions.calendar import parse_local_time
 from foldline.functions.columns import ColumnOrName, as_column
+from foldline.sources.storage import own_folder
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Unless told that a quote escapes the escape, the parser gives that role to NUL and drops it from fields.
@@ -43,7 +44,8 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False, quote_all:
     ``single_file`` sends all rows through one task, so ask for it only when the table is small.
     """
     rows = df.repartition(1) if single_file else df
-    rows.write.options(**_DIALECT, quoteAll=quote_all, lineSep="\n").mode("overwrite").csv(path)
+    with own_folder(df.sparkSession, path):
+        rows.write.options(**_DIALECT, quoteAll=quote_all, lineSep="\n").mode("overwrite").csv(path)
 
 
 def write_predictions(

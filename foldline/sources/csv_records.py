@@ -16,9 +16,11 @@ from pyspark.sql.types import DataType, FractionalType, IntegralType, StructType
 
 from foldline.functions.columns import name_at
 from foldline.functions.numbers import finite
+from foldline.functions.paths import decode_uri
 from foldline.operators.joins import lookup
 from foldline.operators.shaping import compute_once
-from foldline.sources import storage
+from foldline.runtime import materialize
+from foldline.sources.files import relative_path
 
 _BYTE_ORDER_MARK = r"\A\uFEFF"
 _LINE_END = r"\r?\n"
@@ -46,13 +48,11 @@ def content_records(files: DataFrame) -> DataFrame:
 
 def scan_records(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``content_records``, for a folder tree of CSV files. Many tasks can share one large file."""
-    # File sources report percent-encoded paths, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    prefix = storage.qualified(spark, folder).rstrip("/") + "/"
-    lines = (
+    # A line's place depends on how the files were split, so the lines are stored before they are used twice.
+    lines = materialize(
         spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         .select(
-            F.substr(path, F.lit(len(prefix) + 1)).alias("file_path"),
+            relative_path(spark, folder, decode_uri("_metadata.file_path")),
             F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place"),
             F.regexp_replace("value", rf"{_BYTE_ORDER_MARK}|\r\z", "").alias("line"),
         )

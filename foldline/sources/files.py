@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldline.functions.paths import matches_glob, parent_folder
@@ -16,6 +16,12 @@ from foldline.sources import storage
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def relative_path(spark: SparkSession, root: str, path: Column) -> Column:
+    """The part of a full path that lies below ``root``, as ``file_path``."""
+    prefix = storage.qualified(spark, root).rstrip("/") + "/"
+    return F.substr(path, F.lit(len(prefix) + 1)).alias("file_path")
+
+
 def scan_files(spark: SparkSession, root: str, *, streaming: bool = False) -> DataFrame:
     """The files under ``root`` as ``file_path`` (relative to it), ``size_bytes`` and ``content``.
 
@@ -23,10 +29,8 @@ def scan_files(spark: SparkSession, root: str, *, streaming: bool = False) -> Da
     or an underscore.
     """
     reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE)
-    prefix = storage.qualified(spark, root).rstrip("/") + "/"
-    return reader.load(root, recursiveFileLookup=True).select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"), F.col("length").alias("size_bytes"), "content"
-    )
+    files = reader.load(root, recursiveFileLookup=True)
+    return files.select(relative_path(spark, root, F.col("path")), F.col("length").alias("size_bytes"), "content")
 
 
 def labeled_files(files: DataFrame) -> DataFrame:

@@ -17,6 +17,14 @@ log = logging.getLogger(__name__)
 HISTORY_SCHEMA = "run bigint, step int, metric string, value double"
 
 
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table in place of its earlier version, and return it as stored."""
+    with storage.own_folder(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
+    log.info("Wrote %s", path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class OutputFolder:
     """A job's output location. Running the job again replaces its own entries and touches nothing else.
 
@@ -33,9 +41,7 @@ class OutputFolder:
 
     def table(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored, so that later steps do not compute it again."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        log.info("Wrote %s", self.path(name))
-        return self.spark.read.schema(df.schema).parquet(self.path(name))
+        return write_table(df, self.path(name))
 
     def tables(self, **named: DataFrame) -> list[DataFrame]:
         """Write several independent tables at the same time."""
@@ -56,7 +62,7 @@ def write_history(history: DataFrame, path: str, run: str, step: str) -> None:
     """Store per-step metrics as rows of run, step, metric and value, so that new metrics need no new column."""
     metrics = [F.col(name).cast("double") for name in history.columns if name not in (run, step)]
     keyed = history.select(F.col(run).cast("bigint").alias("run"), F.col(step).cast("int").alias("step"), *metrics)
-    keyed.unpivot(["run", "step"], None, "metric", "value").write.mode("overwrite").parquet(path)
+    write_table(keyed.unpivot(["run", "step"], None, "metric", "value"), path)
 
 
 def read_history(spark: SparkSession, path: str, metrics: Sequence[str]) -> DataFrame:

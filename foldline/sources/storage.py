@@ -1,13 +1,21 @@
-"""Small files, such as reports and model weights, on any file system that Spark can reach."""
+"""Folders and small files, such as reports and model weights, on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Marks a folder as written by this library. Readers skip names that start with an underscore.
+_OWN_FOLDER_MARK = "_FOLDLINE"
+# What Spark leaves in a folder if it is stopped while writing.
+_UNFINISHED_WRITE = "_temporary"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -34,6 +42,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+@contextmanager
+def own_folder(spark: SparkSession, path: str) -> Iterator[None]:
+    """Guards a write that replaces the folder at ``path``: anything that this library did not write is refused."""
+    is_own = any(exists(spark, f"{path}/{name}") for name in (_OWN_FOLDER_MARK, _UNFINISHED_WRITE))
+    if not is_own and list_names(spark, path):
+        raise FileExistsError(f"{path} holds data that Foldline did not write.")
+    yield
+    write_bytes(spark, f"{path}/{_OWN_FOLDER_MARK}", b"")
+
+
+def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:
+    """Give the files modification times that ascend in the given order."""
+    now = int(time.time() * 1000)
+    for place, path in enumerate(paths):
+        system, location = _locate(spark, path)
+        system.setTimes(location, now - len(paths) + place, -1)
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """A small file's content."""
     system, location = _locate(spark, path)

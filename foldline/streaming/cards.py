@@ -44,7 +44,9 @@ def start_card_scoring(
     return start(files.writeStream.foreachBatch(take), outputs, interval)
 
 
-def replay_card_scoring(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES, epochs: int = 10) -> DataFrame:
+def replay_card_scoring(
+    spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES, epochs: int = 10
+) -> DataFrame:
     """Fit and save a model on the training folder, then stream all other files past it."""
     outputs = OutputFolder(spark)
     files, backbone = read_table(spark, data_dir, "card_files"), read_backbone(spark, data_dir)
@@ -52,6 +54,6 @@ def replay_card_scoring(spark: SparkSession, data_dir: str, batches: int = REPLA
     train = store_embeddings(spread(class_folders(files.where(is_train))), preparation("card"), backbone, outputs)
     head = untrained_head(train, class_labels(train, "label"))
     train_network(head, train, None, replace(CARD_TRAINING, epochs=epochs)).best.save(spark, outputs.path("model"))
-    arrivals = replay(files.where(~is_train), batches)
+    arrivals = replay(files.where(~is_train), "file_path", batches)
     start_card_scoring(arrivals, outputs.path("model"), backbone, outputs.location).awaitTermination()
     return spark.read.parquet(outputs.path("predictions")).drop("batch_id")

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from foldline.runtime import scratch_folder, spread
+from foldline.runtime import scratch_folder
+from foldline.sources import storage
 from foldline.sources.outputs import OutputFolder
 
 REPLAY_BATCHES = 3
@@ -23,13 +24,16 @@ def watch_folder(
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def replay(table: DataFrame, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table's rows, unchanged, as a stream of about so many batches."""
+def replay(table: DataFrame, order: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """A stored table's rows, unchanged, as a stream of about so many batches that follow the column ``order``."""
     spark = table.sparkSession
     folder = scratch_folder(spark, "replay")
-    spread(table, at_least=batches * _FILES_PER_SMALL_BATCH).write.parquet(folder)
-    n_files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return watch_folder(spark, folder, table.schema, math.ceil(n_files / batches))
+    n_files = max(table.rdd.getNumPartitions(), batches * _FILES_PER_SMALL_BATCH)
+    table.repartitionByRange(n_files, order).write.parquet(folder)
+    # A file source takes the oldest files first.
+    files = [f"{folder}/{name}" for name in storage.list_names(spark, folder) if name.endswith(".parquet")]
+    storage.date_in_order(spark, files)
+    return watch_folder(spark, folder, table.schema, math.ceil(len(files) / batches))
 
 
 def start(writer: DataStreamWriter, outputs: OutputFolder, interval: str | None) -> StreamingQuery:

@@ -30,7 +30,7 @@ from foldline.streaming.sinks import PARTITION, PartitionedTable, append_batch
 
 LIVE_PARTITION_DAYS = 7
 # A backfill's batches each span years, so short stretches would only make many small files.
-BACKFILL_PARTITION_DAYS = 364
+BACKFILL_PARTITION_DAYS = 91
 
 _SERIES = "zone_id bigint, ts timestamp_ntz, reading_id bigint, load_mw double, n_versions bigint"
 _DAILY_ERRORS = "zone_id bigint, load_date date, n bigint, " + ", ".join(f"{name} double" for name in DAILY_MEANS)
@@ -50,17 +50,14 @@ def _stretch(time: str, days: int) -> Column:
     return F.floor(F.unix_date(F.col(time).cast("date")) / days).cast("int")
 
 
-def _newest_versions(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(PARTITION, *INSTANT).agg(
+def _upsert(rows: DataFrame, output_dir: str, partition_days: int, batch_id: int) -> DataFrame:
+    changes = rows.withColumns({"n_versions": F.lit(1), PARTITION: _stretch("ts", partition_days)})
+    newest = [
         F.max("reading_id").alias("reading_id"),
         F.max_by("load_mw", "reading_id").alias("load_mw"),
         F.sum("n_versions").alias("n_versions"),
-    )
-
-
-def _upsert(rows: DataFrame, output_dir: str, partition_days: int, batch_id: int) -> DataFrame:
-    changes = rows.withColumns({"n_versions": F.lit(1), PARTITION: _stretch("ts", partition_days)})
-    return series_table(output_dir).merge(changes, _newest_versions, batch_id)
+    ]
+    return series_table(output_dir).merge(changes, INSTANT, newest, batch_id)
 
 
 def start_series_upsert(
@@ -102,7 +99,8 @@ def start_error_monitor(
         rows = valid_rows(parse_log(batch)).where(F.col("ts") >= local_time(since))
         touched = _upsert(rows, output_dir, partition_days, batch_id)
         days = daily_errors(forecast.attach(touched.withColumn("hour", F.hour("ts")), "inner"))
-        daily_error_table(output_dir).replace_partitions(days.withColumn(PARTITION, _stretch("load_date", partition_days)))
+        placed = days.withColumn(PARTITION, _stretch("load_date", partition_days))
+        daily_error_table(output_dir).replace_partitions(placed)
 
     return start(log.writeStream.foreachBatch(take), OutputFolder(log.sparkSession, output_dir), interval)
 
@@ -110,7 +108,7 @@ def start_error_monitor(
 def replay_series_upsert(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """The series table after the whole log has been streamed into it."""
     folder = OutputFolder(spark).location
-    log = replay(read_table(spark, data_dir, "hourly_load"), batches)
+    log = replay(read_table(spark, data_dir, "hourly_load"), "reading_id", batches)
     start_series_upsert(log, folder, partition_days=BACKFILL_PARTITION_DAYS).awaitTermination()
     return series_table(folder).read(spark).drop(PARTITION)
 
@@ -118,7 +116,7 @@ def replay_series_upsert(spark: SparkSession, data_dir: str, batches: int = REPL
 def replay_error_monitor(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """The daily errors of the history's hourly profile after the whole log has been streamed past it."""
     folder = OutputFolder(spark).location
-    log = replay(read_table(spark, data_dir, "hourly_load"), batches)
+    log = replay(read_table(spark, data_dir, "hourly_load"), "reading_id", batches)
     forecast = hourly_profile(read_history(spark, data_dir))
     start_error_monitor(log, forecast, folder, partition_days=BACKFILL_PARTITION_DAYS).awaitTermination()
     return daily_error_table(folder).read(spark).drop(PARTITION)

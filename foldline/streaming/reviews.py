@@ -31,10 +31,6 @@ def _totals_table(output_dir: str) -> PartitionedTable:
     return PartitionedTable(f"{output_dir}/product_totals", f"product_id string, {columns}")
 
 
-def _added_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(PARTITION, "product_id").agg(*[F.sum(name).alias(name) for name in _TOTALS])
-
-
 def start_review_scoring(
     reviews: DataFrame,
     lexicon: LexiconScorer,
@@ -64,7 +60,9 @@ def start_review_scoring(
             "model_pos",
             F.col("score").alias("stars"),
         )
-        _totals_table(output_dir).merge(changes, _added_up, batch_id)
+        _totals_table(output_dir).merge(
+            changes, ["product_id"], [F.sum(name).alias(name) for name in _TOTALS], batch_id
+        )
 
     return start(reviews.writeStream.foreachBatch(take), outputs, interval)
 
@@ -89,6 +87,6 @@ def product_sentiment(spark: SparkSession, output_dir: str) -> DataFrame:
 def replay_review_scoring(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """The products' sentiment after all reviews have been streamed."""
     folder = OutputFolder(spark).location
-    reviews = replay(read_table(spark, data_dir, "reviews"), batches)
+    reviews = replay(read_table(spark, data_dir, "reviews"), "review_id", batches)
     start_review_scoring(reviews, read_lexicon(spark, data_dir), read_model(spark, data_dir), folder).awaitTermination()
     return product_sentiment(spark, folder)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldline.runtime import collect_bounded
+from foldline.runtime import collect_bounded, materialize
 from foldline.sources import storage
+from foldline.sources.outputs import write_table
 
 PARTITION = "part"
 MAX_PARTITIONS = 200_000
@@ -16,9 +17,7 @@ MAX_PARTITIONS = 200_000
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Store a batch in its own partition, which a repeated batch replaces, and return it as stored."""
-    location = f"{path}/batch_id={batch_id}"
-    rows.write.mode("overwrite").parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return write_table(rows, f"{path}/batch_id={batch_id}")
 
 
 class PartitionedTable:
@@ -39,22 +38,24 @@ class PartitionedTable:
         """Replace the partitions that the rows belong to, and leave all others."""
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", PARTITION)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> DataFrame:
+    def merge(self, changes: DataFrame, keys: Sequence[str], combine: Sequence[Column], batch_id: int) -> DataFrame:
         """Upsert a batch, and return the new content of the partitions that it touches; no others are read.
 
-        ``combine`` reduces stored rows and changes to one row per key. Its result is staged in full before
-        the table changes. A batch that comes again finds its staged rows and only publishes them anew, so it
-        is never counted twice, and a stop while publishing loses nothing.
+        The aggregates ``combine`` reduce a key's changes, and then those and its stored row, to one row. The
+        result is staged in full before the table changes. A batch that comes again finds its staged rows and
+        only publishes them anew, so it is never counted twice, and a stop while publishing loses nothing.
         """
         spark, staging = changes.sparkSession, f"{self.path}_staged"
         location = f"{staging}/batch_id={batch_id}"
         if not (storage.exists(spark, f"{staging}/_SUCCESS") and storage.exists(spark, location)):
-            found = collect_bounded(changes.select(PARTITION).distinct(), MAX_PARTITIONS, "partitions in a batch")
+            reduced = materialize(changes.groupBy(PARTITION, *keys).agg(*combine))
+            found = collect_bounded(reduced.select(PARTITION).distinct(), MAX_PARTITIONS, "partitions in a batch")
             stored = self.read(spark, [partition for (partition,) in found])
             if not found:
                 return stored
-            # Rebalancing gathers each partition's rows into few files, and splits a partition that is large.
-            merged = combine(stored.unionByName(changes)).hint("rebalance", PARTITION)
+            # One range shuffle brings a key's two rows together, keeps files few and splits a large partition.
+            ranged = stored.unionByName(reduced).repartitionByRange(PARTITION, *keys)
+            merged = ranged.groupBy(PARTITION, *keys).agg(*combine).sortWithinPartitions(PARTITION, *keys)
             staged = merged.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "static")
             staged.parquet(staging, "overwrite", "batch_id")
         rows = spark.read.schema(self._schema).parquet(location)

@@ -1,8 +1,9 @@
-"""Small WAV and BMP files for tests."""
+"""Small WAV, BMP and PNG files for tests."""
 
 from __future__ import annotations
 
 import struct
+import zlib
 
 import numpy as np
 
@@ -36,6 +37,16 @@ def bmp_file(pixels: np.ndarray, palette: np.ndarray | None = None, top_down: bo
     return b"BM" + struct.pack("<IHHI", offset + len(rows), 0, 0, offset) + info + colours + rows
 
 
+def png_file(pixels: np.ndarray) -> bytes:
+    """Rows by columns by one grey or three RGB bytes."""
+    height, width, channels = pixels.shape
+    rows = np.pad(pixels.astype(np.uint8).reshape(height, -1), [(0, 0), (1, 0)]).tobytes()
+    header = struct.pack(">IIBB3x", width, height, 8, 2 if channels == 3 else 0)
+    chunks = [b"IHDR" + header, b"IDAT" + zlib.compress(rows), b"IEND"]
+    framed = [struct.pack(">I", len(chunk) - 4) + chunk + struct.pack(">I", zlib.crc32(chunk)) for chunk in chunks]
+    return b"\x89PNG\r\n\x1a\n" + b"".join(framed)
+
+
 def noise_image(seed: int, height: int = 7, width: int = 5) -> np.ndarray:
     """Random RGB pixels."""
     return np.random.default_rng(seed).integers(0, 256, (height, width, 3))

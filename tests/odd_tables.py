@@ -60,7 +60,9 @@ def _hourly_load() -> list[tuple]:
         for year in range(-3, 2)
         for hour in range(30)
     ]
-    rows = [(zone, time, 20_000.0 + 250 * draw.randrange(9)) for zone in (7, 8) for time in times if draw.random() < 0.8]
+    rows = [
+        (zone, time, 20_000.0 + 250 * draw.randrange(9)) for zone in (7, 8) for time in times if draw.random() < 0.8
+    ]
     rows += [(7, draw.choice(times), load) for load in (None, nan, inf, -inf, 0.0, -0.0, -1.0, 19_000.0, 9e4, 12_000.0)]
     rows += [(7, "2014-01-02 00:00:00", 21_000.0 + resend) for resend in range(40)]
     # The hour that New York skips, the one that it repeats, a leap day, ISO week 53, and the ends of ranges.
@@ -86,7 +88,7 @@ def _loans() -> list[tuple]:
         texts,
         [None],
         ["x_y", "x"],
-        ["Employed", "Employed", "É", "\U0001f600", "￮", None],
+        ["Employed", "Employed", "É", "\U0001f600", "\uffee", None],
         texts,
         ["C3", "A", "Z12", "c3", "", None, " B2", "G007", "F99999999999", "\U0001f6005", "7"],
         [0, 1, 1, 1, 2, None],
@@ -99,9 +101,9 @@ def _loan_files() -> list[tuple]:
     contents = [
         None,
         "",
-        "﻿\r\n",
+        "\ufeff\r\n",
         "loan_id,gender",
-        '﻿\n"gender",note,loan_id\r\n"a, ""b""",,1\r\n\r\n"",x,2\r\n c ,"""",2\r\n5" wide,x,3',
+        '\ufeff\n"gender",note,loan_id\r\n"a, ""b""",,1\r\n\r\n"",x,2\r\n c ,"""",2\r\n5" wide,x,3',
         'loan_id,gender\n1\n1,a,b\n2,"open\n3,"open""\n4,a\n4,a\n,a\n,\n',
         "loan_id,annual_income\n" + "".join(f"1,{text}\n" for text in numbers),
         "credit_score,loan_id,Loan_Amount\n2147483648,1,nan\n701.5,,2\n" + "".join(f"-3,{text},\n" for text in ids),
@@ -111,17 +113,20 @@ def _loan_files() -> list[tuple]:
 
 
 def _wellbeing() -> list[tuple]:
-    scale, texts = [None, None, nan, inf, 0.0, -1e-8, 1.0, 5.0], ["é", "é", "Z", "", "nan", "\U0001f600", "￮", None]
+    scale, texts = [None, None, nan, inf, 0.0, -1e-8, 1.0, 5.0], [
+        "é", "e\u0301", "Z", "", "nan", "\U0001f600", "\uffee", None
+    ]
     labels = ["1", "0", "Yes", "No", "yes", " 1", "Unsure", None]
     origins = ["train", "train", "test", "extra"]
-    return _combinations(120, origins, texts, scale, texts, texts, scale, scale, [None, nan], scale, scale, [None], scale, labels)
+    return _combinations(
+        120, origins, texts, scale, texts, texts, scale, scale, [None, nan], scale, scale, [None], scale, labels
+    )
 
 
 def _fertilizer() -> list[tuple]:
     usual, kinds = [None, *range(20, 30), *range(20, 30), 500, -90], ["Clay", "clay", "Loam ", "nan", None]
-    rows = _combinations(
-        120, ["train", "train", "test"], usual, [5], [None], kinds, kinds, usual, usual, usual, ["KPX", "kpx", "A b", None]
-    )
+    origins, names = ["train", "train", "test"], ["KPX", "kpx", "A b", None]
+    rows = _combinations(120, origins, usual, [5], [None], kinds, kinds, usual, usual, usual, names)
     return [*rows, (1, "test", 1, 1, 1, "Peat", "Hemp", 1, 1, 1, "Unseen")]
 
 
@@ -129,7 +134,7 @@ def _reviews() -> list[tuple]:
     texts = [
         None,
         "",
-        "  \t\n",
+        " \u00a0\t\n",
         "!!! ?",
         "The food was excellent!",
         "Not very GOOD, but not bad!!!!!!",
@@ -137,15 +142,16 @@ def _reviews() -> list[tuple]:
         "good bad!",
         "never not slightly very good BUT bad but good",
         "don't, don’t 'good' rock'n'roll a''b 1 42 4x",
-        "café ́́ not \U0001f600 good<br />bad",
+        "cafe\u0301 \u0301\u0301 not \U0001f600 good<br />bad",
         "Ada Lane met Ada, Lane and New Town walking baked oddly cats",
         'NA, "quoted", back\\slash\\", \r\nCRLF\nLF\rCR\ttab ',
         "NA",
         "good " * 512,
         "good " * 513,
     ]
+    texts += texts[::-1]
     products, scores = ["P1", "P1", "p1", "", None], [5, 5, 1, None]
-    rows = [(products[no % 5], f"U{no % 7}", "name", no, scores[no % 4], text) for no, text in enumerate(texts + texts[::-1])]
+    rows = [(products[no % 5], f"U{no % 7}", "name", no, scores[no % 4], text) for no, text in enumerate(texts)]
     return _numbered([*rows, ("P2", None, None, None, 3, "bad")])
 
 
@@ -180,12 +186,15 @@ def _network_outputs() -> list[tuple]:
 
 def _broken_files(folder: str, extension: str, whole: bytes) -> list[tuple]:
     broken = {"null": None, "empty": b"", "cut": whole[:-2], "stub": whole[:20]}
-    return [(f"{folder}/{name}.{extension}", content) for name, content in broken.items()] + [(f"{folder}/a.txt", b"note")]
+    files = [(f"{folder}/{name}.{extension}", content) for name, content in broken.items()]
+    return [*files, (f"{folder}/a.txt", b"note")]
 
 
 def _audio_files() -> list[tuple]:
     clip = wav_file(tone(440), 8000)
-    paths = ["train_audio/wren/a.wav", "train_audio/wren/b.WAV", "train_audio/deep/Émeu bleu/c.wav", "train_audio/d.wav"]
+    paths = [
+        "train_audio/wren/a.wav", "train_audio/wren/b.WAV", "train_audio/deep/Émeu bleu/c.wav", "train_audio/d.wav"
+    ]
     paths += ["field_audio/2020/wren/e.wav", "x/field_audio/owl/f.wav", "loose.wav"]
     return [(path, clip) for path in paths] + _broken_files("train_audio/owl", "wav", clip)
 

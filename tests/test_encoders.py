@@ -36,6 +36,12 @@ def test_counts_of_narrow_and_wide_columns(table, any_strategy):
     assert_rows(counted, [(no, 150 if no % 4 else None, 2) for no in range(200)])
 
 
+def test_a_value_on_an_edge_goes_up(table):
+    df = table("`x y` double, flat double", [(x, x) for x in (-5.0, -0.0, 1e-7, 2.0, np.nan, None)])
+    found = encoders.quantile_bins(df, {"x y": [-1.0, 0.0, 0.0, 1e-7], "flat": []}, "{}")
+    assert_rows(found, [(0, 0), (2, 0), (3, 0), (3, 0), (None, None), (None, None)])
+
+
 def test_a_cross_with_an_absent_column_is_skipped(table):
     assert encoders.cross_categories(table("a int, b int", []), [("a", "b"), ("a", "z")]).columns == ["a", "b", "a_b"]
 
@@ -49,8 +55,11 @@ def test_target_means_by_hand(table):
 
 def test_nested_encoding_equals_a_refit_in_every_fold(table, any_strategy):
     draw = np.random.default_rng(1)
-    roles = [(y, fold, inner) for y in (0, 1) for fold in (0, 1, 2, None) for inner in (0, 1)] + [(None, None, None)] * 4
-    rows = [(no, [None, "a"][draw.integers(2)], f"v{draw.integers(25)}", *roles[draw.integers(20)]) for no in range(120)]
+    roles = [(y, fold, inner) for y in (0, 1) for fold in (0, 1, 2, None) for inner in (0, 1)]
+    roles += [(None, None, None)] * 4
+    rows = [
+        (no, [None, "a"][draw.integers(2)], f"v{draw.integers(25)}", *roles[draw.integers(20)]) for no in range(120)
+    ]
 
     def refitted(row, column, model):
         _, _, _, y, fold, inner = row

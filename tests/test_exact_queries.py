@@ -24,6 +24,7 @@ from foldline.plans.wellbeing import features as wellbeing_features
 from foldline.plans.wellbeing import sql as wellbeing_sql
 from foldline.streaming import load as load_stream
 from foldline.streaming import reviews as review_stream
+from foldline.streaming import sql as streaming_sql
 from tests.comparing import assert_matches_sql
 
 QUERIES = [
@@ -41,8 +42,8 @@ QUERIES = [
     (statistics.best_and_worst_days, load_sql.BEST_AND_WORST_DAYS),
     (statistics.outages, load_sql.OUTAGES),
     (statistics.worst_day_curves, load_sql.WORST_DAY_CURVES),
-    (load_stream.replay_series_upsert, load_sql.CURRENT_SERIES),
-    (load_stream.replay_error_monitor, load_sql.HOURLY_PROFILE_ERRORS),
+    (load_stream.replay_series_upsert, streaming_sql.CURRENT_SERIES),
+    (load_stream.replay_error_monitor, streaming_sql.HOURLY_PROFILE_ERRORS),
     (profiles.column_profile, overview_sql.COLUMN_PROFILE),
     (profiles.numeric_histograms, overview_sql.NUMERIC_HISTOGRAMS),
     (intake.ingest_applications, loans_sql.INGESTED_APPLICATIONS),
@@ -82,7 +83,7 @@ QUERIES = [
     (sentiment.sentiment_by_rating, reviews_sql.SENTIMENT_BY_RATING),
     (sentiment.score_pairs, reviews_sql.SCORE_PAIRS),
     (sentiment.extreme_reviews, reviews_sql.EXTREME_REVIEWS),
-    (review_stream.replay_review_scoring, reviews_sql.PRODUCT_SENTIMENT),
+    (review_stream.replay_review_scoring, streaming_sql.PRODUCT_SENTIMENT),
     (recordings.manifest, audio_sql.MANIFEST),
     (pictures.folder_index, images_sql.FOLDER_INDEX),
 ]

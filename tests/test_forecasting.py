@@ -20,7 +20,8 @@ SETTINGS = BoostSettings(rounds=2, learning_rate=0.5, max_depth=3, row_share=0.8
 
 
 def series_table(spark, frame):
-    return spark.createDataFrame(pa.Table.from_pandas(frame[["site", "ts", "y"]], preserve_index=False), "site string, ts timestamp_ntz, y double")
+    rows = pa.Table.from_pandas(frame[["site", "ts", "y"]], preserve_index=False)
+    return spark.createDataFrame(rows, "site string, ts timestamp_ntz, y double")
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,9 @@ def test_a_fit_depends_on_neither_partitioning_nor_saving(spark, cycles, tmp_pat
 def test_a_fold_never_learns_from_its_test_rows(cycles):
     folded = expanding_folds(cycles, ["ts"], k=2, by=["site"])
     tampered = folded.withColumn("y", F.when(F.col("test_fold") == 0, 0.0).otherwise(F.col("y")))
-    honest, changed = (backtest(df, LAYOUT, SETTINGS, k=2).select("test_fold", "site", "ts", "prediction") for df in (folded, tampered))
+    honest, changed = (
+        backtest(df, LAYOUT, SETTINGS, k=2).select("test_fold", "site", "ts", "prediction") for df in (folded, tampered)
+    )
     assert_rows(honest.exceptAll(changed).select("test_fold").distinct(), [(1,)])
 
 
@@ -73,7 +76,8 @@ def planted():
 def test_trend_and_seasons_are_recovered_from_many_shards(spark, planted, large_scale, monkeypatch):
     monkeypatch.setattr(additive, "_SHARD_ROWS", 1000)
     df = series_table(spark, planted)
-    found = AdditiveModel.fit(df.where("year(ts) < 2014"), "ts", "y", ["site"]).forecast(df).toPandas().sort_values("ts")
+    model = AdditiveModel.fit(df.where("year(ts) < 2014"), "ts", "y", ["site"])
+    found = model.forecast(df).toPandas().sort_values("ts")
     for part in ("trend", "yearly", "weekly", "daily"):
         assert_allclose(found[part], planted[part], atol=4)
     past = found[found.ts.dt.year < 2014]

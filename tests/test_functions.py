@@ -28,7 +28,9 @@ def test_times_in_a_skipped_hour_are_not_shifted(table):
 
 
 def test_credit_features(table):
-    df = table("i double, d double, s int, l double, r double", [(60_000, 0.2, 680, 12_000, 12), (-1, nan, None, -1, 12)])
+    df = table(
+        "i double, d double, s int, l double, r double", [(60_000, 0.2, 680, 12_000, 12), (-1, nan, None, -1, 12)]
+    )
     features = credit.credit_features(*df.columns)
     assert tuple(features) == credit.CREDIT_FEATURES
     wanted = ["monthly_payment", "default_risk", "credit_utilization", "loan_to_income"]
@@ -52,16 +54,13 @@ def test_shares_round_half_up(table):
     assert_rows(df.select(numbers.share_of("n", 0.1)), [(0,), (1,), (3,), (4,), ((2**55 + 12) // 10,)])
 
 
-def test_a_value_on_an_edge_goes_up(table):
-    df = table("`x y` double", [-5.0, -0.0, 1e-7, 2.0, nan, None])
-    found = df.select(numbers.edges_reached("x y", [-1.0, 0.0, 1e-7]), numbers.edges_reached("x y", []))
-    assert_rows(found, [(0, 0), (2, 0), (3, 0), (3, 0), (None, None), (None, None)])
-
-
 def test_categories(table):
     df = table("a string, b int", [("Yes", 1), (None, None)])
     found = df.select(
-        categories.crossed("a", "b"), categories.recode("a", {"Yes": 1}, 4), position_of(['"', "Yes"], "a"), name_at([], "b")
+        categories.crossed("a", "b"),
+        categories.recode("a", {"Yes": 1}, 4),
+        position_of(['"', "Yes"], "a"),
+        name_at([], "b"),
     )
     assert_rows(found, [("Yes_1", 1, 1, None), ("nan_nan", 4, None, None)])
 

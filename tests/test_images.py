@@ -36,7 +36,9 @@ def folder(tmp_path_factory):
     files = {path: bmp_file(pixels, top_down="top" in path) for path, pixels in IMAGES.items()}
     files["train/a/palette.bmp"] = whole = bmp_file(_POSITIONS, _PALETTE)
     # Made-up damage: a file that lacks its last byte, and one that claims to be compressed.
-    files |= {"train/b/cut.bmp": whole[:-1], "train/b/packed.bmp": whole[:30] + b"\1" + whole[31:], "train/b/null.bmp": None}
+    files |= {
+        "train/b/cut.bmp": whole[:-1], "train/b/packed.bmp": whole[:30] + b"\1" + whole[31:], "train/b/null.bmp": None
+    }
     tables = {"xray_files": files.items(), "card_files": files.items(), "model_weights": odd_tables()["model_weights"]}
     return write_tables(tmp_path_factory.mktemp("images"), **tables)
 
@@ -81,7 +83,8 @@ def test_resizing_and_normalising(spark, folder):
 def test_many_full_tensors_come_back_in_order(spark, folder):
     files = read_table(spark, folder, "xray_files").selectExpr("*", "explode(sequence(1, 5)) AS copy").coalesce(1)
     tensors = readable(run_steps(files, pictures.preparation("xray"), output="tensor"))
-    for row, pixels in each_image(tensors.selectExpr("file_path", "tensor.shape", "tensor.values[1] AS second"), copies=5):
+    glimpses = tensors.selectExpr("file_path", "tensor.shape", "tensor.values[1] AS second")
+    for row, pixels in each_image(glimpses, copies=5):
         assert row.shape == [3, 224, 224]
         assert row.second == pytest.approx((resized(pixels, 224)[0, 0, 1] / 255 - 0.485) / 0.229)
 
@@ -121,7 +124,9 @@ def test_colour_changes(spark, folder):
     def grey(values):
         return values @ [[0.299], [0.587], [0.114]]
 
-    results = [pair for epoch in (1, 2, 3) for pair in each_image(pictures.recoloured(spark, folder, Dice(epoch=epoch)), 2)]
+    results = [
+        pair for epoch in (1, 2, 3) for pair in each_image(pictures.recoloured(spark, folder, Dice(epoch=epoch)), 2)
+    ]
     assert {row.greyed for row, _ in results} == {True, False} and len({row.step_order[0] for row, _ in results}) == 4
     for row, pixels in results:
         values = pixels.reshape(-1, 3) / 255

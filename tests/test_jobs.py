@@ -17,6 +17,7 @@ from foldline.plans.load import forecasts
 from foldline.plans.load import sql as load_sql
 from foldline.plans.loans import payback
 from foldline.plans.wellbeing import depression
+from foldline.streaming import sql as streaming_sql
 from tests.comparing import rows_of, run_sql
 
 
@@ -40,7 +41,7 @@ def auc(labels, scores):
 @pytest.fixture(scope="module")
 def readings(data_dir):
     """The readings, each with its zone's mean load before the test period."""
-    found = run_sql(load_sql.CURRENT_SERIES, data_dir).to_pandas()
+    found = run_sql(streaming_sql.CURRENT_SERIES, data_dir).to_pandas()
     return found.assign(zone_mean=found.zone_id.map(found[found.ts < "2015"].groupby("zone_id").load_mw.mean()))
 
 
@@ -107,7 +108,9 @@ def test_additive_forecast(spark, data_dir, readings, tmp_path):
 
 def test_seasonal_curves_cover_one_cycle(spark, data_dir):
     curves = forecasts.seasonal_curves(spark, data_dir).toPandas().groupby(["season", "zone_id"]).effect_mw
-    assert curves.size().groupby("season").unique().map(list).to_dict() == {"daily": [24], "weekly": [168], "yearly": [365]}
+    assert curves.size().groupby("season").unique().map(list).to_dict() == {
+        "daily": [24], "weekly": [168], "yearly": [365]
+    }
     assert (curves.mean().abs() <= 0.01 * curves.std()).all() and curves.std().median() > 100
 
 
@@ -115,7 +118,9 @@ def test_payback_prediction(spark, data_dir, loans, tmp_path):
     found = payback.run_payback_prediction(spark, data_dir, str(tmp_path), folds=3, settings=payback.QUICK_SETTINGS)
     scored = found.toPandas().merge(loans, validate="1:1")
     train, test = scored[scored.origin == "train"], scored[scored.origin == "test"]
-    assert (len(train), len(test)) == (loans[loans.origin == "train"].loan_paid_back.count(), (loans.origin == "test").sum())
+    assert (len(train), len(test)) == (
+        loans[loans.origin == "train"].loan_paid_back.count(), (loans.origin == "test").sum()
+    )
     assert train.fold.notna().all() and test.fold.isna().all() and scored.probability.between(0, 1).all()
     fold_aucs = [auc(fold.loan_paid_back, fold.probability) for _, fold in train.groupby("fold")]
     figures = report(tmp_path, "validation")
@@ -134,7 +139,8 @@ def test_saved_model_scoring(spark, data_dir, loans, tmp_path):
 
 def test_early_stopping_keeps_the_best_trees(spark, data_dir, tmp_path):
     settings = payback.QUICK_SETTINGS
-    curve = payback.run_early_stopping(spark, data_dir, str(tmp_path), settings=settings).toPandas().set_index("round_no")
+    curve = payback.run_early_stopping(spark, data_dir, str(tmp_path), settings=settings).toPandas()
+    curve = curve.set_index("round_no")
     best = curve.val_auc.idxmax()
     assert list(curve.index) == list(range(1, min(best + settings.patience, settings.rounds) + 1))
     assert list(curve.index[curve.is_best]) == [best] and curve.val_auc[best] > 0.72
@@ -142,14 +148,18 @@ def test_early_stopping_keeps_the_best_trees(spark, data_dir, tmp_path):
 
 
 def test_stacked_prediction(spark, data_dir, tmp_path):
-    found = depression.run_stacked_prediction(spark, data_dir, str(tmp_path), folds=2, repeats=1, **depression.QUICK_SETTINGS)
+    found = depression.run_stacked_prediction(
+        spark, data_dir, str(tmp_path), folds=2, repeats=1, **depression.QUICK_SETTINGS
+    )
     scored = found.toPandas().merge(pd.read_parquet(f"{data_dir}/wellbeing.parquet"), how="right")
     labels = scored.depression.map({"1": 1, "Yes": 1, "0": 0, "No": 0})
     assert (scored.probability.notna() == (labels.notna() | (scored.origin == "test"))).all()
     assert scored.probability.isna().sum() == report(tmp_path, "input")["unusable_labels"]
-    assert min(auc(labels.dropna(), scored[name][labels.notna()]) for name in ("base_a", "base_b", "probability")) > 0.75
+    for name in ("base_a", "base_b", "probability"):
+        assert auc(labels.dropna(), scored[name][labels.notna()]) > 0.75
     test = scored[scored.origin == "test"]
-    assert dict(exported(tmp_path / "submission")[["id", "Depression"]].values) == dict(zip(test.response_id, test.probability > 0.5))
+    submitted = dict(exported(tmp_path / "submission")[["id", "Depression"]].values)
+    assert submitted == dict(zip(test.response_id, test.probability > 0.5))
 
 
 def test_fertilizer_recommendation(spark, data_dir, tmp_path):
@@ -178,7 +188,9 @@ def test_species_classification_starts_from_its_checkpoint(spark, data_dir, tmp_
 def test_species_extension_keeps_the_old_weights(spark, data_dir, tmp_path):
     rows = rows_of(species.run_species_extension(spark, data_dir, str(tmp_path), epochs=3))
     for _, label_id, old_label_id, _, _, saved, start in rows:
-        assert (old_label_id, saved, any(start)) == ((label_id // 2, start, True) if label_id % 2 else (None, None, False))
+        assert (old_label_id, saved, any(start)) == (
+            (label_id // 2, start, True) if label_id % 2 else (None, None, False)
+        )
     assert sum(row[4] for row in rows) > 0.6 * sum(row[3] for row in rows)
     assert Network.load(spark, str(tmp_path / "model")).labels == tuple(row[0] for row in rows)
 

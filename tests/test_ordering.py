@@ -19,7 +19,9 @@ pytestmark = pytest.mark.usefixtures("large_scale")
 def frame():
     draw = np.random.default_rng(0)
     groups = draw.choice(["hot", "b", "c"], 600, p=[0.8, 0.19, 0.01])
-    return pd.DataFrame({"id": range(601), "the group": [*groups.tolist(), "single"], "x": draw.integers(0, 150, 601) / 4})
+    return pd.DataFrame(
+        {"id": range(601), "the group": [*groups.tolist(), "single"], "x": draw.integers(0, 150, 601) / 4}
+    )
 
 
 @pytest.fixture(params=[1, 7], ids=["1 partition", "7 partitions"])
@@ -81,19 +83,27 @@ def test_rolling_mean_across_blocks(spark, frame, n, center, block_rows):
         spark.createDataFrame(gappy), ["id"], "x", n, center=center, by=["the group"], block_rows=block_rows
     )
     means = gappy.groupby("the group")["x"].transform(lambda x: x.rolling(n, center=center).mean())
-    assert_rows(found.select("id", "rolling_mean"), [(at, None if np.isnan(mean) else mean) for at, mean in means.items()])
+    assert_rows(
+        found.select("id", "rolling_mean"), [(at, None if np.isnan(mean) else mean) for at, mean in means.items()]
+    )
 
 
 def test_a_lag_needs_that_very_time_and_takes_its_last_row(table):
     rows = [(no, datetime(2020, 1, day), float(no)) for no, day in enumerate([1, 1, 2, 4], start=1)]
-    lagged = series.time_lags(table("id int, ts timestamp_ntz, x double", rows), "ts", "x", {"a": 1, "b": 3}, order="id")
+    lagged = series.time_lags(
+        table("id int, ts timestamp_ntz, x double", rows), "ts", "x", {"a": 1, "b": 3}, order="id"
+    )
     assert_rows(lagged.select("id", "a", "b"), [(1, None, None), (2, None, None), (3, 2, None), (4, None, 2)])
 
 
-@pytest.mark.parametrize(("closed", "days"), [("neither", [2]), ("left", [1, 2]), ("right", [2, 3]), ("both", [1, 2, 3])])
+@pytest.mark.parametrize(
+    ("closed", "days"), [("neither", [2]), ("left", [1, 2]), ("right", [2, 3]), ("both", [1, 2, 3])]
+)
 def test_time_slice(table, closed, days):
     df = table("ts timestamp_ntz", [datetime(2019, 12, 31) + timedelta(days=day) for day in range(5)])
-    assert_rows(series.time_slice(df, "ts", "2020-01-01", "2020-01-03", closed), [(datetime(2020, 1, d),) for d in days])
+    assert_rows(
+        series.time_slice(df, "ts", "2020-01-01", "2020-01-03", closed), [(datetime(2020, 1, d),) for d in days]
+    )
 
 
 def test_future_month_ends_keep_the_time_of_day(table):

@@ -27,7 +27,9 @@ def model_files(tmp_path_factory):
         onnx_graphs.node("logits", "Einsum", "x", "mask", equation="btd,bt->bd"),
     ]
     inputs = dict.fromkeys(("input_ids", "attention_mask"), onnx_graphs.INT64)
-    (folder / "net.onnx").write_bytes(onnx_graphs.model(inputs, {"table": np.array([*EMBEDDINGS.values()])}, nodes, "logits"))
+    (folder / "net.onnx").write_bytes(
+        onnx_graphs.model(inputs, {"table": np.array([*EMBEDDINGS.values()])}, nodes, "logits")
+    )
     return {"model_path": str(folder / "net.onnx"), "tokenizer_path": str(folder / "tokenizer.json")}
 
 
@@ -37,7 +39,9 @@ def probabilities(*words):
 
 
 def test_a_failing_row_does_not_take_its_batch_along(spark):
-    inverse = RowScorer(lambda: lambda values: [(1 / (value % 50),) for value in values], "inverse double", batch_size=16)
+    inverse = RowScorer(
+        lambda: lambda values: [(1 / (value % 50),) for value in values], "inverse double", batch_size=16
+    )
     found = map_rows(spark.range(100, numPartitions=2), "id", inverse)
     failure = repr(ZeroDivisionError("division by zero"))
     assert_rows(found, [(no, 1 / (no % 50), None) if no % 50 else (no, None, failure) for no in range(100)])
@@ -49,7 +53,9 @@ def test_long_texts_are_rejected_or_read_whole(spark, table, model_files, split_
     scorer = transformer_scorer(spark, **model_files, columns="abc", max_tokens=3, split_long=split_long)
     windows = (3 * probabilities("good", "good", "bad") + 2 * probabilities("bad", "bad")) / 5
     expected = [(*probabilities("good"), None), (*probabilities("bad", "bad", "[UNK]"), None)]
-    expected += [(None, None, None, "no_text")] * 2 + [(*windows, None) if split_long else (None, None, None, "too_long")]
+    expected += [(None, None, None, "no_text")] * 2 + [
+        (*windows, None) if split_long else (None, None, None, "too_long")
+    ]
     assert_rows(map_rows(texts, "text", scorer).drop("text"), expected)
 
 
@@ -70,6 +76,7 @@ def test_the_scoring_job_takes_another_model(spark, odd_dir, tmp_path):
     model = RowScorer(lambda: score, "model_neg double, model_neu double, model_pos double")
     scored = sentiment.run_sentiment_scoring(spark, odd_dir, str(tmp_path), model=model).toPandas()
     failed = ~(scored.review_text.str.len() <= 20)
-    assert (scored.error.notna() == failed).all() and scored[list(sentiment.SCORES)].isna().eq(failed, axis=0).all(axis=None)
+    assert (scored.error.notna() == failed).all()
+    assert scored[list(sentiment.SCORES)].isna().eq(failed, axis=0).all(axis=None)
     assert sorted(pd.read_parquet(tmp_path / "errors").review_id) == sorted(scored.review_id[failed])
     assert sentiment.model_sentiment(spark, odd_dir, model).count() == (~failed).sum()

@@ -55,5 +55,7 @@ def test_few_distinct_values_are_counted_exactly(spark, folder):
 
 def test_repeats_do_not_change_a_large_estimate(spark):
     values = spark.range(200_000, numPartitions=3)
-    once, twice = (df.agg(approximate_distinct("id")).first()[0] for df in (values, values.union(values).repartition(7)))
+    once, twice = (
+        df.agg(approximate_distinct("id")).first()[0] for df in (values, values.union(values).repartition(7))
+    )
     assert once == twice == pytest.approx(200_000, rel=0.03)

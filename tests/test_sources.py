@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from foldline import runtime
+from foldline.media.images import decode_bmp
 from foldline.plans.audio import recordings
 from foldline.plans.images import pictures
 from foldline.plans.load.features import time_folds
@@ -18,8 +19,10 @@ from foldline.plans.loans import sql as loans_sql
 from foldline.plans.reviews.corpus import export_and_reload
 from foldline.sources import files, storage
 from foldline.sources.csv import scan_csv, scan_series, write_predictions
+from foldline.sources.photos import scan_photos
 from foldline.sources.tables import SchemaMismatch, read_table
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.media_files import noise_image, png_file
 from tests.odd_tables import odd_tables, write_tables
 
 
@@ -44,14 +47,15 @@ def test_a_declared_table_may_be_csv(spark, tmp_path):
 
 
 def test_a_drifted_schema_is_rejected(spark, tmp_path):
-    pd.DataFrame({"reading_id": [1], "zone_id": ["north"], "load_mw": [1.0]}).to_parquet(tmp_path / "hourly_load.parquet")
+    drifted = pd.DataFrame({"reading_id": [1], "zone_id": ["north"], "load_mw": [1.0]})
+    drifted.to_parquet(tmp_path / "hourly_load.parquet")
     with pytest.raises(SchemaMismatch, match="zone_id should be bigint but is string; datetime_text .* absent"):
         ingest_series(spark, str(tmp_path))
 
 
 def test_any_text_survives_the_export(spark, tmp_path):
     # Made-up texts from the characters that CSV readers treat specially.
-    draw, pieces = random.Random(5), [*',"\\\r\n\t #\0﻿ a\U0001f600', "\r\n", '""', "NA", "null"]
+    draw, pieces = random.Random(5), [*',"\\\r\n\t #\0\ufeff a\U0001f600', "\r\n", '""', "NA", "null"]
     texts = pieces + ["".join(draw.choices(pieces, k=draw.randint(1, 6))) for _ in range(500)]
     folder = write_tables(tmp_path / "in", reviews=[(no, text, "u", "p", 0, 5, text) for no, text in enumerate(texts)])
     for single_file in (False, True):
@@ -63,7 +67,9 @@ def test_any_text_survives_the_export(spark, tmp_path):
 
 
 def test_predictions_get_their_header(table, tmp_path):
-    write_predictions(table("key int, top string", [(1, "a b")]), str(tmp_path), "key", {"Best Names": "top"}, single_file=True)
+    write_predictions(
+        table("key int, top string", [(1, "a b")]), str(tmp_path), "key", {"Best Names": "top"}, single_file=True
+    )
     assert [file.read_text() for file in tmp_path.glob("*.csv")] == ["id,Best Names\n1,a b\n"]
 
 
@@ -97,6 +103,23 @@ def test_folder_trees_read_like_the_tables(spark, tmp_path):
     assert_rows(validation.select("label"), [("NORMAL",), ("PNEUMONIA",)])
 
 
+def test_photos_become_bitmaps(spark, tmp_path):
+    colour, grey = noise_image(1), 255 * (noise_image(2)[:, :, :1] % 2)
+    write_tree(
+        tmp_path / "my photos", [("a b/c+d.png", png_file(colour)), ("grey.png", png_file(grey)), ("x.png", "?")]
+    )
+    contents = dict(scan_photos(spark, str(tmp_path / "my photos")).collect())
+    assert (decode_bmp(contents["a b/c+d.png"]) == colour).all() and (decode_bmp(contents["grey.png"]) == grey).all()
+    assert contents["x.png"] is None
+
+
+def test_a_folder_with_other_data_is_never_replaced(spark, odd_dir, tmp_path):
+    write_tree(tmp_path, [("reviews/notes.txt", "keep me")])
+    with pytest.raises(FileExistsError, match="did not write"):
+        export_and_reload(spark, odd_dir, str(tmp_path))
+    assert (tmp_path / "reviews" / "notes.txt").read_text() == "keep me"
+
+
 def test_ingesting_twice_leaves_the_same_tables(spark, odd_dir, tmp_path):
     for _ in range(2):
         statuses = ingest_series(spark, odd_dir, str(tmp_path)).toPandas().status.value_counts()

@@ -40,7 +40,8 @@ def test_stratified_split_has_exact_sizes_whatever_the_partitioning(labelled, la
 
     rows = split(labelled.repartition(1))
     sizes = Counter(row[1:] for row in rows)
-    assert [[sizes[y, part] for part in ("train", "val", "test")] for y in "abc"] == [[81, 9, 10], [20, 2, 3], [4, 0, 0]]
+    by_label = [[sizes[y, part] for part in ("train", "val", "test")] for y in "abc"]
+    assert by_label == [[81, 9, 10], [20, 2, 3], [4, 0, 0]]
     assert split(labelled.repartition(7)) == rows != split(labelled, seed=43)
 
 
