@@ -5,7 +5,6 @@ Models learn from *examples*: a table with a ``features`` vector, a ``label`` an
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Callable, Sequence
@@ -26,13 +25,11 @@ from foldline.functions.scores import normalized
 from foldline.models.arrays import to_lists, to_matrix
 from foldline.models.stopping import find_stop
 from foldline.operators.metrics import roc_auc
-from foldline.runtime import map_concurrently, materialize
+from foldline.runtime import map_concurrently, materialize, task_count
 from foldline.sources import storage
 
-# Boosting runs one Spark job per tree level, so a task needs about this many values to be worth its overhead.
-# Once every core has such a task, tasks grow up to the larger size.
-_SMALL_TASK_VALUES = 1_000_000
-_LARGE_TASK_VALUES = 30_000_000
+# The least and the most feature values for a task; boosting runs one Spark job per tree level.
+_TASK_VALUES = (1_000_000, 30_000_000)
 # The first attempt of an early-stopped fit spans this many patiences; each further one is so much longer.
 _FIRST_ATTEMPT_PATIENCES = 4
 _ATTEMPT_GROWTH = 3
@@ -207,8 +204,7 @@ def arrange_examples(rows: DataFrame, keys: Sequence[str], n_values: int, *colum
     MLlib samples by partition and position. Placing rows by their unique ``keys`` makes a fit depend on the
     rows alone, not on how they were stored. The columns are computed after the shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(n_values / _SMALL_TASK_VALUES), cores), math.ceil(n_values / _LARGE_TASK_VALUES), 1)
+    tasks = task_count(rows.sparkSession, n_values, *_TASK_VALUES)
     return materialize(rows.repartition(tasks, *keys).sortWithinPartitions(*keys).select(*columns))
 
 

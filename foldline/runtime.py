@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -55,6 +56,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
+def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
+    """How many tasks should share the ``work`` of a job that is run over and over.
+
+    A task is worth its overhead from the ``least`` amount on. Once every core has one, tasks grow to the ``most``.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(math.ceil(work / least), cores), math.ceil(work / most), 1)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
     """A table of a few values known to the application, such as settings or scores."""
     struct = StructType.fromDDL(schema)
@@ -83,3 +93,8 @@ def map_concurrently(
         return [future.result() for future in pending]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """The results of independent steps, whose Spark jobs are submitted at the same time."""
+    return map_concurrently(spark, lambda step: step(), steps)

@@ -13,22 +13,28 @@ from foldline.runtime import spread
 from foldline.sources.outputs import OutputFolder
 from foldline.sources.tables import read_table
 from foldline.streaming.feeds import REPLAY_BATCHES, replay, start
-from foldline.streaming.sinks import PARTITION, PartitionedTable, append_batch
+from foldline.streaming.sinks import append_batch
 
-# Sums, unlike means, can be added up across batches.
-_TOTALS = {
-    "n_reviews": "bigint",
-    "n_failed": "bigint",
-    "n_rated": "bigint",
-    "compound": "double",
-    "model_pos": "double",
-    "stars": "bigint",
-}
+_TOTALS = (
+    "product_id string, n_reviews bigint, n_failed bigint, n_rated bigint, compound double, model_pos double, "
+    "stars bigint"
+)
 
 
-def _totals_table(output_dir: str) -> PartitionedTable:
-    columns = ", ".join(f"{name} {kind}" for name, kind in _TOTALS.items())
-    return PartitionedTable(f"{output_dir}/product_totals", f"product_id string, {columns}")
+def _product_totals(scored: DataFrame) -> DataFrame:
+    """Sums, which unlike means can be added up across batches."""
+    return (
+        scored.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("n_reviews"),
+            F.count("error").alias("n_failed"),
+            F.count("score").alias("n_rated"),
+            F.sum("lex_compound").alias("compound"),
+            F.sum("model_pos").alias("model_pos"),
+            F.sum("score").alias("stars"),
+        )
+    )
 
 
 def start_review_scoring(
@@ -37,50 +43,34 @@ def start_review_scoring(
     model: TokenModelScorer | RowScorer,
     output_dir: str,
     *,
-    product_buckets: int = 8,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append each review's scores to ``scored_reviews`` and failures to ``errors``, and update the products' totals.
+    """Append each review's scores to ``scored_reviews``, failures to ``errors`` and sums to ``product_totals``.
 
-    The totals are spread over ``product_buckets`` partitions; keep that number for the life of the folder.
+    A batch only ever adds its own rows, so its cost does not grow with what is stored.
     """
     outputs = OutputFolder(reviews.sparkSession, output_dir)
 
     def take(batch: DataFrame, batch_id: int) -> None:
         scores = score_reviews(spread(batch), lexicon, model, ["product_id", "score"])
         scored = append_batch(scores, outputs.path("scored_reviews"), batch_id)
-        append_batch(failed_reviews(scored), outputs.path("errors"), batch_id)
-        changes = scored.where(F.col("product_id").isNotNull()).select(
-            "product_id",
-            F.pmod(F.xxhash64("product_id"), F.lit(product_buckets)).cast("int").alias(PARTITION),
-            F.lit(1).alias("n_reviews"),
-            F.col("error").isNotNull().cast("int").alias("n_failed"),
-            F.col("score").isNotNull().cast("int").alias("n_rated"),
-            F.col("lex_compound").alias("compound"),
-            "model_pos",
-            F.col("score").alias("stars"),
-        )
-        _totals_table(output_dir).merge(
-            changes, ["product_id"], [F.sum(name).alias(name) for name in _TOTALS], batch_id
-        )
+        derived = {"errors": failed_reviews(scored), "product_totals": _product_totals(scored)}
+        for name, rows in derived.items():
+            append_batch(rows, outputs.path(name), batch_id)
 
     return start(reviews.writeStream.foreachBatch(take), outputs, interval)
 
 
 def product_sentiment(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each product's review counts, mean sentiment and mean rating so far."""
-    n_scored = F.col("n_reviews") - F.col("n_failed")
-    return (
-        _totals_table(output_dir)
-        .read(spark)
-        .select(
-            "product_id",
-            "n_reviews",
-            "n_failed",
-            F.try_divide("compound", n_scored).alias("mean_compound"),
-            F.try_divide("model_pos", n_scored).alias("mean_model_pos"),
-            F.try_divide("stars", "n_rated").alias("mean_score"),
-        )
+    totals = spark.read.schema(_TOTALS).parquet(OutputFolder(spark, output_dir).path("product_totals"))
+    n_scored = F.sum("n_reviews") - F.sum("n_failed")
+    return totals.groupBy("product_id").agg(
+        F.sum("n_reviews").alias("n_reviews"),
+        F.sum("n_failed").alias("n_failed"),
+        F.try_divide(F.sum("compound"), n_scored).alias("mean_compound"),
+        F.try_divide(F.sum("model_pos"), n_scored).alias("mean_model_pos"),
+        F.try_divide(F.sum("stars"), F.sum("n_rated")).alias("mean_score"),
     )
 
 
