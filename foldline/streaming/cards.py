@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foldline.media.backbone import Backbone, embed_tensors
-from foldline.media.classification import store_embeddings, untrained_head
-from foldline.media.steps import run_steps
+from foldline.media.backbone import Backbone
+from foldline.media.classification import classify_files, store_embeddings, untrained_head
 from foldline.models.network import Network
 from foldline.models.training import train_network
 from foldline.operators.encoders import class_labels
@@ -26,9 +25,8 @@ from foldline.streaming.sinks import append_batch
 
 def identify_cards(files: DataFrame, network: Network, backbone: Backbone) -> DataFrame:
     """Whether each file is ``readable``, and if so its ``predicted`` card and the ``confidence`` in it."""
-    embedded = run_steps(files.select("file_path", "content"), [*preparation("card"), embed_tensors(backbone)])
-    is_readable = F.col("error").isNull().alias("readable")
-    return network.classify(embedded).select("file_path", is_readable, "predicted", "confidence")
+    classified = classify_files(files.select("file_path", "content"), preparation("card"), backbone, network)
+    return classified.select("file_path", F.col("error").isNull().alias("readable"), "predicted", "confidence")
 
 
 def start_card_scoring(

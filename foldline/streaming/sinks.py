@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from foldline.runtime import collect_bounded, materialize
 from foldline.sources import storage
-from foldline.sources.outputs import write_table
 
 PARTITION = "part"
 MAX_PARTITIONS = 200_000
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
-    """Store a batch in its own partition, which a repeated batch replaces, and return it as stored."""
-    return write_table(rows, f"{path}/batch_id={batch_id}")
+    """Store a batch in its own partition, once however often it comes, and return it as stored."""
+    location = f"{path}/batch_id={batch_id}"
+    # A partition that is complete stays as it is, so a reader never sees it disappear.
+    if not storage.exists(rows.sparkSession, f"{location}/_SUCCESS"):
+        rows.write.mode("overwrite").parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 class PartitionedTable:

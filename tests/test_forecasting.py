@@ -1,5 +1,7 @@
 """Both forecasters on planted series."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -50,6 +52,14 @@ def test_a_fit_depends_on_neither_partitioning_nor_saving(spark, cycles, tmp_pat
     assert rows_of(first.predict(cycles)) == rows_of(Forecaster.load(spark, str(tmp_path)).predict(cycles))
 
 
+def test_series_can_have_shapes_of_their_own(spark):
+    times = pd.date_range("2015-03-02", periods=56, freq="D")
+    weeks = {"shop": 10.0 + 5 * (times.dayofweek >= 5), "church": 10.0 + 5 * (times.dayofweek == 6)}
+    df = series_table(spark, pd.concat(pd.DataFrame({"site": site, "ts": times, "y": y}) for site, y in weeks.items()))
+    model = TrainingHistory(df, replace(LAYOUT, own_shapes=True)).fit(BoostSettings(rounds=1))
+    assert regression_errors(model.predict(df), "y", "prediction").first().rmse < 0.01
+
+
 def test_a_fold_never_learns_from_its_test_rows(cycles):
     folded = expanding_folds(cycles, ["ts"], k=2, by=["site"])
     tampered = folded.withColumn("y", F.when(F.col("test_fold") == 0, 0.0).otherwise(F.col("y")))
