@@ -33,7 +33,7 @@ _TASK_VALUES = (1_000_000, 30_000_000)
 # The first attempt of an early-stopped fit spans this many patiences; each further one is so much longer.
 _FIRST_ATTEMPT_PATIENCES = 4
 _ATTEMPT_GROWTH = 3
-# MLlib rounds a very small probability to zero. This keeps the classes' sum above it.
+# A very small probability rounds to zero. This keeps the classes' sum above it.
 _LEAST_PROBABILITY = 1e-15
 
 Ensemble = GBTClassificationModel | GBTRegressionModel
@@ -71,15 +71,17 @@ class BoostSettings:
         }
 
 
-def _first_trees(ensemble: Ensemble, count: int) -> Ensemble:
-    """Calls MLlib's public constructor from trees and weights, for which PySpark has no wrapper."""
+def _from_first_trees(ensemble: Ensemble, count: int, as_classifier: bool) -> Ensemble:
+    """Calls MLlib's public constructors from trees and weights, for which PySpark has no wrappers."""
     gateway, whole = SparkContext._gateway, ensemble._java_obj
-    jvm = gateway.jvm
-    trees = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, count)
+    jvm, ml = gateway.jvm, gateway.jvm.org.apache.spark.ml
+    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
     weights = gateway.new_array(jvm.double, count)
     jvm.System.arraycopy(whole.trees(), 0, trees, 0, count)
     jvm.System.arraycopy(whole.treeWeights(), 0, weights, 0, count)
-    return type(ensemble)(getattr(jvm, whole.getClass().getName())(whole.uid(), trees, weights))
+    if as_classifier:
+        return GBTClassificationModel(ml.classification.GBTClassificationModel(whole.uid(), trees, weights))
+    return GBTRegressionModel(ml.regression.GBTRegressionModel(whole.uid(), trees, weights))
 
 
 @dataclass(frozen=True)
@@ -101,15 +103,14 @@ class BoostedTrees:
         """The model after so many rounds: an ordinary ensemble of its first trees."""
         if rounds >= self.rounds:
             return self
-        return replace(self, ensemble=_first_trees(self.ensemble, rounds))
+        return replace(self, ensemble=_from_first_trees(self.ensemble, rounds, self.is_classifier))
 
     def score(self, examples: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the model's score."""
         if self.ensemble is None:
             return examples.withColumn(output, F.lit(0.5 if self.is_classifier else 0.0))
-        if self.is_classifier:
-            return self._transform(examples, probabilityCol=output).withColumn(output, vector_to_array(output)[1])
-        return self._transform(examples, predictionCol=output)
+        margins = self._summing_trees().setPredictionCol(output).transform(examples)
+        return margins.withColumn(output, 1 / (1 + F.exp(-2 * F.col(output)))) if self.is_classifier else margins
 
     def staged_scores(self, examples: DataFrame, output: str = "staged") -> DataFrame:
         """Add an array with the score after each round, from one walk through each tree."""
@@ -128,7 +129,8 @@ class BoostedTrees:
             margins = values[starts + to_matrix(leaves).astype(np.intp)].cumsum(axis=1)
             return to_lists(np.exp(-np.logaddexp(0.0, -2 * margins)) if is_classifier else margins, leaves)
 
-        return self._transform(examples, leafCol=output).withColumn(output, accumulate(vector_to_array(output)))
+        leaves = self._summing_trees().setPredictionCol("").setLeafCol(output).transform(examples)
+        return leaves.withColumn(output, accumulate(vector_to_array(output)))
 
     def split_counts(self) -> Counter[int]:
         """How many inner nodes split on each feature position."""
@@ -152,11 +154,9 @@ class BoostedTrees:
         """Each tree as text, the only view of the nodes that MLlib offers to Python."""
         return [] if self.ensemble is None else re.split(r"\n\s*Tree \d+ ", self.ensemble.toDebugString)[1:]
 
-    def _transform(self, examples: DataFrame, **wanted: str) -> DataFrame:
-        """MLlib's transform, with only the wanted output column."""
-        usual = ["predictionCol", *(["rawPredictionCol", "probabilityCol"] if self.is_classifier else [])]
-        columns = dict.fromkeys(usual, "") | wanted
-        return self.ensemble.transform(examples, {self.ensemble.getParam(k): v for k, v in columns.items()})
+    def _summing_trees(self) -> GBTRegressionModel:
+        """The same trees as a regressor, whose plain sum costs far less per row than a classifier's vectors."""
+        return _from_first_trees(self.ensemble, self.rounds, as_classifier=False)
 
 
 @dataclass(frozen=True)

@@ -59,7 +59,9 @@ def salted_join(
     rows_per_salt = max(_MIN_HOT_ROWS, -(-total // _MAX_HOT_KEYS))
     salts = F.greatest(F.ceil(F.col(frequency) / rows_per_salt), F.lit(1))
     hot_keys = table.where(salts > 1).select(*on, salts.alias("_salts"))
-    salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("_salts")), F.lit(0))
+    # A hash of the row, unlike a random number, sends it to the same task when it is computed again.
+    row_hash = F.xxhash64(*[name for name, kind in rows.dtypes if "map<" not in kind])
+    salt = F.coalesce(F.pmod(row_hash, F.col("_salts")), F.lit(0))
     salted = join_null_safe(rows, F.broadcast(hot_keys), on).withColumn("_salt", salt).drop("_salts")
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

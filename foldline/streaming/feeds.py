@@ -24,12 +24,19 @@ def watch_folder(
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
-def replay(table: DataFrame, order: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored table's rows, unchanged, as a stream of about so many batches that follow the column ``order``."""
-    spark = table.sparkSession
+def replay(table: DataFrame, batches: int = REPLAY_BATCHES, order: str | None = None) -> DataFrame:
+    """A stored table's rows, unchanged, as a stream of about so many batches, following the column ``order``.
+
+    Without an order, a large table is not shuffled.
+    """
+    spark, splits = table.sparkSession, table.rdd.getNumPartitions()
+    n_files = max(splits, batches * _FILES_PER_SMALL_BATCH)
+    if order:
+        table = table.repartitionByRange(n_files, order)
+    elif splits < n_files:
+        table = table.repartition(n_files)
     folder = scratch_folder(spark, "replay")
-    n_files = max(table.rdd.getNumPartitions(), batches * _FILES_PER_SMALL_BATCH)
-    table.repartitionByRange(n_files, order).write.parquet(folder)
+    table.write.parquet(folder)
     # A file source takes the oldest files first.
     files = [f"{folder}/{name}" for name in storage.list_names(spark, folder) if name.endswith(".parquet")]
     storage.date_in_order(spark, files)

@@ -108,7 +108,7 @@ def start_error_monitor(
 def replay_series_upsert(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """The series table after the whole log has been streamed into it."""
     folder = OutputFolder(spark).location
-    log = replay(read_table(spark, data_dir, "hourly_load"), "reading_id", batches)
+    log = replay(read_table(spark, data_dir, "hourly_load"), batches, order="reading_id")
     start_series_upsert(log, folder, partition_days=BACKFILL_PARTITION_DAYS).awaitTermination()
     return series_table(folder).read(spark).drop(PARTITION)
 
@@ -116,7 +116,7 @@ def replay_series_upsert(spark: SparkSession, data_dir: str, batches: int = REPL
 def replay_error_monitor(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """The daily errors of the history's hourly profile after the whole log has been streamed past it."""
     folder = OutputFolder(spark).location
-    log = replay(read_table(spark, data_dir, "hourly_load"), "reading_id", batches)
+    log = replay(read_table(spark, data_dir, "hourly_load"), batches, order="reading_id")
     forecast = hourly_profile(read_history(spark, data_dir))
     start_error_monitor(log, forecast, folder, partition_days=BACKFILL_PARTITION_DAYS).awaitTermination()
     return daily_error_table(folder).read(spark).drop(PARTITION)

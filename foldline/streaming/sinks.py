@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldline.runtime import collect_bounded, materialize
+from foldline.runtime import collect_bounded
 from foldline.sources import storage
 
 PARTITION = "part"
 MAX_PARTITIONS = 200_000
+# Written after a batch's staged rows, and gone with them when the next batch is staged.
+_STAGED_MARK = "_STAGED"
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
@@ -28,6 +30,7 @@ class PartitionedTable:
 
     def __init__(self, path: str, schema: str):
         self.path = path
+        self._staging = f"{path}_staged"
         self._schema = f"{schema}, {PARTITION} int"
 
     def read(self, spark: SparkSession, partitions: Sequence[int] | None = None) -> DataFrame:
@@ -48,19 +51,23 @@ class PartitionedTable:
         result is staged in full before the table changes. A batch that comes again finds its staged rows and
         only publishes them anew, so it is never counted twice, and a stop while publishing loses nothing.
         """
-        spark, staging = changes.sparkSession, f"{self.path}_staged"
-        location = f"{staging}/batch_id={batch_id}"
-        if not (storage.exists(spark, f"{staging}/_SUCCESS") and storage.exists(spark, location)):
-            reduced = materialize(changes.groupBy(PARTITION, *keys).agg(*combine))
-            found = collect_bounded(reduced.select(PARTITION).distinct(), MAX_PARTITIONS, "partitions in a batch")
-            stored = self.read(spark, [partition for (partition,) in found])
-            if not found:
-                return stored
-            # One range shuffle brings a key's two rows together, keeps files few and splits a large partition.
-            ranged = stored.unionByName(reduced).repartitionByRange(PARTITION, *keys)
-            merged = ranged.groupBy(PARTITION, *keys).agg(*combine).sortWithinPartitions(PARTITION, *keys)
-            staged = merged.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "static")
-            staged.parquet(staging, "overwrite", "batch_id")
+        spark, location = changes.sparkSession, f"{self._staging}/batch_id={batch_id}"
+        if not storage.exists(spark, f"{location}/{_STAGED_MARK}"):
+            reduced = changes.groupBy(PARTITION, *keys).agg(*combine).persist()
+            try:
+                self._stage(reduced, keys, combine, batch_id)
+            finally:
+                reduced.unpersist()
+            storage.write_bytes(spark, f"{location}/{_STAGED_MARK}", b"")
         rows = spark.read.schema(self._schema).parquet(location)
         self.replace_partitions(rows)
         return rows
+
+    def _stage(self, changes: DataFrame, keys: Sequence[str], combine: Sequence[Column], batch_id: int) -> None:
+        touched = collect_bounded(changes.select(PARTITION).distinct(), MAX_PARTITIONS, "partitions in a batch")
+        stored = self.read(changes.sparkSession, [partition for (partition,) in touched])
+        # One range shuffle brings a key's two rows together, keeps files few and splits a large partition.
+        ranged = stored.unionByName(changes).repartitionByRange(PARTITION, *keys)
+        merged = ranged.groupBy(PARTITION, *keys).agg(*combine).withColumn("batch_id", F.lit(batch_id))
+        writer = merged.sortWithinPartitions("batch_id", PARTITION, *keys).write
+        writer.option("partitionOverwriteMode", "static").parquet(self._staging, "overwrite", "batch_id")

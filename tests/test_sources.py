@@ -4,6 +4,7 @@ import csv
 import random
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import pandas as pd
 import pytest
@@ -146,6 +147,12 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert runtime.scratch_folder(spark, "x").startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_a_cluster_has_to_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_list_that_outgrows_its_bound_is_an_error(spark):
     with pytest.raises(ValueError, match="More than 3 classes"):
         runtime.collect_bounded(spark.range(4), 3, "classes")
