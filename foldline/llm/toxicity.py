@@ -4,16 +4,16 @@ Categories are predicted in order, and each classifier sees the text and the pro
 categories. In training those probabilities are out-of-fold, so a later link learns to trust an earlier one only
 as far as it holds on unseen documents.
 
-The text's features are the hashed words and word beginnings that it contains. Their weights are sparse and never
-negative: a term can only add evidence, so no amount of harmless text hides an abusive passage. The chain learns
-from a bounded sample and scores all documents where they lie.
+The text's features are how often it has each of some hashed words and word beginnings, and its length, all on a
+logarithmic scale. The terms' weights are sparse and never negative, so no choice of friendly words offsets an
+abusive passage. The chain learns from a bounded sample and scores all documents where they lie.
 """
 
 from __future__ import annotations
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 from foldline.llm.batches import as_lists, distinct_per_run, from_lists, offsets_of, row_numbers, slices
 from foldline.llm.fitting import Sample, sigmoid
 from foldline.llm.hashing import Words, byte_map
-from foldline.runtime import materialize
+from foldline.runtime import materialize, spread
+
+# Below one half, because keeping a toxic document does more harm than losing a harmless one.
+REJECTION_THRESHOLD = 0.3
 
 _READING = byte_map(lower=True, separators=string.whitespace + string.punctuation)
 # Beginnings of so many bytes stand for the inflections and compounds of a stem.
@@ -31,7 +34,9 @@ _STEM_BYTES = (3, 4, 5, 6, 8)
 _TERMS_PER_WORD = 1 + len(_STEM_BYTES)
 _SIEVE_BITS = 20
 # The sparse fit admits so many terms at a time, so often at most, and sweeps so often over all that it has.
-_ADMITTED, _ADMISSIONS, _SWEEPS = 16, 40, 8
+_ADMITTED, _ADMISSIONS, _SWEEPS = 12, 20, 6
+# Lengths are measured against a text of so many words.
+_USUAL_WORDS = 256
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,15 +50,47 @@ def _term_sets(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays([as_lists(*distinct_per_run(*_terms(texts[rows]))) for rows in slices(texts)])
 
 
-def _occurrences(terms: np.ndarray, lengths: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which run of terms contains which place of the sorted vocabulary, as distinct pairs in order."""
-    low_bits = (1 << _SIEVE_BITS) - 1
-    sieve = np.zeros(low_bits + 1, bool)
-    sieve[vocabulary & low_bits] = True
-    at = np.flatnonzero(sieve[terms & low_bits])
-    places = np.minimum(np.searchsorted(vocabulary, terms[at]), len(vocabulary) - 1)
-    rows = np.searchsorted(np.cumsum(lengths), at, side="right")
-    return np.divmod(np.unique((rows << 32 | places)[vocabulary[places] == terms[at]]), 1 << 32)
+@dataclass(frozen=True)
+class Features:
+    """Texts as a sparse matrix of ``rows``, ``terms`` and ``values``, and a few ``dense`` columns.
+
+    Those are a constant, the length, and then the probability of each category so far.
+    """
+
+    rows: np.ndarray
+    terms: np.ndarray
+    values: np.ndarray
+    dense: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, vocabulary: np.ndarray) -> Features:
+        """The features of whole texts, with terms numbered by their place in the sorted vocabulary."""
+        terms, lengths = _terms(texts)
+        low_bits = (1 << _SIEVE_BITS) - 1
+        sieve = np.zeros(low_bits + 1, bool)
+        sieve[vocabulary & low_bits] = True
+        at = np.flatnonzero(sieve[terms & low_bits])
+        places = np.minimum(np.searchsorted(vocabulary, terms[at]), len(vocabulary) - 1)
+        rows = np.searchsorted(np.cumsum(lengths), at, side="right")
+        cells, counts = np.unique((rows << 32 | places)[vocabulary[places] == terms[at]], return_counts=True)
+        dense = np.column_stack([np.ones(len(texts)), np.log2((1 + lengths / _TERMS_PER_WORD / _USUAL_WORDS) / 2)])
+        return cls(*np.divmod(cells, 1 << 32), np.log2(1 + counts), dense)
+
+    def to_arrow(self) -> pa.StructArray:
+        """One struct per text, for sending the features of a sample to the fit."""
+        lengths = np.bincount(self.rows, minlength=len(self.dense))
+        lists = as_lists(self.terms.astype(np.int32), lengths), as_lists(self.values.astype(np.float32), lengths)
+        return pa.StructArray.from_arrays([*lists, self.dense[:, 1]], ["features", "values", "length"])
+
+    @classmethod
+    def from_arrow(cls, table: pa.Table) -> Features:
+        """Undo ``to_arrow``, for a table of the structs' fields."""
+        (terms, lengths), (values, _) = from_lists(table["features"]), from_lists(table["values"])
+        return cls(row_numbers(lengths).astype(np.int32), terms, values, np.column_stack([np.ones(len(table)), table["length"]]))
+
+    def knowing(self, probabilities: np.ndarray) -> Features:
+        """The features for the next link of the chain."""
+        return replace(self, dense=np.column_stack([self.dense, probabilities]))
 
 
 def _telling_terms(examples: DataFrame, n_categories: int, count: int) -> np.ndarray:
@@ -67,56 +104,57 @@ def _telling_terms(examples: DataFrame, n_categories: int, count: int) -> np.nda
         ratio = found * F.log(found / (n * rate)) + F.zeroifnull((n - found) * F.log((n - found) / (n * (1 - rate))))
         return F.when(found > F.greatest(n * rate, F.lit(1)), ratio)
 
-    counted = examples.select("label", F.explode("features").alias("term")).groupBy("term").agg(*totals)
+    terms = F.explode_outer(F.arrow_udf(_term_sets, "array<long>")("text")).alias("term")
+    counted = examples.select("label", terms).groupBy("term").agg(*totals)
     ranked = counted.select("term", F.array_max(F.array(*map(surprise, range(n_categories)))).alias("surprise")).dropna()
     return np.sort(np.asarray(ranked.orderBy(F.desc("surprise"), "term").limit(count).toArrow()["term"], np.int64))
 
 
 @dataclass(frozen=True)
 class Link:
-    """A logistic classifier: a weight per vocabulary term, and weights for a constant and the earlier categories."""
+    """A logistic classifier over ``Features``."""
 
     term_weights: np.ndarray
-    chain_weights: np.ndarray
+    dense_weights: np.ndarray
 
     @classmethod
-    def fit(
-        cls, rows: np.ndarray, terms: np.ndarray, chained: np.ndarray, labels: np.ndarray, lasso: float, ridge: float
-    ) -> Link:
+    def fit(cls, features: Features, n_terms: int, labels: np.ndarray, lasso: float, ridge: float) -> Link:
         """Coordinate descent on the terms that most want a weight. Examples with a NaN label take no part."""
         known = ~np.isnan(labels)
-        rows, terms, labels = rows[known[rows]], terms[known[rows]], np.nan_to_num(labels)
-        term_weights, chain_weights = np.zeros(terms.max(initial=-1) + 1), np.zeros(chained.shape[1])
-        holders, starts = rows[np.argsort(terms, kind="stable")], offsets_of(np.bincount(terms))
-        margins, inputs = np.zeros(len(labels)), chained * known[:, None]
+        order = np.argsort(features.terms, kind="stable")
+        order = order[known[features.rows[order]]]
+        rows, terms, values = features.rows[order], features.terms[order], features.values[order]
+        starts, dense, labels = offsets_of(np.bincount(terms)), features.dense * known[:, None], np.nan_to_num(labels)
+        term_weights, dense_weights, margins = np.zeros(n_terms), np.zeros(dense.shape[1]), np.zeros(len(labels))
+        if not labels.any():
+            return cls(term_weights, np.append(-np.inf, dense_weights[1:]))
         active: list[int] = []
         for _ in range(_ADMISSIONS):
             for _ in range(_SWEEPS):
                 for term in active:
-                    own = holders[starts[term] : starts[term + 1]]
-                    fitted = sigmoid(margins[own])
-                    pull = (labels[own] - fitted).sum() - lasso - ridge * term_weights[term]
-                    step = min(max(pull / (fitted @ (1 - fitted) + ridge), -term_weights[term], -1.0), 2.0)
+                    holders, amounts = rows[starts[term] : starts[term + 1]], values[starts[term] : starts[term + 1]]
+                    fitted = sigmoid(margins[holders])
+                    pull = amounts @ (labels[holders] - fitted) - lasso - ridge * term_weights[term]
+                    step = min(max(pull / (amounts**2 @ (fitted * (1 - fitted)) + ridge), -term_weights[term], -1.0), 1.0)
                     term_weights[term] += step
-                    margins[own] += step
+                    margins[holders] += step * amounts
                 fitted = sigmoid(margins)
-                curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + ridge * np.eye(len(chain_weights))
-                steps = np.linalg.solve(curvature, inputs.T @ (labels - fitted) - ridge * chain_weights)
+                curvature = dense.T * (fitted * (1 - fitted)) @ dense + ridge * np.eye(len(dense_weights))
+                steps = np.linalg.solve(curvature, dense.T @ (labels - fitted) - ridge * dense_weights)
                 steps /= max(np.abs(steps).max(), 1.0)
-                chain_weights += steps
-                margins += inputs @ steps
+                dense_weights += steps
+                margins += dense @ steps
             fitted = sigmoid(margins)
-            pulls = (np.bincount(terms, (labels - fitted)[rows]) - lasso) * (term_weights == 0)
-            gains = np.maximum(pulls, 0) ** 2 / (np.bincount(terms, (fitted * (1 - fitted))[rows]) + 1)
+            pulls = (np.bincount(terms, (labels - fitted)[rows] * values, n_terms) - lasso) * (term_weights == 0)
+            gains = np.maximum(pulls, 0) ** 2 / (np.bincount(terms, (fitted * (1 - fitted))[rows] * values**2, n_terms) + 1)
             admitted = [term for term in np.argsort(-gains, kind="stable")[:_ADMITTED].tolist() if gains[term] > 0]
             active = np.flatnonzero(term_weights).tolist() + admitted
-        return cls(term_weights, chain_weights)
+        return cls(term_weights, dense_weights)
 
-    def predict(self, rows: np.ndarray, terms: np.ndarray, chained: np.ndarray) -> np.ndarray:
-        """The category's probability for each row of ``chained``."""
-        weighted = terms < len(self.term_weights)
-        evidence = np.bincount(rows[weighted], self.term_weights[terms[weighted]], len(chained))
-        return sigmoid(evidence + chained @ self.chain_weights)
+    def predict(self, features: Features) -> np.ndarray:
+        """The category's probability for each text."""
+        evidence = np.bincount(features.rows, self.term_weights[features.terms] * features.values, len(features.dense))
+        return sigmoid(evidence + features.dense @ self.dense_weights)
 
 
 @dataclass(frozen=True)
@@ -142,43 +180,38 @@ class ClassifierChain:
     ) -> ClassifierChain:
         """Learn from ``labels`` with ``doc_id`` and a column per category: 1, 0, or null where it is not known.
 
-        Sampled documents with the same terms count once. The vocabulary is the ``max_terms`` most telling terms
+        Sampled documents with the same text count once. The vocabulary is the ``max_terms`` most telling terms
         of the whole sample; all weights behind an out-of-fold probability come from the other folds. A category
-        without positive examples gets no probability above one half.
+        without positive examples, as in an empty table, always gets the probability 0.
         """
         flags = F.array(*[(F.col(name).cast("int") > 0).cast("double") for name in categories])
         rated = labels.select("doc_id", flags.alias("label")).where(F.exists("label", F.isnotnull))
-        drawn = sample.draw(docs, rated).select("ticket", "label", F.arrow_udf(_term_sets, "array<long>")("text").alias("features"))
-        first = F.min_by(F.struct("ticket", "label", "features"), "ticket").alias("first")
-        examples = materialize(drawn.groupBy(F.xxhash64("features")).agg(first).select("first.*"))
+        first = F.min_by(F.struct("ticket", "label", "text"), "ticket").alias("first")
+        examples = spread(materialize(sample.draw(docs, rated).groupBy(F.xxhash64("text")).agg(first).select("first.*")))
         vocabulary = _telling_terms(examples, len(categories), max_terms)
 
-        @F.arrow_udf("array<int>")
-        def known_terms(sets: pa.Array) -> pa.Array:
-            rows, places = _occurrences(*from_lists(sets), vocabulary)
-            return as_lists(places.astype(np.int32), np.bincount(rows, minlength=len(sets)))
+        @F.arrow_udf("features array<int>, values array<float>, length double")
+        def described(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([Features.of(texts[rows], vocabulary).to_arrow() for rows in slices(texts)])
 
-        table = sample.collect(materialize(examples.withColumn("features", known_terms("features"))))
-        terms, lengths = from_lists(table["features"])
-        rows, fold_of = row_numbers(lengths).astype(np.int32), np.arange(len(table)) % folds
-        chained, links = np.ones((len(table), 1)), []
+        table = sample.collect(materialize(examples.withColumn("text", described("text")).select("ticket", "label", "text.*")))
+        features, fold_of, links = Features.from_arrow(table), np.arange(len(table)) % folds, []
         for truth in from_lists(table["label"])[0].reshape(len(table), len(categories)).T:
-            links.append(Link.fit(rows, terms, chained, truth, lasso, ridge))
+            links.append(Link.fit(features, len(vocabulary), truth, lasso, ridge))
             if len(links) < len(categories):
                 held_out = np.empty(len(table))
                 for fold in range(folds):
-                    link = Link.fit(rows, terms, chained, np.where(fold_of == fold, np.nan, truth), lasso, ridge)
-                    held_out[fold_of == fold] = link.predict(rows, terms, chained)[fold_of == fold]
-                chained = np.column_stack([chained, held_out])
+                    link = Link.fit(features, len(vocabulary), np.where(fold_of == fold, np.nan, truth), lasso, ridge)
+                    held_out[fold_of == fold] = link.predict(features)[fold_of == fold]
+                features = features.knowing(held_out)
         return cls(tuple(categories), vocabulary, tuple(links))
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """One row per text, with the probability of each category."""
-        rows, terms = _occurrences(*_terms(texts), self.vocabulary)
-        chained = np.ones((len(texts), 1))
+        features = Features.of(texts, self.vocabulary)
         for link in self.links:
-            chained = np.column_stack([chained, link.predict(rows, terms, chained)])
-        return chained[:, 1:]
+            features = features.knowing(link.predict(features))
+        return features.dense[:, -len(self.links) :]
 
     def probabilities(self) -> Column:
         """A struct with the probability of each category for the whole ``text``; null is read as empty."""
@@ -189,7 +222,7 @@ class ClassifierChain:
 
         return F.arrow_udf(toxicity, ", ".join(f"`{name}` double" for name in self.categories))("text")
 
-    def score(self, docs: DataFrame, rejecting: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    def score(self, docs: DataFrame, rejecting: Sequence[str], threshold: float = REJECTION_THRESHOLD) -> DataFrame:
         """Add the ``probabilities``, and ``rejected`` if that of a ``rejecting`` category is above the threshold.
 
         Every row is scored on its own. Columns with these two names are replaced, and all others stay.
@@ -197,7 +230,7 @@ class ClassifierChain:
         scored = docs.withColumn("probabilities", self.probabilities())
         return scored.withColumn("rejected", _worst(F.col("probabilities"), rejecting) > threshold)
 
-    def accepted(self, docs: DataFrame, rejecting: Sequence[str], threshold: float = 0.5) -> DataFrame:
+    def accepted(self, docs: DataFrame, rejecting: Sequence[str], threshold: float = REJECTION_THRESHOLD) -> DataFrame:
         """The rows that ``score`` does not reject, unchanged."""
         return docs.where(_worst(self.probabilities(), rejecting) <= threshold)
 
