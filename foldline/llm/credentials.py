@@ -52,12 +52,13 @@ KINDS = (
     Kind("blank_line", BOUNDARY, r"\n[\x20\t\r]*\n"),
 )
 
-_DOCUMENT = ["doc_id", "text_hash"]
+_DOCUMENT = ["id_hash", "text_hash"]
 _SPANS = "array<struct<kind: string, start: long, end: long, value_start: long, is_strong: boolean>>"
 
 
 def _document_key() -> dict[str, Column]:
-    return {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
+    """Never null, and different for rows that share an id but not their text."""
+    return {"id_hash": F.xxhash64("doc_id"), "text_hash": F.xxhash64("text")}
 
 
 def _is_one_of(chosen) -> Column:
