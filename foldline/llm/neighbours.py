@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldline.functions.randomness import DEFAULT_SEED, seeded_hash
-from foldline.llm.partitioning import Router
+from foldline.llm.partitioning import Router, learn_partitions
 from foldline.models.arrays import to_lists, to_matrix
 from foldline.operators.ordering import top_k_rows
 from foldline.runtime import materialize
@@ -31,6 +31,14 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.where(F.forall("embedding", lambda x: F.abs(x) < math.inf) & F.exists("embedding", lambda x: x != 0))
 
 
+def _routes(router: Router, count: int) -> Column:
+    @F.arrow_udf("array<int>")
+    def routes(embeddings: pa.Array) -> pa.Array:
+        return to_lists(router.route(to_matrix(embeddings), count), embeddings)
+
+    return routes("embedding")
+
+
 def _rerank(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` nearest among the rows, other than itself."""
     query_ids, ids = np.asarray(queries["vec_id"]), np.asarray(rows["vec_id"])
@@ -66,8 +74,9 @@ class PartitionIndex:
         # Copies of one vector cannot be told apart, and would only waste partitions.
         distinct = np.unique(to_matrix(sample), axis=0) if len(sample) else np.ones((1, self._width))
         halvings = max(min(partitions, len(distinct) // _SAMPLED_PER_PARTITION), 1).bit_length() - 1
-        self.n_partitions, self._router = 2**halvings, Router.fit(distinct, halvings, seed)
-        self.rows = materialize(self._padded(rows).withColumn("partition", self._routes(1)[0]))
+        placer, self._router = learn_partitions(distinct, halvings, seed)
+        self.n_partitions = 2**halvings
+        self.rows = materialize(self._padded(rows).withColumn("partition", _routes(placer, 1)[0]))
 
     def _sampled(self, rows: DataFrame, count: int, purpose: str) -> DataFrame:
         return rows.orderBy(seeded_hash(self._seed, F.lit(purpose), "vec_id")).limit(count)
@@ -76,15 +85,6 @@ class PartitionIndex:
         zeros = F.array_repeat(F.lit(0.0), self._width - F.size("embedding"))
         return rows.select("vec_id", F.slice(F.concat("embedding", zeros), 1, self._width).alias("embedding"))
 
-    def _routes(self, count: int) -> Column:
-        router = self._router
-
-        @F.arrow_udf("array<int>")
-        def routes(embeddings: pa.Array) -> pa.Array:
-            return to_lists(router.route(to_matrix(embeddings), count), embeddings)
-
-        return routes("embedding")
-
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
         """For queries with distinct ids, the ``k`` nearest rows in their ``probes`` most probable partitions.
 
@@ -92,7 +92,7 @@ class PartitionIndex:
         Ties go to the smaller id, and the row with the query's own id is left out. An unusable query finds
         nothing. Probing all partitions is an exact search.
         """
-        routed = self._padded(usable_vectors(queries)).withColumn("routes", self._routes(probes))
+        routed = self._padded(usable_vectors(queries)).withColumn("routes", _routes(self._router, probes))
         probing = materialize(routed).select("vec_id", "embedding", F.explode("routes").alias("partition"))
 
         def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
@@ -120,7 +120,7 @@ class PartitionIndex:
     def recall_by_probes(self, k: int, trial_queries: int = 256) -> list[float]:
         """The share of the true ``k`` nearest that 1, 2, ... probes find, for random rows searched by brute force."""
         trials = materialize(self._sampled(self.rows.drop("partition"), trial_queries, "trial"))
-        routes = trials.select(F.col("vec_id").alias("query_id"), self._routes(self.n_partitions).alias("routes"))
+        routes = trials.select(F.col("vec_id").alias("query_id"), _routes(self._router, self.n_partitions).alias("routes"))
         truth = self.search(trials, k, self.n_partitions).join(F.broadcast(routes), "query_id")
         needed = dict(truth.groupBy(F.array_position("routes", F.col("partition"))).count().collect())
         found = np.cumsum([needed.get(probes, 0) for probes in range(1, self.n_partitions + 1)])

@@ -1,7 +1,8 @@
 """Learned partitions of a vector space (Dong et al. 2020), fitted on a bounded sample.
 
-The sample's neighbour graph is cut into parts of equal size that keep many links inside. A small classifier then
-learns, from a vector's direction, in which parts its neighbours lie. That extends the cut to the whole space.
+The sample's neighbour graph is cut into parts of equal size that keep many links inside. A small classifier
+learns that cut, which extends it to all vectors. A second one learns in which partitions a query's neighbours
+then lie; under the inner product those are often not the query's own.
 """
 
 from __future__ import annotations
@@ -85,12 +86,10 @@ class Router:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, vectors: np.ndarray, halvings: int, seed: int) -> Router:
-        """Partition the vectors' neighbour graph, and learn each vector's share of neighbours in every part."""
-        graph = neighbour_graph(vectors)
-        parts = balanced_parts(graph, halvings, seed)
-        nodes = np.repeat(np.arange(len(graph)), graph.shape[1])
-        shares = _votes(nodes, parts[graph.ravel()], len(graph), 2**halvings) / graph.shape[1]
+    def fit(cls, vectors: np.ndarray, targets: np.ndarray, n_partitions: int) -> Router:
+        """Learn each partition's share among the ``targets`` of a vector, which are one row of partition numbers."""
+        nodes = np.repeat(np.arange(len(targets)), targets.shape[1])
+        shares = _votes(nodes, targets.ravel(), len(targets), n_partitions) / targets.shape[1]
         inputs = np.column_stack([directions(vectors), np.ones(len(vectors))])
 
         def objective(flat: np.ndarray) -> tuple[float, np.ndarray]:
@@ -100,10 +99,17 @@ class Router:
             gradient = (inputs.T @ (np.exp(logits) - shares)).ravel() / len(inputs) + _RIDGE * flat
             return _RIDGE / 2 * (flat @ flat) - (shares * logits).sum() / len(inputs), gradient
 
-        return cls(minimize(objective, np.zeros(inputs.shape[1] * 2**halvings), _FIT_STEPS).reshape(inputs.shape[1], -1))
+        return cls(minimize(objective, np.zeros(inputs.shape[1] * n_partitions), _FIT_STEPS).reshape(inputs.shape[1], -1))
 
     def route(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """For each vector, so many partitions from the most probable on."""
         logits = directions(vectors) @ self.weights[:-1] + self.weights[-1]
         ranked = logits.argmax(axis=1)[:, None] if count == 1 else np.argsort(-logits, axis=1, kind="stable")
         return ranked[:, :count].astype(np.int32)
+
+
+def learn_partitions(vectors: np.ndarray, halvings: int, seed: int) -> tuple[Router, Router]:
+    """The classifier that places vectors in ``2 ** halvings`` partitions, and the one that routes queries."""
+    graph = neighbour_graph(vectors)
+    placer = Router.fit(vectors, balanced_parts(graph, halvings, seed)[:, None], 2**halvings)
+    return placer, Router.fit(vectors, placer.route(vectors, 1)[graph, 0], 2**halvings)
