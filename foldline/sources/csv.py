@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldline.functions.calendar import parse_local_time
-from foldline.functions.columns import ColumnOrName, as_column
-from foldline.sources.storage import own_folder
+from foldline.functions.columns import ColumnOrName, as_column, quoted
+from foldline.sources.storage import claim_folder
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Unless told that a quote escapes the escape, the parser gives that role to NUL and drops it from fields.
@@ -33,6 +34,22 @@ def scan_csv(
     return reader.csv(path, schema=schema, inferSchema=schema is None, enforceSchema=False, lineSep=line_end)
 
 
+def scan_by_header(
+    spark: SparkSession, path: str, schema: StructType, required: Sequence[str] = (), multiline: bool = False
+) -> DataFrame:
+    """The declared columns of CSV files, found by their exact header names in whatever order.
+
+    Other columns are ignored. An absent one is null, or an error if it is ``required``.
+    """
+    header = spark.read.options(**_DIALECT, multiLine=multiline).csv(path).columns
+    if absent := [name for name in required if name not in header]:
+        raise ValueError(f"{path} lacks the columns {absent}.")
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    as_stored = ", ".join(f"{quoted(name)} {types.get(name, 'string')}" for name in header)
+    columns = [F.col(quoted(name)) if name in header else F.lit(None).cast(kind).alias(name) for name, kind in types.items()]
+    return scan_csv(spark, path, as_stored, multiline=multiline).select(*columns)
+
+
 def scan_series(spark: SparkSession, path: str, ts: str, schema: StructType | str) -> DataFrame:
     """Read a CSV time series whose column ``ts`` is declared as text; unreadable times become null."""
     return scan_csv(spark, path, schema).withColumn(ts, parse_local_time(ts))
@@ -44,8 +61,8 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False, quote_all:
     ``single_file`` sends all rows through one task, so ask for it only when the table is small.
     """
     rows = df.repartition(1) if single_file else df
-    with own_folder(df.sparkSession, path):
-        rows.write.options(**_DIALECT, quoteAll=quote_all, lineSep="\n").mode("overwrite").csv(path)
+    writer = rows.write.options(**_DIALECT, quoteAll=quote_all, lineSep="\n")
+    writer.mode("append").csv(claim_folder(df.sparkSession, path))
 
 
 def write_predictions(

@@ -20,8 +20,10 @@ from foldline.functions.paths import decode_uri
 from foldline.operators.joins import lookup
 from foldline.operators.shaping import compute_once
 from foldline.runtime import materialize
-from foldline.sources.files import relative_path
+from foldline.sources import storage
+from foldline.sources.files import list_files, read_files, relative_path
 
+_HIDDEN_CSV = r"(?is)(?:\A|/)(?:\.|_(?![^/]*=)).*(?<=\.csv)\z"
 _BYTE_ORDER_MARK = r"\A\uFEFF"
 _LINE_END = r"\r?\n"
 # Every field follows a comma once one is put before the line. An open quote runs to the end of the line.
@@ -46,18 +48,27 @@ def content_records(files: DataFrame) -> DataFrame:
     return headed.select("file_path", "header", F.explode_outer(F.slice("lines", 2, F.size("lines"))).alias("line"))
 
 
-def scan_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``content_records``, for a folder tree of CSV files. Many tasks can share one large file."""
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path``, text ``value`` and ``place`` of every line in a file or under a folder."""
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place")
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    seen = lines.select(relative_path(spark, path, decode_uri("_metadata.file_path")), "value", place)
+    if not storage.is_folder(spark, path):
+        return seen
+    # Spark passes over some names. Those of them that are CSV files, unlike checksums or marks, are read whole.
+    passed_over = read_files(list_files(spark, path).where(F.col("file_path").rlike(_HIDDEN_CSV)), path)
+    split = passed_over.select("file_path", F.posexplode(F.split(F.col("content").cast("string"), "\n")))
+    return seen.union(split.select("file_path", "col", F.struct(F.lit(0).alias("file_block_start"), F.col("pos").alias("row"))))
+
+
+def scan_records(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``content_records``, for a CSV file or a folder tree of them. Many tasks can share one large file.
+
+    A file's records are in the order of their ``place``.
+    """
     # A line's place depends on how the files were split, so the lines are stored before they are used twice.
-    lines = materialize(
-        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        .select(
-            relative_path(spark, folder, decode_uri("_metadata.file_path")),
-            F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row")).alias("place"),
-            F.regexp_replace("value", rf"{_BYTE_ORDER_MARK}|\r\z", "").alias("line"),
-        )
-        .where(F.col("line") != "")
-    )
+    line = F.regexp_replace("value", rf"{_BYTE_ORDER_MARK}|\r\z", "").alias("line")
+    lines = materialize(_lines(spark, path).select("file_path", "place", line).where(F.col("line") != ""))
     headers = lines.groupBy("file_path").agg(
         F.min("place").alias("header_place"),
         _fields(F.min_by("line", "place")).alias("header"),
@@ -67,7 +78,7 @@ def scan_records(spark: SparkSession, folder: str) -> DataFrame:
     return (
         lookup(lines, headers, ["file_path"], frequency="n_lines")
         .where(is_record | (F.col("n_lines") == 1))
-        .select("file_path", "header", F.when(is_record, F.col("line")).alias("line"))
+        .select("file_path", "header", F.when(is_record, F.col("line")).alias("line"), "place")
     )
 
 
@@ -80,7 +91,7 @@ def _fields(line: Column) -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
-def _split_records(records: DataFrame) -> DataFrame:
+def split_records(records: DataFrame) -> DataFrame:
     """Add ``fields``, which is null unless the line closes its quotes and has as many fields as its header."""
     line = F.col("line")
     closed = ~line.contains('"') | F.concat(F.lit(","), line).rlike(_CLOSED_QUOTES)
@@ -109,7 +120,7 @@ def parse_records(records: DataFrame, schema: StructType, key: str) -> DataFrame
         field = F.get("fields", F.array_position("header", name).cast("int") - 1)
         return F.nullif(field, F.lit("")).alias(name)
 
-    texts = _split_records(records.where(F.col("line").isNotNull())).select(
+    texts = split_records(records.where(F.col("line").isNotNull())).select(
         "file_path", "line", F.col("fields").isNull().alias("_misshapen"), *map(text_of, schema.names)
     )
     converted = {field.name: _convert(F.col(field.name), field.dataType) for field in schema}
@@ -124,7 +135,7 @@ def parse_records(records: DataFrame, schema: StructType, key: str) -> DataFrame
 
 def infer_column_types(records: DataFrame) -> DataFrame:
     """The narrowest type that fits every value of each file's columns; misshapen records are ignored."""
-    cells = _split_records(records).select(
+    cells = split_records(records).select(
         "file_path", "fields", F.posexplode("header").alias("column_pos", "column_name")
     )
     text = F.get("fields", "column_pos")

@@ -1,36 +1,115 @@
 """Collections of files whose labels are their folder names.
 
-A collection is a table of ``file_path`` and ``content``; ``scan_files`` makes one from a real folder tree.
+A collection is a table of ``file_path`` and ``content``; ``scan_files`` makes one from a real folder tree. Spark's
+own file sources pass over empty files and names that start with a dot or an underscore, such as a camera's
+``_DSC1.jpg``. So executors list and read trees through PyArrow, which knows local, HDFS, S3 and GCS locations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldline.functions.paths import matches_glob, parent_folder
+from foldline.operators.shaping import union_tables
+from foldline.runtime import materialize, small_table
 from foldline.sources import storage
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRIES = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
+_FOLDERS_PER_TASK, _BYTES_PER_TASK = 64, 64 * 1024 * 1024
+# Opening a file takes about as long as reading so many bytes.
+_OPENING_BYTES = 64 * 1024
+
+
+def _open_root(qualified: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a location as Spark names it, and the location's path there."""
+    scheme, host, path = re.fullmatch(r"(?s)(\w+):(?://([^/]*))?(.*)", qualified).groups("")
+    system, root = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host}{quote(path)}")
+    return system, root.rstrip("/") + "/"
 
 
 def relative_path(spark: SparkSession, root: str, path: Column) -> Column:
-    """The part of a full path that lies below ``root``, as ``file_path``."""
-    prefix = storage.qualified(spark, root).rstrip("/") + "/"
-    return F.substr(path, F.lit(len(prefix) + 1)).alias("file_path")
+    """The part of a full path that lies below ``root`` as ``file_path``; of the root itself, its name."""
+    below = F.substr(path, F.lit(len(storage.qualified(spark, root).rstrip("/")) + 2))
+    return F.when(below == "", F.substring_index(path, "/", -1)).otherwise(below).alias("file_path")
+
+
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` as ``file_path``, relative to it, and ``size_bytes``. One Spark job per depth."""
+    location = storage.qualified(spark, root)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = _open_root(location)
+        for batch in batches:
+            for folder in batch["file_path"].to_pylist():
+                found = system.get_file_info(fs.FileSelector(top + folder))
+                rows = [(entry.path[len(top) :], entry.size, entry.type == fs.FileType.Directory) for entry in found]
+                yield pa.RecordBatch.from_pylist([dict(zip(_ENTRIES.names, row)) for row in rows], _ENTRIES)
+
+    levels, folders, n_folders = [], small_table(spark, [("",)], "file_path string"), 1
+    while n_folders:
+        shares = folders.repartition(math.ceil(n_folders / _FOLDERS_PER_TASK), "file_path")
+        levels.append(materialize(shares.mapInArrow(entries, "file_path string, size_bytes long, is_folder boolean")))
+        folders = levels[-1].where("is_folder")
+        n_folders = folders.count()
+    return union_tables(*levels).where(~F.col("is_folder")).drop("is_folder")
+
+
+def read_files(listed: DataFrame, root: str) -> DataFrame:
+    """Add the ``content`` of files from ``list_files``. It is read only if a later step uses it."""
+    location = storage.qualified(listed.sparkSession, root)
+
+    @F.arrow_udf("binary")
+    def contents(paths: pa.Array) -> pa.Array:
+        system, top = _open_root(location)
+
+        def read(path: str) -> bytes:
+            with system.open_input_stream(top + path, compression=None) as file:
+                return file.read()
+
+        return pa.array(map(read, paths.to_pylist()), pa.binary())
+
+    work = listed.agg(F.sum(F.col("size_bytes") + _OPENING_BYTES)).first()[0] or 1
+    return listed.repartition(math.ceil(work / _BYTES_PER_TASK), "file_path").withColumn("content", contents("file_path"))
+
+
+def scan_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root``, whatever its name or size, as ``file_path``, ``size_bytes`` and ``content``."""
+    return read_files(list_files(spark, root), root)
 
 
-def scan_files(spark: SparkSession, root: str, *, streaming: bool = False) -> DataFrame:
-    """The files under ``root`` as ``file_path`` (relative to it), ``size_bytes`` and ``content``.
+def write_files(files: DataFrame, root: str, path: str = "file_path") -> DataFrame:
+    """The same rows. Computing them writes each ``content`` under ``root``, unless the column ``path`` is null.
 
-    Contents are read only if a later step uses them. Spark skips empty files and names that start with a dot
-    or an underscore.
+    Consecutive rows of a task with the same path make one file. Null content is written as empty.
     """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE)
-    files = reader.load(root, recursiveFileLookup=True)
-    return files.select(relative_path(spark, root, F.col("path")), F.col("length").alias("size_bytes"), "content")
+    location = storage.qualified(files.sparkSession, root)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, top = _open_root(location)
+        file, open_path = pa.BufferOutputStream(), None
+        for batch in batches:
+            for target, content in zip(batch[path].to_pylist(), batch["content"]):
+                if target is None:
+                    continue
+                if ".." in target.split("/"):
+                    raise ValueError(f"{target} leads out of {location}.")
+                if target != open_path:
+                    file.close()
+                    system.create_dir((top + target).rpartition("/")[0])
+                    file, open_path = system.open_output_stream(top + target, compression=None), target
+                file.write(content.as_py() or b"")
+            yield batch
+        file.close()
+
+    return files.mapInArrow(write, files.schema)
 
 
 def labeled_files(files: DataFrame) -> DataFrame:

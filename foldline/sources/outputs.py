@@ -19,8 +19,7 @@ HISTORY_SCHEMA = "run bigint, step int, metric string, value double"
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of its earlier version, and return it as stored."""
-    with storage.own_folder(df.sparkSession, path):
-        df.write.mode("overwrite").parquet(path)
+    df.write.mode("append").parquet(storage.claim_folder(df.sparkSession, path))
     log.info("Wrote %s", path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -5,16 +5,13 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-# Marks a folder as written by this library. Readers skip names that start with an underscore.
-_OWN_FOLDER_MARK = "_FOLDLINE"
-# What Spark leaves in a folder if it is stopped while writing.
-_UNFINISHED_WRITE = "_temporary"
+# Beside the folders that this library writes: a mark for each, and their earlier versions. Readers skip the name.
+_LEDGER = ".foldline"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -28,6 +25,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True if a folder is there."""
+    system, location = _locate(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they are there."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, as Spark's file sources report it."""
     system, location = _locate(spark, path)
@@ -42,14 +51,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-@contextmanager
-def own_folder(spark: SparkSession, path: str) -> Iterator[None]:
-    """Guards a write that replaces the folder at ``path``: anything that this library did not write is refused."""
-    is_own = any(exists(spark, f"{path}/{name}") for name in (_OWN_FOLDER_MARK, _UNFINISHED_WRITE))
-    if not is_own and list_names(spark, path):
-        raise FileExistsError(f"{path} holds data that Foldline did not write.")
-    yield
-    write_bytes(spark, f"{path}/{_OWN_FOLDER_MARK}", b"")
+def claim_folder(spark: SparkSession, path: str) -> str:
+    """Make ``path`` free for a write, without deleting anything, and return it.
+
+    A mark is left beside the folder before anything is written. Only a folder with such a mark, be it complete or
+    from an interrupted write, makes way: it is kept under ``.foldline/replaced``. Any other data is refused.
+    """
+    parent, _, name = qualified(spark, path).rpartition("/")
+    mark = f"{parent}/{_LEDGER}/written/{name}"
+    if list_names(spark, path):
+        if not exists(spark, mark):
+            raise FileExistsError(f"{path} holds data that Foldline did not write.")
+        system, kept = _locate(spark, f"{parent}/{_LEDGER}/replaced/{name}-{uuid.uuid4().hex}")
+        if not (system.mkdirs(kept.getParent()) and system.rename(_locate(spark, path)[1], kept)):
+            raise OSError(f"Could not set the earlier version of {path} aside.")
+    write_bytes(spark, mark, b"")
+    return path
 
 
 def date_in_order(spark: SparkSession, paths: Sequence[str]) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from foldline.sources import storage
 from foldline.sources.csv import scan_csv
 from foldline.sources.files import scan_files
+from foldline.sources.photos import scan_photos
 
 _MEDIA_FILES = "file_path string, content binary"
 
@@ -43,6 +44,7 @@ SCHEMAS = {
     "audio_files": _MEDIA_FILES,
     "xray_files": _MEDIA_FILES,
     "card_files": _MEDIA_FILES,
+    "model_files": _MEDIA_FILES,
 }
 
 
@@ -80,3 +82,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, verify: bool =
         content_type = StructType.fromDDL(schema)["content"].dataType
         return scan_files(spark, path).withColumn("content", F.col("content").cast(content_type))
     raise FileNotFoundError(f"No table {name} in {data_dir}.")
+
+
+def read_pictures(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table`` for a collection of images; in a folder tree, JPEG, PNG and GIF files become bitmaps."""
+    path = f"{data_dir}/{name}"
+    is_tree = storage.exists(spark, path) and not storage.exists(spark, f"{path}.parquet")
+    return scan_photos(spark, path).drop("format") if is_tree else read_table(spark, data_dir, name)

@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -20,6 +21,7 @@ from foldline.plans.loans import sql as loans_sql
 from foldline.plans.reviews.corpus import export_and_reload
 from foldline.sources import files, storage
 from foldline.sources.csv import scan_csv, scan_series, write_predictions
+from foldline.sources.outputs import write_table
 from foldline.sources.photos import scan_photos
 from foldline.sources.tables import SchemaMismatch, read_table
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
@@ -30,7 +32,7 @@ from tests.odd_tables import odd_tables, write_tables
 def write_tree(root: Path, entries) -> None:
     for path, content in entries:
         (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(content.encode() if isinstance(content, str) else content)
+        (root / path).write_bytes(content.encode() if isinstance(content, str) else content or b"")
 
 
 def test_csv_types_are_inferred_or_declared(spark, tmp_path):
@@ -75,7 +77,7 @@ def test_predictions_get_their_header(table, tmp_path):
 
 
 def test_a_folder_of_csv_files_reads_like_the_table(spark, odd_dir, tmp_path):
-    write_tree(tmp_path / "in box" / "loan_files", [entry for entry in odd_tables()["loan_files"] if entry[1]])
+    write_tree(tmp_path / "in box" / "loan_files", odd_tables()["loan_files"])
     folder = str(tmp_path / "in box")
     spark.conf.set("spark.sql.files.maxPartitionBytes", 64)
     try:
@@ -92,7 +94,11 @@ def test_a_folder_of_csv_files_reads_like_the_table(spark, odd_dir, tmp_path):
 
 def test_folder_trees_read_like_the_tables(spark, tmp_path):
     names = ("audio_files", "xray_files", "card_files")
-    tables = {name: [entry for entry in odd_tables()[name] if entry[1]] for name in names}
+    tables = {name: [(path, content or b"") for path, content in odd_tables()[name]] for name in names}
+    for entries in tables.values():
+        path, content = max(entries, key=lambda entry: len(entry[1] or b""))
+        top, *_, extension = re.split("[/.]", path)
+        entries += [(f"{top}/{odd}.{extension}", content) for odd in ("a/_DSC1", "_unknown/b", ".c/.d", "e/f:g*%41")]
     stored, tree = write_tables(tmp_path / "tables", **tables), tmp_path / "real tree"
     for name in names:
         write_tree(tree / name, tables[name])
@@ -106,19 +112,27 @@ def test_folder_trees_read_like_the_tables(spark, tmp_path):
 
 def test_photos_become_bitmaps(spark, tmp_path):
     colour, grey = noise_image(1), 255 * (noise_image(2)[:, :, :1] % 2)
-    write_tree(
-        tmp_path / "my photos", [("a b/c+d.png", png_file(colour)), ("grey.png", png_file(grey)), ("x.png", "?")]
-    )
-    contents = dict(scan_photos(spark, str(tmp_path / "my photos")).collect())
+    photos = {"a b/c+d.png": png_file(colour), "grey.png": png_file(grey), "x.png": "?", "_cut.png": png_file(grey)[:30]}
+    write_tree(tmp_path / "my photos", photos.items())
+    contents = dict(scan_photos(spark, str(tmp_path / "my photos")).drop("format").collect())
     assert (decode_bmp(contents["a b/c+d.png"]) == colour).all() and (decode_bmp(contents["grey.png"]) == grey).all()
-    assert contents["x.png"] is None
+    assert contents["x.png"] == b"?" and contents["_cut.png"] == png_file(grey)[:8]
 
 
-def test_a_folder_with_other_data_is_never_replaced(spark, odd_dir, tmp_path):
-    write_tree(tmp_path, [("reviews/notes.txt", "keep me")])
+@pytest.mark.parametrize("foreign", ["notes.txt", "_temporary/0/part-0"])
+def test_a_folder_with_other_data_is_never_replaced(spark, odd_dir, tmp_path, foreign):
+    write_tree(tmp_path / "reviews", [(foreign, "keep me")])
     with pytest.raises(FileExistsError, match="did not write"):
         export_and_reload(spark, odd_dir, str(tmp_path))
-    assert (tmp_path / "reviews" / "notes.txt").read_text() == "keep me"
+    assert (tmp_path / "reviews" / foreign).read_text() == "keep me"
+
+
+def test_an_interrupted_write_can_be_repeated_and_nothing_is_deleted(spark, tmp_path):
+    path = str(tmp_path / "numbers")
+    write_tree(Path(storage.claim_folder(spark, path)), [("_temporary/0/part-0", "half written")])
+    for count in (2, 3):
+        assert write_table(spark.range(count), path).count() == count
+    assert len(list((tmp_path / ".foldline" / "replaced").iterdir())) == 2
 
 
 def test_ingesting_twice_leaves_the_same_tables(spark, odd_dir, tmp_path):
