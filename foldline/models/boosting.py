@@ -5,38 +5,34 @@ Models learn from *examples*: a table with a ``features`` vector, a ``label`` an
 
 from __future__ import annotations
 
-import re
+import math
 from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkContext
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldline.functions.scores import normalized
 from foldline.models.arrays import to_lists, to_matrix
 from foldline.models.stopping import find_stop
+from foldline.models.trees import Trees
 from foldline.operators.metrics import roc_auc
 from foldline.runtime import map_concurrently, materialize, task_count
 from foldline.sources import storage
 
+# The AUC is measured for so many rounds at a time, which bounds the rows that a validation row turns into.
+ROUNDS_PER_BLOCK = 32
 # The least and the most feature values for a task; boosting runs one Spark job per tree level.
 _TASK_VALUES = (1_000_000, 30_000_000)
 # The first attempt of an early-stopped fit spans this many patiences; each further one is so much longer.
 _FIRST_ATTEMPT_PATIENCES = 4
 _ATTEMPT_GROWTH = 3
-# A very small probability rounds to zero. This keeps the classes' sum above it.
-_LEAST_PROBABILITY = 1e-15
-
-Ensemble = GBTClassificationModel | GBTRegressionModel
 
 
 @dataclass(frozen=True)
@@ -54,7 +50,7 @@ class BoostSettings:
     patience: int | None = None
     seed: int = 42
 
-    def estimator_options(self, examples: DataFrame) -> dict[str, object]:
+    def estimator_options(self) -> dict[str, object]:
         """The settings in MLlib's terms."""
         return {
             "maxIter": self.rounds,
@@ -67,96 +63,67 @@ class BoostSettings:
             "minInfoGain": self.min_gain,
             "maxBins": self.max_bins,
             "seed": self.seed,
-            **({"weightCol": "weight"} if "weight" in examples.columns else {}),
         }
 
 
-def _from_first_trees(ensemble: Ensemble, count: int, as_classifier: bool) -> Ensemble:
-    """Calls MLlib's public constructors from trees and weights, for which PySpark has no wrappers."""
-    gateway, whole = SparkContext._gateway, ensemble._java_obj
-    jvm, ml = gateway.jvm, gateway.jvm.org.apache.spark.ml
-    trees = gateway.new_array(ml.regression.DecisionTreeRegressionModel, count)
-    weights = gateway.new_array(jvm.double, count)
-    jvm.System.arraycopy(whole.trees(), 0, trees, 0, count)
-    jvm.System.arraycopy(whole.treeWeights(), 0, weights, 0, count)
-    if as_classifier:
-        return GBTClassificationModel(ml.classification.GBTClassificationModel(whole.uid(), trees, weights))
-    return GBTRegressionModel(ml.regression.GBTRegressionModel(whole.uid(), trees, weights))
+def _margins(trees: Trees, features: np.ndarray) -> np.ndarray:
+    return sum(trees.outputs(features), np.zeros(len(features)))
+
+
+def _log_probability(margins: np.ndarray) -> np.ndarray:
+    """MLlib's margin is half the log odds."""
+    return -np.logaddexp(0.0, -2 * margins)
+
+
+def _log_shares(margins: np.ndarray) -> np.ndarray:
+    """From margins by class and row to the logarithms of probabilities that sum to one."""
+    own = _log_probability(margins)
+    return own - np.logaddexp.reduce(own, axis=0)
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted MLlib ensemble. A classifier's score is the probability of label 1.
+    """A fitted ensemble. A classifier's score is the probability of label 1.
 
-    Fitted on no rows, the ensemble is absent, and the score is 0 or even odds.
+    Fitted on no rows, it has no trees, and the score is 0 or even odds.
     """
 
-    ensemble: Ensemble | None
+    trees: Trees
     is_classifier: bool
 
-    @cached_property
+    @property
     def rounds(self) -> int:
         """The number of trees."""
-        return 0 if self.ensemble is None else self.ensemble.getNumTrees
+        return len(self.trees)
 
     def first(self, rounds: int) -> BoostedTrees:
-        """The model after so many rounds: an ordinary ensemble of its first trees."""
-        if rounds >= self.rounds:
-            return self
-        return replace(self, ensemble=_from_first_trees(self.ensemble, rounds, self.is_classifier))
+        """The model after so many rounds."""
+        return replace(self, trees=self.trees.between(0, rounds))
 
     def score(self, examples: DataFrame, output: str = "prediction") -> DataFrame:
         """Add the model's score."""
-        if self.ensemble is None:
-            return examples.withColumn(output, F.lit(0.5 if self.is_classifier else 0.0))
-        margins = self._summing_trees().setPredictionCol(output).transform(examples)
-        return margins.withColumn(output, 1 / (1 + F.exp(-2 * F.col(output)))) if self.is_classifier else margins
-
-    def staged_scores(self, examples: DataFrame, output: str = "staged") -> DataFrame:
-        """Add an array with the score after each round, from one walk through each tree."""
-        if self.ensemble is None:
-            return examples.withColumn(output, F.array().cast("array<double>"))
-        # Leaves are listed in the order in which MLlib numbers them.
-        by_tree = [
-            weight * np.array(re.findall(r"Predict: (\S+)", outline), float)
-            for outline, weight in zip(self._outlines(), self.ensemble.treeWeights)
-        ]
-        values, starts = np.concatenate(by_tree), np.cumsum([0, *map(len, by_tree[:-1])])
-        is_classifier = self.is_classifier
 
-        @F.arrow_udf("array<double>")
-        def accumulate(leaves: pa.Array) -> pa.Array:
-            margins = values[starts + to_matrix(leaves).astype(np.intp)].cumsum(axis=1)
-            return to_lists(np.exp(-np.logaddexp(0.0, -2 * margins)) if is_classifier else margins, leaves)
+        @F.arrow_udf("double")
+        def scores(features: pa.Array) -> pa.Array:
+            margins = _margins(self.trees, to_matrix(features))
+            return pa.array(np.exp(_log_probability(margins)) if self.is_classifier else margins)
 
-        leaves = self._summing_trees().setPredictionCol("").setLeafCol(output).transform(examples)
-        return leaves.withColumn(output, accumulate(vector_to_array(output)))
+        return examples.withColumn(output, scores(vector_to_array("features")))
 
     def split_counts(self) -> Counter[int]:
         """How many inner nodes split on each feature position."""
-        return Counter(int(at) for tree in self._outlines() for at in re.findall(r"If \(feature (\d+)", tree))
+        return Counter(self.trees.feature[self.trees.feature >= 0].tolist())
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a folder, replacing an earlier one. MLlib alone can load its ``ensemble``."""
-        if self.ensemble is not None:
-            with storage.own_folder(spark, f"{path}/ensemble"):
-                self.ensemble.write().overwrite().save(f"{path}/ensemble")
+        """Write the model to a folder, in place of an earlier one."""
+        storage.write_bytes(spark, f"{path}/trees.npz", self.trees.to_bytes())
         storage.write_json(spark, f"{path}/trees.json", {"rounds": self.rounds, "is_classifier": self.is_classifier})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
         """Read a saved model."""
-        saved = storage.read_json(spark, f"{path}/trees.json")
-        reader = GBTClassificationModel if saved["is_classifier"] else GBTRegressionModel
-        return cls(reader.load(f"{path}/ensemble") if saved["rounds"] else None, saved["is_classifier"])
-
-    def _outlines(self) -> list[str]:
-        """Each tree as text, the only view of the nodes that MLlib offers to Python."""
-        return [] if self.ensemble is None else re.split(r"\n\s*Tree \d+ ", self.ensemble.toDebugString)[1:]
-
-    def _summing_trees(self) -> GBTRegressionModel:
-        """The same trees as a regressor, whose plain sum costs far less per row than a classifier's vectors."""
-        return _from_first_trees(self.ensemble, self.rounds, as_classifier=False)
+        trees = Trees.from_bytes(storage.read_bytes(spark, f"{path}/trees.npz"))
+        return cls(trees, storage.read_json(spark, f"{path}/trees.json")["is_classifier"])
 
 
 @dataclass(frozen=True)
@@ -176,23 +143,25 @@ class OneVersusRest:
 
     def score(self, examples: DataFrame, output: str = "probabilities") -> DataFrame:
         """Add an array with one probability per class."""
-        names = [f"_class_{no}" for no in range(len(self.members))]
-        for name, member in zip(names, self.members):
-            examples = member.score(examples, name)
-        scores = F.array(*[F.greatest(name, F.lit(_LEAST_PROBABILITY)) for name in names]).cast("array<double>")
-        return examples.withColumn(output, normalized(scores)).drop(*names)
+
+        @F.arrow_udf("array<double>")
+        def probabilities(features: pa.Array) -> pa.Array:
+            margins = np.array([_margins(member.trees, to_matrix(features)) for member in self.members])
+            return to_lists(np.exp(_log_shares(margins.reshape(len(self.members), len(features)))).T, features)
+
+        return examples.withColumn(output, probabilities(vector_to_array("features")))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the model to a folder, replacing an earlier one."""
-        numbers = range(len(self.members))
-        map_concurrently(spark, lambda no: self.members[no].save(spark, f"{path}/class-{no}"), numbers)
+        """Write the model to a folder, in place of an earlier one."""
+        for class_no, member in enumerate(self.members):
+            member.save(spark, f"{path}/class-{class_no}")
         storage.write_json(spark, f"{path}/classes.json", len(self.members))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> OneVersusRest:
         """Read a saved model."""
         numbers = range(storage.read_json(spark, f"{path}/classes.json"))
-        return cls(tuple(map_concurrently(spark, lambda no: BoostedTrees.load(spark, f"{path}/class-{no}"), numbers)))
+        return cls(tuple(BoostedTrees.load(spark, f"{path}/class-{no}") for no in numbers))
 
 
 Model = TypeVar("Model", BoostedTrees, OneVersusRest)
@@ -204,31 +173,41 @@ def arrange_examples(rows: DataFrame, keys: Sequence[str], n_values: int, *colum
     MLlib samples by partition and position. Placing rows by their unique ``keys`` makes a fit depend on the
     rows alone, not on how they were stored. The columns are computed after the shuffle.
     """
-    tasks = task_count(rows.sparkSession, n_values, *_TASK_VALUES)
+    tasks = task_count(n_values, *_TASK_VALUES)
     return materialize(rows.repartition(tasks, *keys).sortWithinPartitions(*keys).select(*columns))
 
 
+def _grow(estimator: type[GBTClassifier | GBTRegressor], examples: DataFrame, options: dict) -> Trees:
+    """Fit with enough bins for every value of the widest categorical feature."""
+    nominal = examples.schema["features"].metadata.get("ml_attr", {}).get("attrs", {}).get("nominal", [])
+    widest = max((feature["num_vals"] for feature in nominal), default=1)
+    n_seen = len(examples.select(F.lit(1)).take(widest))
+    if not n_seen:
+        return Trees.none()
+    # MLlib allows no more bins than rows. Repeating all rows alike changes no mean and no best split.
+    copies = math.ceil(widest / n_seen)
+    rows = examples.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))) if copies > 1 else examples
+    sized = {"maxBins": max(options["maxBins"], widest), "minInstancesPerNode": options["minInstancesPerNode"] * copies}
+    weighted = {"weightCol": "weight"} if "weight" in examples.columns else {}
+    return Trees.of(examples.sparkSession, estimator(**options | sized | weighted).fit(rows))
+
+
 def fit_boosted_regressor(examples: DataFrame, settings: BoostSettings, n_rows: int | None = None) -> BoostedTrees:
     """Fit trees to the squared error.
 
     If examples stand for several rows each, with their count as weight, ``n_rows`` is the weights' sum and
     ``min_leaf_rows`` then applies to those rows.
     """
-    if examples.isEmpty():
-        return BoostedTrees(None, is_classifier=False)
-    options = settings.estimator_options(examples)
+    options = settings.estimator_options()
     if n_rows:
         least_share = min((settings.min_leaf_rows - 0.5) / n_rows, 0.49)
         options |= {"minInstancesPerNode": 1, "minWeightFractionPerNode": least_share}
-    return BoostedTrees(GBTRegressor(**options).fit(examples), is_classifier=False)
+    return BoostedTrees(_grow(GBTRegressor, examples, options), is_classifier=False)
 
 
 def fit_boosted_binary(examples: DataFrame, settings: BoostSettings) -> BoostedTrees:
     """Fit trees to the logistic loss of the labels 0 and 1."""
-    if examples.isEmpty():
-        return BoostedTrees(None, is_classifier=True)
-    ensemble = GBTClassifier(**settings.estimator_options(examples)).fit(examples)
-    return BoostedTrees(ensemble, is_classifier=True)
+    return BoostedTrees(_grow(GBTClassifier, examples, settings.estimator_options()), is_classifier=True)
 
 
 def fit_boosted_multiclass(examples: DataFrame, n_classes: int, settings: BoostSettings) -> OneVersusRest:
@@ -242,53 +221,100 @@ def fit_boosted_multiclass(examples: DataFrame, n_classes: int, settings: BoostS
 
 def fit_early_stopped(
     fit: Callable[[BoostSettings], Model],
-    curve: Callable[[Model], Sequence[float]],
+    curve: Callable[[Model, int], Iterable[float]],
     settings: BoostSettings,
     maximize: bool = False,
 ) -> tuple[Model, list[float]]:
-    """Boost until the validation ``curve`` has not improved for ``settings.patience`` rounds.
+    """Boost until the validation score has not improved for ``settings.patience`` rounds.
 
-    Returns the model cut to its best round, and the curve up to the stop. MLlib cannot add trees to a model,
-    so a fit that is still improving is repeated with more rounds; the seed makes it grow the same first
-    trees. Without validation rows the curve is empty and all rounds are kept.
+    ``curve(model, known)`` gives the scores of the rounds after the first ``known``, and is read no further than
+    the stop. Returns the model cut to its best round, and the scores up to the stop. MLlib cannot add trees to a
+    model, so a fit that is still improving is repeated with more rounds; the seed makes it grow the same first
+    trees, whose scores are kept. Without validation rows there are no scores and all rounds are kept.
     """
-    rounds = min(settings.rounds, _FIRST_ATTEMPT_PATIENCES * (settings.patience or settings.rounds))
-    while True:
-        model = fit(replace(settings, rounds=rounds))
-        scores = list(curve(model))
-        stop = find_stop(scores, settings.patience, maximize)
-        if stop.early or rounds == settings.rounds:
-            return model.first(stop.best or rounds), scores[: stop.last]
-        rounds = min(settings.rounds, rounds * _ATTEMPT_GROWTH) if scores else settings.rounds
+    models: list[Model] = []
+    scores: list[float] = []
 
+    def all_scores() -> Iterator[float]:
+        rounds = min(settings.rounds, _FIRST_ATTEMPT_PATIENCES * (settings.patience or settings.rounds))
+        while True:
+            models[:] = [fit(replace(settings, rounds=rounds))]
+            for score in curve(models[0], len(scores)):
+                scores.append(score)
+                yield score
+            if rounds == settings.rounds:
+                return
+            rounds = min(settings.rounds, rounds * _ATTEMPT_GROWTH) if scores else settings.rounds
 
-def auc_by_round(model: BoostedTrees, examples: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact ``auc`` after each ``round_no``, counted from 1."""
-    staged = model.staged_scores(examples).select(*by, "label", F.posexplode_outer("staged").alias("round_no", "score"))
-    return roc_auc(staged, "label", "score", [*by, "round_no"]).withColumn("round_no", F.col("round_no") + 1)
+    stop = find_stop(all_scores(), settings.patience, maximize)
+    return models[0].first(stop.best or settings.rounds), scores
 
 
-def auc_curve(model: BoostedTrees, examples: DataFrame) -> list[float]:
-    """The AUC after each round; empty unless both labels occur."""
-    found = auc_by_round(model, examples).where(F.col("auc").isNotNull()).select("round_no", "auc")
-    return [auc for _, auc in sorted(found.collect())]
+def _running_margins(trees: Trees) -> Column:
+    """The margin after each of the trees, going on from the column ``margin``."""
 
+    @F.arrow_udf("array<double>")
+    def running(features: pa.Array, carried: pa.Array) -> pa.Array:
+        return to_lists(np.cumsum([carried.to_numpy(), *trees.outputs(to_matrix(features))], axis=0)[1:].T, features)
 
-def squared_error_curve(model: BoostedTrees, examples: DataFrame) -> list[float]:
-    """The weighted mean squared error after each round."""
-    if model.ensemble is None or examples.isEmpty():
-        return []
-    return list(model.ensemble.evaluateEachIteration(examples, "squared"))[: model.rounds]
+    return running(vector_to_array("features"), "margin")
 
 
-def log_loss_curve(model: OneVersusRest, examples: DataFrame) -> list[float]:
-    """The mean cross-entropy after each round."""
-    if not model.rounds:
+def auc_curve(model: BoostedTrees, examples: DataFrame, known: int = 0) -> Iterator[float]:
+    """The exact AUC of all rows after each round beyond the first ``known``; none unless both labels occur.
+
+    Rounds are scored a block at a time from the margin that the last block left, and only when they are asked for.
+    """
+    earlier = BoostedTrees(model.trees.between(0, known), is_classifier=False)
+    rows = earlier.score(examples, "margin") if known else examples.withColumn("margin", F.lit(0.0))
+    for start in range(known, model.rounds, ROUNDS_PER_BLOCK):
+        block = model.trees.between(start, start + ROUNDS_PER_BLOCK)
+        staged = rows.select("label", "features", _running_margins(block).alias("margins"))
+        if start + len(block) < model.rounds:
+            staged = materialize(staged)
+        by_round = staged.select("label", F.posexplode_outer("margins").alias("round_no", "margin"))
+        found = roc_auc(by_round, "label", "margin", ["round_no"]).select("round_no", "auc").dropna().collect()
+        if not found:
+            return
+        yield from (auc for _, auc in sorted(found))
+        rows = staged.withColumn("margin", F.element_at("margins", -1))
+
+
+def _loss_curve(
+    members: Sequence[BoostedTrees], examples: DataFrame, known: int, loss: Callable[[np.ndarray, np.ndarray], np.ndarray]
+) -> list[float]:
+    """The weighted mean of ``loss(margins, labels)`` after each round beyond the first ``known``.
+
+    A batch of rows carries one margin per member through all rounds, and only its sums leave the task.
+    """
+    if not members or members[0].rounds <= known:
         return []
-    names = [f"_class_{no}" for no in range(len(model.members))]
-    for name, member in zip(names, model.members):
-        examples = member.staged_scores(examples, name)
-    scores = [F.get(name, "round") for name in names]
-    loss = -F.log(F.get(F.array(*scores), F.col("label").cast("int")) / sum(scores))
-    rounds = examples.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(model.rounds - 1))))
-    return [value for _, value in sorted(rounds.groupBy("round").agg(F.avg(loss)).collect())]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, labels, weights = to_matrix(batch["x"]), batch["label"].to_numpy(), batch["weight"].to_numpy()
+            margins, losses = np.zeros((len(members), len(labels))), []
+            for round_no, outputs in enumerate(zip(*[member.trees.outputs(features) for member in members])):
+                margins += outputs
+                if round_no >= known:
+                    losses.append({"round_no": round_no, "loss": weights @ loss(margins, labels), "weight": weights.sum()})
+            yield pa.RecordBatch.from_pylist(losses)
+
+    weight = F.col("weight") if "weight" in examples.columns else F.lit(1)
+    rows = examples.select(vector_to_array("features").alias("x"), "label", weight.cast("double").alias("weight"))
+    totals = rows.mapInArrow(sums, "round_no long, loss double, weight double").groupBy("round_no")
+    return [mean for _, mean in sorted(totals.agg(F.sum("loss") / F.sum("weight")).collect())]
+
+
+def squared_error_curve(model: BoostedTrees, examples: DataFrame, known: int = 0) -> list[float]:
+    """The weighted mean squared error after each round beyond the first ``known``."""
+    return _loss_curve([model], examples, known, lambda margins, labels: (margins[0] - labels) ** 2)
+
+
+def log_loss_curve(model: OneVersusRest, examples: DataFrame, known: int = 0) -> list[float]:
+    """The mean cross-entropy after each round beyond the first ``known``."""
+
+    def cross_entropy(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        return -_log_shares(margins)[labels.astype(np.intp), np.arange(len(labels))]
+
+    return _loss_curve(model.members, examples, known, cross_entropy)

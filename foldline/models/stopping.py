@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 
@@ -15,12 +15,15 @@ class Stop:
     early: bool
 
 
-def find_stop(scores: Sequence[float], patience: int | None, maximize: bool = False) -> Stop:
-    """Stop once ``patience`` steps in a row have not been strictly better than all before them."""
-    best = 0
+def find_stop(scores: Iterable[float], patience: int | None, maximize: bool = False) -> Stop:
+    """Stop once ``patience`` steps in a row have not been strictly better than all before them.
+
+    No score after the stop is asked for.
+    """
+    best, best_score, step = 0, 0.0, 0
     for step, score in enumerate(scores, start=1):
-        if not best or (score > scores[best - 1] if maximize else score < scores[best - 1]):
-            best = step
+        if not best or (score > best_score if maximize else score < best_score):
+            best, best_score = step, score
         elif step - best == patience:
             return Stop(best, step, True)
-    return Stop(best, len(scores), False)
+    return Stop(best, step, False)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +28,6 @@ from foldline.sources.tables import read_table
 RECOMMENDER_SETTINGS = BoostSettings(
     rounds=3000, patience=100, learning_rate=0.1, max_depth=20, min_leaf_rows=10, row_share=0.83, column_share=0.26
 )
-QUICK_SETTINGS = replace(RECOMMENDER_SETTINGS, rounds=8, patience=3, learning_rate=0.7, max_depth=4, column_share=1.0)
 
 
 def run_recommendation(
@@ -57,7 +54,7 @@ def run_recommendation(
     examples = arrange_examples(rows, [KEY], labelled.count() * encoder.size, *columns)
     model, losses = fit_early_stopped(
         lambda attempt: fit_boosted_multiclass(examples.where(trains), len(names), attempt),
-        lambda fitted: log_loss_curve(fitted, examples.where(validates)),
+        lambda fitted, known: log_loss_curve(fitted, examples.where(validates), known),
         settings,
     )
     scored = model.score(examples).drop("features").withColumn("top3", top_labels_text("probabilities", names, 3))
@@ -70,8 +67,3 @@ def run_recommendation(
     test = predictions.where(F.col("subset") == "test")
     write_predictions(test, outputs.path("submission"), KEY, {"Fertilizer Name": "top3"})
     return predictions.drop("label")
-
-
-def quick_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``run_recommendation`` with up to eight shallow trees per fertilizer."""
-    return run_recommendation(spark, data_dir, settings=QUICK_SETTINGS)

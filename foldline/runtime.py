@@ -56,13 +56,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
-def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
+def task_count(work: int, least: int, most: int) -> int:
     """How many tasks should share the ``work`` of a job that is run over and over.
 
-    A task is worth its overhead from the ``least`` amount on. Once every core has one, tasks grow to the ``most``.
+    Tasks grow in number and in size together, from the ``least`` amount that is worth a task up to the ``most``.
+    The cluster plays no part, so whatever depends on the partitions comes out the same everywhere.
     """
-    cores = spark.sparkContext.defaultParallelism
-    return max(min(math.ceil(work / least), cores), math.ceil(work / most), 1)
+    return max(math.ceil(math.sqrt(work / least)), math.ceil(work / most), 1)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
