@@ -15,7 +15,9 @@ from foldline.models.boosting import BoostSettings
 from foldline.models.forecaster import Forecaster, Holdout, SeriesLayout, TrainingHistory, backtest
 from foldline.operators.metrics import regression_errors
 from foldline.operators.splits import expanding_folds
+from foldline.plans.load import forecasts
 from tests.comparing import assert_rows, rows_of
+from tests.odd_tables import write_tables
 
 LAYOUT = SeriesLayout(["site"], "ts", "y")
 SETTINGS = BoostSettings(rounds=2, learning_rate=0.5, max_depth=3, row_share=0.8, column_share=0.8)
@@ -43,7 +45,7 @@ def test_the_holdout_error_is_that_of_the_rows(cycles):
     predicted = holdout.history.fit(SETTINGS).predict(valid)
     assert outcome.loss == pytest.approx(regression_errors(predicted, "y", "prediction").first().rmse)
     assert regression_errors(predicted, "y", "prediction", ["site"]).where("mape > 8").isEmpty()
-    assert holdout.history.examples.count() <= 2 * 15 * 24
+    assert holdout.history.examples.count() == 4 * 15 * 24
 
 
 def test_a_fit_depends_on_neither_partitioning_nor_saving(spark, cycles, tmp_path):
@@ -52,14 +54,40 @@ def test_a_fit_depends_on_neither_partitioning_nor_saving(spark, cycles, tmp_pat
     assert rows_of(first.predict(cycles)) == rows_of(Forecaster.load(spark, str(tmp_path)).predict(cycles))
 
 
-def test_series_can_have_shapes_of_their_own(spark):
+@pytest.mark.parametrize("fixed_traits", [False, True])
+def test_series_can_have_shapes_of_their_own(spark, fixed_traits):
     times = pd.date_range("2015-03-02", periods=56, freq="D")
     weeks = {"shop": 10.0 + 5 * (times.dayofweek >= 5), "church": 10.0 + 5 * (times.dayofweek == 6)}
     df = series_table(spark, pd.concat(pd.DataFrame({"site": site, "ts": times, "y": y}) for site, y in weeks.items()))
-    model = TrainingHistory(df, replace(LAYOUT, own_shapes=True)).fit(BoostSettings(rounds=1))
+    model = TrainingHistory(df, replace(LAYOUT, fixed_traits=fixed_traits)).fit(BoostSettings(rounds=1))
     assert regression_errors(model.predict(df), "y", "prediction").first().rmse < 0.01
 
 
+def test_the_trees_get_the_true_lags(cycles):
+    lagged = cycles.where("site = 'b' AND minute(ts) = 0").withColumn("lag", F.when(F.hour("ts") > 0, 10 * F.col("y")))
+    history = TrainingHistory(lagged, replace(LAYOUT, lags=["lag"]))
+    inputs = pd.DataFrame([row.features.toArray() for row in history.examples.collect()], columns=history.layout.feature_names)
+    given = (inputs.level + inputs.spread * inputs.lag)[inputs.lag_missing == 0]
+    assert_allclose(sorted(given), sorted(lagged.toPandas().lag.dropna()))
+
+
+def test_many_zones_with_opposite_weeks_are_forecast(spark, tmp_path):
+    times, draw = pd.date_range("2013-07-01", "2015-06-30", freq="13h"), np.random.default_rng(11)
+    swing = 5000 * (times.dayofweek >= 5) + draw.normal(0, 300, (40, len(times)))
+    loads = pd.DataFrame(40_000 + 500 * np.sin(times.hour.to_numpy() / 4) + swing * np.tile([[1], [-1]], (20, 1)), columns=times)
+    log = [(no, zone, str(time), load) for no, ((zone, time), load) in enumerate(loads.stack().items())]
+    folder, baseline = write_tables(tmp_path, hourly_load=log), loads.std(axis=1).min()
+    errors = forecasts.run_boosted_forecast(spark, folder, trials=1, rounds=2).toPandas().error
+    assert len(log) > 50_000 and np.sqrt((errors**2).mean()) < 0.3 * baseline
+    assert forecasts.boosted_backtest(spark, folder, SETTINGS).agg(F.max("fold_rmse")).first()[0] < 0.3 * baseline
+
+
+def test_the_learning_rate_changes_the_holdout_error(cycles):
+    holdout = Holdout(cycles.where("day(ts) <= 15"), cycles.where("day(ts) > 15"), LAYOUT)
+    slow, fast = (holdout.evaluate(BoostSettings(rounds=10, max_depth=1, learning_rate=rate)) for rate in (0.0001, 0.1))
+    assert fast.loss < 0.8 * slow.loss
+
+
 def test_a_fold_never_learns_from_its_test_rows(cycles):
     folded = expanding_folds(cycles, ["ts"], k=2, by=["site"])
     tampered = folded.withColumn("y", F.when(F.col("test_fold") == 0, 0.0).otherwise(F.col("y")))
