@@ -111,6 +111,25 @@ def chain(steps: Sequence[Step]) -> Step:
     return _merged(apply, steps)
 
 
+def remembered(steps: Sequence[Step], key: str = "file_path") -> Step:
+    """The steps as one that does its work only once for consecutive rows with the same key and the same draws."""
+    whole = chain(steps)
+    run, reports, draws = whole.apply, list(whole.reports), list(whole.draws)
+    known: dict[tuple, tuple[np.ndarray, Row]] = {}
+
+    def apply(data: Any, row: Row) -> np.ndarray:
+        case = (row[key], *(repr(row[name]) for name in draws))
+        if case not in known:
+            if known and next(iter(known))[0] != row[key]:
+                known.clear()
+            known[case] = run(data, row), {name: row.get(name) for name in reports}
+        result, reported = known[case]
+        row.update(reported)
+        return result.copy()
+
+    return Step(apply, whole.reports, whole.draws)
+
+
 def compose(chains: Mapping[Any, Sequence[Step]], otherwise: Sequence[Step] = (), column: str = "subset") -> Step:
     """A different chain for each value of a column, such as augmentation for the training subset only."""
     chosen, default = {value: chain(steps) for value, steps in chains.items()}, chain(otherwise)

@@ -47,15 +47,18 @@ class TensorFormat:
     mean: Sequence[float] | float
     std: Sequence[float] | float
 
+    def steps(self, between: Sequence[Step] = (), decoder: Decoder = decode_bmp) -> list[Step]:
+        """From a file to the normalised tensor; the steps ``between`` see the resized image."""
+        sized = [load_image(decoder), resize(self.size), center_crop(self.size)]
+        return [*sized, *between, normalize_image(self.mean, self.std)]
+
 
 FORMATS = {"xray": TensorFormat(224, IMAGENET_MEAN, IMAGENET_STD), "card": TensorFormat(128, 0.5, 0.5)}
 
 
 def preparation(dataset: str, between: Sequence[Step] = (), decoder: Decoder = decode_bmp) -> list[Step]:
     """From a file to the dataset's normalised tensor; the steps ``between`` see the resized image."""
-    wanted = FORMATS[dataset]
-    sized = [load_image(decoder), resize(wanted.size), center_crop(wanted.size)]
-    return [*sized, *between, normalize_image(wanted.mean, wanted.std)]
+    return FORMATS[dataset].steps(between, decoder)
 
 
 def _read_both(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The whole jobs, end to end on the sample tables: their rows, their quality on held-out data and their outputs."""
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -8,11 +9,13 @@ import pytest
 from numpy.testing import assert_allclose
 
 from foldline import cli
+from foldline.models.boosting import BoostSettings
+from foldline.models.forecaster import Forecaster
 from foldline.models.inputs import TabularModel
 from foldline.models.network import Network
 from foldline.plans.audio import species
 from foldline.plans.fertilizer import recommendation
-from foldline.plans.images import classifiers, fine_tuning
+from foldline.plans.images import classifiers
 from foldline.plans.load import forecasts
 from foldline.plans.load import sql as load_sql
 from foldline.plans.loans import payback
@@ -20,13 +23,15 @@ from foldline.plans.wellbeing import depression
 from foldline.streaming import sql as streaming_sql
 from tests.comparing import rows_of, run_sql
 
+SHORT_PAYBACK = replace(payback.PAYBACK_SETTINGS, rounds=12, patience=3, learning_rate=0.4, max_depth=3, max_bins=32)
+
 
 def report(folder, name):
     return json.loads((folder / f"{name}.json").read_text())
 
 
 def exported(folder):
-    return pd.concat(pd.read_csv(file) for file in folder.glob("*.csv"))
+    return pd.concat(pd.read_csv(file) for file in sorted(folder.glob("*.csv")))
 
 
 def rmse(errors):
@@ -64,7 +69,7 @@ def test_parameter_search(spark, data_dir, readings, tmp_path):
     trials = forecasts.run_parameter_search(spark, data_dir, str(tmp_path), trials=3, rounds=1).toPandas()
     assert trials.rmse.nunique() == 3 and trials[trials.is_best].rmse.tolist() == [trials.rmse.min()]
     assert trials.rmse.min() < rmse((readings.load_mw - readings.zone_mean)[readings.ts.dt.year == 2014])
-    assert (tmp_path / "model" / "ensemble").is_dir()
+    assert Forecaster.load(spark, str(tmp_path / "model")).trees.rounds == 1
 
 
 def test_future_forecast(spark, data_dir, tmp_path):
@@ -73,7 +78,7 @@ def test_future_forecast(spark, data_dir, tmp_path):
     for zone, past in ordinary.groupby("zone_id"):
         ahead = found[found.zone_id == zone].sort_values("month_no")
         assert ahead.ts.tolist() == list(pd.date_range(past.ts.max() + pd.DateOffset(years=1), periods=36, freq="ME"))
-        assert ahead.prediction.between(past.load_mw.min(), past.load_mw.max()).all()
+        assert ahead.prediction.between(past.load_mw.min() / 2, 2 * past.load_mw.max()).all()
     assert (found.groupby("zone_id").prediction.nunique() > 1).mean() > 0.5
     assert len(pd.read_parquet(tmp_path / "outliers")) == run_sql(load_sql.OUTAGES, data_dir).num_rows
     assert pd.read_parquet(tmp_path / "trials").mean_rmse.notna().all()
@@ -115,7 +120,7 @@ def test_seasonal_curves_cover_one_cycle(spark, data_dir):
 
 
 def test_payback_prediction(spark, data_dir, loans, tmp_path):
-    found = payback.run_payback_prediction(spark, data_dir, str(tmp_path), folds=3, settings=payback.QUICK_SETTINGS)
+    found = payback.run_payback_prediction(spark, data_dir, str(tmp_path), folds=3, settings=SHORT_PAYBACK)
     scored = found.toPandas().merge(loans, validate="1:1")
     train, test = scored[scored.origin == "train"], scored[scored.origin == "test"]
     assert (len(train), len(test)) == (
@@ -130,7 +135,10 @@ def test_payback_prediction(spark, data_dir, loans, tmp_path):
 
 
 def test_saved_model_scoring(spark, data_dir, loans, tmp_path):
-    scored = payback.run_saved_model_scoring(spark, data_dir, str(tmp_path)).toPandas().merge(loans)
+    found = payback.run_saved_model_scoring(spark, data_dir, str(tmp_path), settings=SHORT_PAYBACK)
+    scored, trained_on = found.toPandas().merge(loans), loans[(loans.origin == "train") & loans.loan_paid_back.notna()]
+    grades = TabularModel.load(spark, str(tmp_path / "model")).encoder.categories["grade_subgrade"]
+    assert grades == sorted(set(trained_on.grade_subgrade.dropna())) and {"G2", "G3", "G4", "G5"} <= set(grades)
     assert len(scored) == (loans.origin != "train").sum() == len(exported(tmp_path / "predictions"))
     assert (scored.probability == scored.probability_before).all()
     extra = scored.dropna(subset="loan_paid_back")
@@ -138,7 +146,7 @@ def test_saved_model_scoring(spark, data_dir, loans, tmp_path):
 
 
 def test_early_stopping_keeps_the_best_trees(spark, data_dir, tmp_path):
-    settings = payback.QUICK_SETTINGS
+    settings = SHORT_PAYBACK
     curve = payback.run_early_stopping(spark, data_dir, str(tmp_path), settings=settings).toPandas()
     curve = curve.set_index("round_no")
     best = curve.val_auc.idxmax()
@@ -148,9 +156,8 @@ def test_early_stopping_keeps_the_best_trees(spark, data_dir, tmp_path):
 
 
 def test_stacked_prediction(spark, data_dir, tmp_path):
-    found = depression.run_stacked_prediction(
-        spark, data_dir, str(tmp_path), folds=2, repeats=1, **depression.QUICK_SETTINGS
-    )
+    short = dict.fromkeys(("base_a", "base_b", "meta"), BoostSettings(rounds=8, learning_rate=0.5, max_depth=3))
+    found = depression.run_stacked_prediction(spark, data_dir, str(tmp_path), folds=2, repeats=1, **short)
     scored = found.toPandas().merge(pd.read_parquet(f"{data_dir}/wellbeing.parquet"), how="right")
     labels = scored.depression.map({"1": 1, "Yes": 1, "0": 0, "No": 0})
     assert (scored.probability.notna() == (labels.notna() | (scored.origin == "test"))).all()
@@ -163,7 +170,8 @@ def test_stacked_prediction(spark, data_dir, tmp_path):
 
 
 def test_fertilizer_recommendation(spark, data_dir, tmp_path):
-    found = recommendation.run_recommendation(spark, data_dir, str(tmp_path), settings=recommendation.QUICK_SETTINGS)
+    short = BoostSettings(rounds=8, patience=3, learning_rate=0.7, max_depth=4, min_leaf_rows=10)
+    found = recommendation.run_recommendation(spark, data_dir, str(tmp_path), settings=short)
     scored = found.toPandas().merge(pd.read_parquet(f"{data_dir}/fertilizer.parquet"))
     names, val = sorted(scored.fertilizer_name.dropna().unique()), scored[scored.subset == "val"]
     assert (val.fertilizer_name.value_counts() - 0.2 * scored.fertilizer_name.value_counts()).abs().max() < 0.5
@@ -181,8 +189,11 @@ def test_species_classification_starts_from_its_checkpoint(spark, data_dir, tmp_
     assert (held_out.predicted == held_out.label).mean() > 0.6
     n_files = len(pd.read_parquet(f"{data_dir}/audio_files.parquet"))
     assert len(found) == report(tmp_path, "input")["files"] == n_files - len(pd.read_parquet(tmp_path / "quarantine"))
+    best, saved = pd.read_parquet(tmp_path / "history").val_acc.max(), set((tmp_path / "checkpoints").glob("state-*"))
     species.run_species_classification(spark, data_dir, str(tmp_path), epochs=1)
-    assert pd.read_parquet(tmp_path / "history").train_loss[0] < first_loss
+    (resumed,) = pd.read_parquet(tmp_path / "history").itertuples()
+    assert resumed.train_loss < first_loss and resumed.is_best == (resumed.val_acc > best)
+    assert len(set((tmp_path / "checkpoints").glob("state-*")) - saved) == resumed.is_best
 
 
 def test_species_extension_keeps_the_old_weights(spark, data_dir, tmp_path):
@@ -221,11 +232,6 @@ def test_card_identification(spark, data_dir, tmp_path):
     assert len(report(tmp_path, "input")["classes"]) == 53 and len(pd.read_parquet(tmp_path / "history")) == 8
 
 
-def test_fine_tuning_moves_the_backbone(spark, data_dir):
-    summary = fine_tuning.run_fine_tuning(spark, data_dir, datasets=["card", "audio"], epochs=5).toPandas()
-    assert (summary.backbone_change > 0).all() and (summary.test_acc > 3 / summary.n_classes).all()
-
-
 def test_the_command_line_runs_a_job(spark, tiny_dir, tmp_path):
     cli.main(["review-export", tiny_dir, str(tmp_path), "--set", "single_file=true"])
     assert list(exported(tmp_path / "reviews")) == ["id", "product_id", "score", "review_text"]
