@@ -43,7 +43,7 @@ def start_card_scoring(
 
 
 def replay_card_scoring(
-    spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES, epochs: int = 10
+    spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES, epochs: int = CARD_TRAINING.epochs
 ) -> DataFrame:
     """Fit and save a model on the training folder, then stream all other files past it."""
     outputs = OutputFolder(spark)

@@ -5,15 +5,18 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from foldline.runtime import scratch_folder
 from foldline.sources import storage
+from foldline.sources.files import relative_path
 from foldline.sources.outputs import OutputFolder
 
 REPLAY_BATCHES = 3
 _FILES_PER_SMALL_BATCH = 4
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def watch_folder(
@@ -24,6 +27,16 @@ def watch_folder(
     return spark.readStream.schema(schema).options(**options).parquet(folder)
 
 
+def watch_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files that land under a folder, as ``file_path`` and ``content``.
+
+    Spark takes an empty file, or one whose name starts with a dot or an underscore, to be still on its way. To
+    stream every file whatever its name, deliver them as rows and use ``watch_folder``.
+    """
+    files = spark.readStream.format("binaryFile").schema(_BINARY_FILE).load(root, recursiveFileLookup=True)
+    return files.select(relative_path(spark, root, F.col("path")), "content")
+
+
 def replay(table: DataFrame, batches: int = REPLAY_BATCHES, order: str | None = None) -> DataFrame:
     """A stored table's rows, unchanged, as a stream of about so many batches, following the column ``order``.
 

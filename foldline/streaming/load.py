@@ -1,18 +1,17 @@
 """Keeping the load series, and a fixed forecast's daily errors, current as readings and corrections arrive.
 
-No correction is too late, so there is no watermark: the stored table is the state, and a batch rewrites only
-the stretches of time that it touches. ``partition_days`` is the length of a stretch; choose it so that one
-holds a few gigabytes, and keep it for the life of the table.
+No correction is too late, so there is no watermark: the stored table is the state. A batch writes only the
+readings that it changes, and only the days of the zones that it touches are summed again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foldline.functions.calendar import local_time
-from foldline.operators.joins import LookupTable
+from foldline.operators.joins import LookupTable, lookup
 from foldline.plans.load.readings import (
     INSTANT,
     TEST_START,
@@ -26,50 +25,52 @@ from foldline.plans.load.statistics import DAILY_MEANS, daily_errors
 from foldline.sources.outputs import OutputFolder
 from foldline.sources.tables import read_table
 from foldline.streaming.feeds import REPLAY_BATCHES, replay, start
-from foldline.streaming.sinks import PARTITION, PartitionedTable, append_batch
+from foldline.streaming.sinks import UpsertTable, append_batch
 
-LIVE_PARTITION_DAYS = 7
-# A backfill's batches each span years, so short stretches would only make many small files.
-BACKFILL_PARTITION_DAYS = 91
+_DAY = ("load_date", *ZONE)
+_SERIES = "load_date date, zone_id bigint, ts timestamp_ntz, reading_id bigint, load_mw double, n_versions bigint"
+_DAILY_ERRORS = "load_date date, zone_id bigint, batch_id bigint, n bigint, " + ", ".join(f"{name} double" for name in DAILY_MEANS)
 
-_SERIES = "zone_id bigint, ts timestamp_ntz, reading_id bigint, load_mw double, n_versions bigint"
-_DAILY_ERRORS = "zone_id bigint, load_date date, n bigint, " + ", ".join(f"{name} double" for name in DAILY_MEANS)
 
-
-def series_table(output_dir: str) -> PartitionedTable:
+def series_table(output_dir: str) -> UpsertTable:
     """One row per zone and time: the last correction, and how many valid rows there have been."""
-    return PartitionedTable(f"{output_dir}/series", _SERIES)
+    newest = [
+        F.max("reading_id").alias("reading_id"),
+        F.max_by("load_mw", "reading_id").alias("load_mw"),
+        F.sum("n_versions").alias("n_versions"),
+    ]
+    return UpsertTable(f"{output_dir}/series", _SERIES, [*_DAY, "ts"], newest)
 
 
-def daily_error_table(output_dir: str) -> PartitionedTable:
-    """One row per zone and day: its mean load, prediction and errors."""
-    return PartitionedTable(f"{output_dir}/daily_errors", _DAILY_ERRORS)
+def daily_error_table(output_dir: str) -> UpsertTable:
+    """One row per zone and day: its mean load, prediction and errors as of the last batch that touched it."""
+    newest = [F.max_by(name, "batch_id").alias(name) for name in ("batch_id", "n", *DAILY_MEANS)]
+    return UpsertTable(f"{output_dir}/daily_errors", _DAILY_ERRORS, _DAY, newest)
 
 
-def _stretch(time: str, days: int) -> Column:
-    return F.floor(F.unix_date(F.col(time).cast("date")) / days).cast("int")
+def current_series(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The readings so far."""
+    return series_table(output_dir).read(spark).select(*INSTANT, "reading_id", "load_mw", "n_versions")
 
 
-def _upsert(rows: DataFrame, output_dir: str, partition_days: int, batch_id: int) -> DataFrame:
-    changes = rows.withColumns({"n_versions": F.lit(1), PARTITION: _stretch("ts", partition_days)})
-    newest = [
-        F.max("reading_id").alias("reading_id"),
-        F.max_by("load_mw", "reading_id").alias("load_mw"),
-        F.sum("n_versions").alias("n_versions"),
-    ]
-    return series_table(output_dir).merge(changes, INSTANT, newest, batch_id)
+def current_daily_errors(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The daily errors so far."""
+    return daily_error_table(output_dir).read(spark).select(*ZONE, "load_date", "n", *DAILY_MEANS)
 
 
-def start_series_upsert(
-    log: DataFrame, output_dir: str, *, partition_days: int = LIVE_PARTITION_DAYS, interval: str | None = None
-) -> StreamingQuery:
+def _upsert(rows: DataFrame, output_dir: str, batch_id: int) -> DataFrame:
+    changes = rows.withColumns({"load_date": F.col("ts").cast("date"), "n_versions": F.lit(1)})
+    return series_table(output_dir).upsert(changes, batch_id)
+
+
+def start_series_upsert(log: DataFrame, output_dir: str, *, interval: str | None = None) -> StreamingQuery:
     """Upsert a stream of raw load rows into ``series``, and append the invalid ones to ``quarantine``."""
     outputs = OutputFolder(log.sparkSession, output_dir)
 
     def take(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_log(batch)
         append_batch(rejected_rows(parsed), outputs.path("quarantine"), batch_id)
-        _upsert(valid_rows(parsed), output_dir, partition_days, batch_id)
+        _upsert(valid_rows(parsed), output_dir, batch_id)
 
     return start(log.writeStream.foreachBatch(take), outputs, interval)
 
@@ -87,7 +88,6 @@ def start_error_monitor(
     output_dir: str,
     *,
     since: str = TEST_START,
-    partition_days: int = LIVE_PARTITION_DAYS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the ``daily_errors`` of an ``hourly_profile`` current for the readings from ``since`` on.
@@ -97,10 +97,13 @@ def start_error_monitor(
 
     def take(batch: DataFrame, batch_id: int) -> None:
         rows = valid_rows(parse_log(batch)).where(F.col("ts") >= local_time(since))
-        touched = _upsert(rows, output_dir, partition_days, batch_id)
-        days = daily_errors(forecast.attach(touched.withColumn("hour", F.hour("ts")), "inner"))
-        placed = days.withColumn(PARTITION, _stretch("load_date", partition_days))
-        daily_error_table(output_dir).replace_partitions(placed)
+        touched, series = _upsert(rows, output_dir, batch_id).select(*_DAY).distinct(), series_table(output_dir)
+        # The calendar bounds the dates. As a list they reach the scan, which then skips the files of other days.
+        dates = [date for (date,) in touched.select(F.unix_date("load_date")).distinct().collect()]
+        on_dates = F.expr(f"load_date IN ({', '.join(f'date_from_unix_date({date})' for date in dates) or 'NULL'})")
+        readings = series.combined(lookup(series.changes(batch.sparkSession).where(on_dates), touched, _DAY, how="inner"))
+        days = daily_errors(forecast.attach(readings.drop("load_date").withColumn("hour", F.hour("ts")), "inner"))
+        daily_error_table(output_dir).upsert(days.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
     return start(log.writeStream.foreachBatch(take), OutputFolder(log.sparkSession, output_dir), interval)
 
@@ -109,8 +112,8 @@ def replay_series_upsert(spark: SparkSession, data_dir: str, batches: int = REPL
     """The series table after the whole log has been streamed into it."""
     folder = OutputFolder(spark).location
     log = replay(read_table(spark, data_dir, "hourly_load"), batches, order="reading_id")
-    start_series_upsert(log, folder, partition_days=BACKFILL_PARTITION_DAYS).awaitTermination()
-    return series_table(folder).read(spark).drop(PARTITION)
+    start_series_upsert(log, folder).awaitTermination()
+    return current_series(spark, folder)
 
 
 def replay_error_monitor(spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
@@ -118,5 +121,5 @@ def replay_error_monitor(spark: SparkSession, data_dir: str, batches: int = REPL
     folder = OutputFolder(spark).location
     log = replay(read_table(spark, data_dir, "hourly_load"), batches, order="reading_id")
     forecast = hourly_profile(read_history(spark, data_dir))
-    start_error_monitor(log, forecast, folder, partition_days=BACKFILL_PARTITION_DAYS).awaitTermination()
-    return daily_error_table(folder).read(spark).drop(PARTITION)
+    start_error_monitor(log, forecast, folder).awaitTermination()
+    return current_daily_errors(spark, folder)

@@ -13,12 +13,21 @@ from foldline.runtime import spread
 from foldline.sources.outputs import OutputFolder
 from foldline.sources.tables import read_table
 from foldline.streaming.feeds import REPLAY_BATCHES, replay, start
-from foldline.streaming.sinks import append_batch
+from foldline.streaming.sinks import UpsertTable, append_batch
 
-_TOTALS = (
-    "product_id string, n_reviews bigint, n_failed bigint, n_rated bigint, compound double, model_pos double, "
-    "stars bigint"
-)
+_TOTALS = {
+    "n_reviews": "bigint",
+    "n_failed": "bigint",
+    "n_rated": "bigint",
+    "compound": "double",
+    "model_pos": "double",
+    "stars": "bigint",
+}
+
+
+def _totals_table(output_dir: str) -> UpsertTable:
+    schema = ", ".join(f"{name} {kind}" for name, kind in ({"product_id": "string"} | _TOTALS).items())
+    return UpsertTable(f"{output_dir}/product_totals", schema, ["product_id"], [F.sum(name).alias(name) for name in _TOTALS])
 
 
 def _product_totals(scored: DataFrame) -> DataFrame:
@@ -54,23 +63,23 @@ def start_review_scoring(
     def take(batch: DataFrame, batch_id: int) -> None:
         scores = score_reviews(spread(batch), lexicon, model, ["product_id", "score"])
         scored = append_batch(scores, outputs.path("scored_reviews"), batch_id)
-        derived = {"errors": failed_reviews(scored), "product_totals": _product_totals(scored)}
-        for name, rows in derived.items():
-            append_batch(rows, outputs.path(name), batch_id)
+        append_batch(failed_reviews(scored), outputs.path("errors"), batch_id)
+        _totals_table(output_dir).upsert(_product_totals(scored), batch_id)
 
     return start(reviews.writeStream.foreachBatch(take), outputs, interval)
 
 
 def product_sentiment(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each product's review counts, mean sentiment and mean rating so far."""
-    totals = spark.read.schema(_TOTALS).parquet(OutputFolder(spark, output_dir).path("product_totals"))
-    n_scored = F.sum("n_reviews") - F.sum("n_failed")
-    return totals.groupBy("product_id").agg(
-        F.sum("n_reviews").alias("n_reviews"),
-        F.sum("n_failed").alias("n_failed"),
-        F.try_divide(F.sum("compound"), n_scored).alias("mean_compound"),
-        F.try_divide(F.sum("model_pos"), n_scored).alias("mean_model_pos"),
-        F.try_divide(F.sum("stars"), F.sum("n_rated")).alias("mean_score"),
+    n_scored = F.col("n_reviews") - F.col("n_failed")
+    totals = _totals_table(output_dir).read(spark)
+    return totals.select(
+        "product_id",
+        "n_reviews",
+        "n_failed",
+        F.try_divide("compound", n_scored).alias("mean_compound"),
+        F.try_divide("model_pos", n_scored).alias("mean_model_pos"),
+        F.try_divide("stars", "n_rated").alias("mean_score"),
     )
 
 

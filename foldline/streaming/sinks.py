@@ -2,72 +2,84 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from foldline.runtime import collect_bounded
 from foldline.sources import storage
+from foldline.sources.outputs import write_table
 
-PARTITION = "part"
-MAX_PARTITIONS = 200_000
-# Written after a batch's staged rows, and gone with them when the next batch is staged.
-_STAGED_MARK = "_STAGED"
+# So many folders of equal span are combined into one.
+FAN_IN = 8
+
+
+def _is_complete(spark: SparkSession, folder: str) -> bool:
+    return storage.exists(spark, f"{folder}/_SUCCESS")
+
+
+def _write_once(rows: DataFrame, folder: str) -> DataFrame:
+    """A folder that is complete stays as it is, so a reader never sees it disappear."""
+    spark = rows.sparkSession
+    return spark.read.schema(rows.schema).parquet(folder) if _is_complete(spark, folder) else write_table(rows, folder)
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Store a batch in its own partition, once however often it comes, and return it as stored."""
-    location = f"{path}/batch_id={batch_id}"
-    # A partition that is complete stays as it is, so a reader never sees it disappear.
-    if not storage.exists(rows.sparkSession, f"{location}/_SUCCESS"):
-        rows.write.mode("overwrite").parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return _write_once(rows, f"{path}/batch_id={batch_id}")
 
 
-class PartitionedTable:
-    """An ordinary Parquet table, partitioned by the whole number ``part``, that changes a partition at a time."""
+class UpsertTable:
+    """A table with one row per key, stored as the changes of each batch and combined when it is read.
 
-    def __init__(self, path: str, schema: str):
+    The aggregates ``combine`` reduce a key's rows to one, and must do so again for their own results. A batch
+    writes nothing but its changes. Every eighth also combines the last eight folders into one, every 64th the last
+    eight of those, and so on; so a row is rewritten, and a reader opens folders, only logarithmically often. Files
+    are sorted by the keys, which lets a filter on the first ones skip most of them.
+    """
+
+    def __init__(self, path: str, schema: str, keys: Sequence[str], combine: Sequence[Column]):
         self.path = path
-        self._staging = f"{path}_staged"
-        self._schema = f"{schema}, {PARTITION} int"
-
-    def read(self, spark: SparkSession, partitions: Sequence[int] | None = None) -> DataFrame:
-        """All rows, or those of some partitions; none if nothing was written yet."""
-        if not storage.exists(spark, self.path):
-            return spark.createDataFrame([], self._schema).limit(0)
-        rows = spark.read.schema(self._schema).parquet(self.path)
-        return rows if partitions is None else rows.where(F.col(PARTITION).isin(list(partitions)))
-
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows belong to, and leave all others."""
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", PARTITION)
-
-    def merge(self, changes: DataFrame, keys: Sequence[str], combine: Sequence[Column], batch_id: int) -> DataFrame:
-        """Upsert a batch, and return the new content of the partitions that it touches; no others are read.
-
-        The aggregates ``combine`` reduce a key's changes, and then those and its stored row, to one row. The
-        result is staged in full before the table changes. A batch that comes again finds its staged rows and
-        only publishes them anew, so it is never counted twice, and a stop while publishing loses nothing.
-        """
-        spark, location = changes.sparkSession, f"{self._staging}/batch_id={batch_id}"
-        if not storage.exists(spark, f"{location}/{_STAGED_MARK}"):
-            reduced = changes.groupBy(PARTITION, *keys).agg(*combine).persist()
-            try:
-                self._stage(reduced, keys, combine, batch_id)
-            finally:
-                reduced.unpersist()
-            storage.write_bytes(spark, f"{location}/{_STAGED_MARK}", b"")
-        rows = spark.read.schema(self._schema).parquet(location)
-        self.replace_partitions(rows)
-        return rows
-
-    def _stage(self, changes: DataFrame, keys: Sequence[str], combine: Sequence[Column], batch_id: int) -> None:
-        touched = collect_bounded(changes.select(PARTITION).distinct(), MAX_PARTITIONS, "partitions in a batch")
-        stored = self.read(changes.sparkSession, [partition for (partition,) in touched])
-        # One range shuffle brings a key's two rows together, keeps files few and splits a large partition.
-        ranged = stored.unionByName(changes).repartitionByRange(PARTITION, *keys)
-        merged = ranged.groupBy(PARTITION, *keys).agg(*combine).withColumn("batch_id", F.lit(batch_id))
-        writer = merged.sortWithinPartitions("batch_id", PARTITION, *keys).write
-        writer.option("partitionOverwriteMode", "static").parquet(self._staging, "overwrite", "batch_id")
+        self._schema, self._keys, self._combine = schema, list(keys), list(combine)
+
+    def _folder(self, first: int, last: int) -> str:
+        return f"{self.path}/batches-{first:09d}-{last:09d}"
+
+    def _spans(self, spark: SparkSession) -> list[tuple[int, int]]:
+        """The first and last batch of every folder, oldest and then widest first."""
+        names = (re.fullmatch(r"batches-(\d+)-(\d+)", name) for name in storage.list_names(spark, self.path))
+        return sorted(((int(name[1]), int(name[2])) for name in names if name), key=lambda span: (span[0], -span[1]))
+
+    def current_folders(self, spark: SparkSession, since: int = 0) -> list[str]:
+        """The fewest complete folders that hold all batches from ``since`` on. The others may be cleared away."""
+        folders = []
+        for first, last in self._spans(spark):
+            if first >= since and _is_complete(spark, self._folder(first, last)):
+                folders.append(self._folder(first, last))
+                since = last + 1
+        return folders
+
+    def changes(self, spark: SparkSession, since: int = 0) -> DataFrame:
+        """The stored rows, in which a key may still occur several times."""
+        folders = self.current_folders(spark, since)
+        return spark.read.schema(self._schema).parquet(*folders) if folders else spark.createDataFrame([], self._schema)
+
+    def combined(self, changes: DataFrame) -> DataFrame:
+        """One row for each key of the changes."""
+        return changes.groupBy(*self._keys).agg(*self._combine)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table as of its latest batch; empty if nothing was written yet."""
+        return self.combined(self.changes(spark))
+
+    def _store(self, changes: DataFrame, first: int, last: int) -> DataFrame:
+        return _write_once(self.combined(changes).orderBy(*self._keys), self._folder(first, last))
+
+    def upsert(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Take a batch, once however often it comes, and return its combined changes as stored."""
+        stored, span = self._store(changes, batch_id, batch_id), FAN_IN
+        while (batch_id + 1) % span == 0:
+            first = batch_id + 1 - span
+            self._store(self.changes(changes.sparkSession, first), first, batch_id)
+            span *= FAN_IN
+        return stored
