@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldline.runtime import collect_bounded
 
@@ -11,13 +12,18 @@ from foldline.runtime import collect_bounded
 MAX_MODEL_BYTES = 1_000_000_000
 
 
-def broadcast_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
-    """One file's bytes, from any file system that Spark can read, sent to each executor once."""
-    file = spark.read.format("binaryFile").load(path)
-    sizes = collect_bounded(file.select("length"), 1, f"file at {path}")
-    if not sizes or sizes[0].length > MAX_MODEL_BYTES:
+def _broadcast_content(file: DataFrame, size: Column, path: str) -> Broadcast[bytes]:
+    sizes = collect_bounded(file.select(size), 1, f"file at {path}")
+    if not sizes or sizes[0][0] > MAX_MODEL_BYTES:
         raise ValueError(f"{path} must be one file of at most {MAX_MODEL_BYTES} bytes.")
-    return spark.sparkContext.broadcast(bytes(file.select("content").first().content))
+    return file.sparkSession.sparkContext.broadcast(bytes(file.select("content").first().content))
+
+
+def broadcast_file(spark: SparkSession, path: str, collection: DataFrame | None = None) -> Broadcast[bytes]:
+    """One file's bytes, sent to each executor once: from a file system that Spark can read, or from a collection."""
+    if collection is None:
+        return _broadcast_content(spark.read.format("binaryFile").load(path), F.col("length"), path)
+    return _broadcast_content(collection.where(F.col("file_path") == path), F.octet_length("content"), path)
 
 
 def onnx_session(model: bytes):

@@ -22,13 +22,15 @@ def transformer_scorer(
     columns: Sequence[str],
     max_tokens: int = 512,
     split_long: bool = False,
+    collection: DataFrame | None = None,
 ) -> RowScorer:
     """A scorer with one probability column per class of the model, whose first output holds the logits.
 
     A text is never cut. One with more than ``max_tokens`` subword tokens gets the error ``too_long``; with
-    ``split_long`` it is scored in consecutive windows instead, which count by their length.
+    ``split_long`` it is scored in consecutive windows instead, which count by their length. With a
+    ``collection`` of files, the two paths name rows of it.
     """
-    model, vocabulary = broadcast_file(spark, model_path), broadcast_file(spark, tokenizer_path)
+    model, vocabulary = (broadcast_file(spark, path, collection) for path in (model_path, tokenizer_path))
     batch_size = RowScorer.batch_size
 
     def load() -> ScoreBatch:

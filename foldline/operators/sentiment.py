@@ -1,7 +1,7 @@
 """Sentiment from tables of words: a rule-based lexicon scorer and a linear token model.
 
-Both join token rows to their table and sum per text. ``score_tokens`` runs any of them on one tokenisation,
-and the sums are taken before the shuffle, so only one short row per text leaves a task.
+Both look up all tokens of a text at once and then work within its row. ``score_tokens`` runs any of them on one
+tokenisation, and with tables that fit a broadcast nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -9,13 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Protocol
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from foldline.functions.columns import name_at
+from foldline.functions.columns import bind, name_at
 from foldline.functions.scores import best_class, class_columns, softmax
 from foldline.functions.text import has_lower_case, is_word, tokens
-from foldline.operators.joins import LookupTable
+from foldline.operators.joins import LookupTable, lookup
 from foldline.operators.shaping import compute_once
 
 LEXICON_SCORES = ("lex_neg", "lex_neu", "lex_pos", "lex_compound")
@@ -32,17 +35,50 @@ EXCLAMATION_BOOST, MAX_EXCLAMATIONS = 0.292, 4
 COMPOUND_SATURATION = 15
 
 
-class TokenScorer(Protocol):
-    """A scorer that works on token rows. Its own columns start with an underscore."""
+class TermTable:
+    """A table with one ``_entry`` per ``_term``, for looking up whole arrays of terms.
+
+    If its measured size fits a broadcast, each Arrow batch is looked up in one hashed pass. Otherwise the terms
+    are joined to it, salted by their frequency, and gathered again per text.
+    """
+
+    def __init__(self, entries: DataFrame):
+        stored = LookupTable(entries, ["_term"])
+        self._entries = stored.table
+        self._shared = entries.sparkSession.sparkContext.broadcast(stored.table.toArrow()) if stored.fits_broadcast else None
+
+    def attach(self, docs: DataFrame, key: str) -> DataFrame:
+        """Add ``_entries``: for each of the array ``_terms`` its entry, or null. ``key`` is unique."""
+        shared = self._shared
+        if shared is None:
+            return self._join(docs.drop("_entries"), key)
+
+        def entries(terms: pa.Array) -> pa.Array:
+            places = pc.index_in(terms.values, value_set=shared.value["_term"].combine_chunks())
+            return pa.ListArray.from_arrays(terms.offsets, shared.value["_entry"].combine_chunks().take(places))
+
+        return docs.withColumn("_entries", F.arrow_udf(entries, ArrayType(self._entries.schema["_entry"].dataType))("_terms"))
+
+    def _join(self, docs: DataFrame, key: str) -> DataFrame:
+        placed = docs.select(key, F.posexplode("_terms").alias("_at", "_term"))
+        used = placed.groupBy("_term").count().join(self._entries, "_term", "left")
+        in_order = F.array_sort(F.collect_list(F.struct("_at", "_entry")))["_entry"].alias("_entries")
+        found = lookup(placed, used, ["_term"], frequency="count").groupBy(key).agg(in_order)
+        return docs.join(found, key, "left").withColumn("_entries", F.coalesce("_entries", F.array()))
+
 
-    def prepare(self, docs: DataFrame) -> DataFrame:
-        """Add what it needs per text, from the columns ``_text`` and ``_tokens``."""
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.zeroifnull(value))
 
-    def annotate(self, token_rows: DataFrame) -> DataFrame:
-        """Add what it needs per token, from ``_token`` and its position ``_at``."""
+
+class TokenScorer(Protocol):
+    """A scorer of tokenised texts. Its working columns start with an underscore."""
+
+    def prepare(self, docs: DataFrame, key: str) -> DataFrame:
+        """Add what it needs, from the columns ``_text`` and ``_tokens``, neither of which is null."""
 
     def scores(self) -> dict[str, Column]:
-        """Aggregates over a text's token rows. A text without tokens has one row whose token is null."""
+        """The scores of a prepared row."""
 
 
 class LexiconScorer:
@@ -56,47 +92,44 @@ class LexiconScorer:
         roles = [F.max(F.when(F.col("tag") == tag, F.col("weight"))).alias(tag) for tag in ("valence", "booster")]
         entry = F.struct(*roles, F.bool_or(F.col("tag") == "negator").alias("negates")).alias("_entry")
         terms = lexicon.where(F.col("kind") == "sentiment").groupBy(F.col("term").alias("_term")).agg(entry)
-        self._terms = LookupTable(terms, ["_term"])
-
-    def prepare(self, docs: DataFrame) -> DataFrame:
-        """Rules count distances in words, so punctuation is set aside."""
-        words = compute_once(docs, _words=F.filter("_tokens", is_word), _mixed_case=has_lower_case("_text"))
-        terms = compute_once(words, _terms=F.transform("_words", lambda word: F.lower(word)))
-        return compute_once(terms, _but_at=F.nullif(F.array_position("_terms", "but"), F.lit(0)) - 1)
-
-    def annotate(self, token_rows: DataFrame) -> DataFrame:
-        """Row i stands for the text's i-th word. Only a word with a valence looks at the words before it."""
-        at, own = F.col("_at"), F.col("_entry_0.valence")
-        rows = self._with_entry(token_rows, F.get("_terms", at), "_entry_0")
-        distances = range(1, len(BOOSTER_FADE) + 1)
-        for distance in distances:
-            rows = self._with_entry(rows, F.when(own != 0, F.get("_terms", at - distance)), f"_entry_{distance}")
+        self._terms = TermTable(terms)
+
+    def prepare(self, docs: DataFrame, key: str) -> DataFrame:
+        """Rules count distances in words, so punctuation is set aside. Only valences other than 0 are kept."""
+        words = docs.withColumns({"_words": F.filter("_tokens", is_word), "_mixed_case": has_lower_case("_text")})
+        terms = words.withColumn("_terms", F.transform("_words", lambda word: F.lower(word)))
+        found = self._terms.attach(terms.withColumn("_but_at", F.nullif(F.array_position("_terms", "but"), F.lit(0)) - 1), key)
+        return found.withColumn("_valences", F.filter(F.transform("_entries", self._valence), lambda valence: valence != 0))
+
+    @staticmethod
+    def _valence(entry: Column, at: Column) -> Column:
+        own = entry["valence"]
+        earlier = [F.get("_entries", at - distance) for distance in range(1, len(BOOSTER_FADE) + 1)]
         shouted = F.col("_mixed_case") & ~has_lower_case(F.get("_words", at))
         valence = own + F.when(shouted, CAPITALS_BOOST * F.signum(own)).otherwise(0.0)
-        for distance, fade in zip(distances, BOOSTER_FADE):
-            valence += F.signum(own) * F.coalesce(F.col(f"_entry_{distance}.booster"), F.lit(0.0)) * fade
-        for distance in distances:
-            valence *= F.when(F.col(f"_entry_{distance}.negates"), NEGATION_FACTOR).otherwise(1.0)
+        for word, fade in zip(earlier, BOOSTER_FADE):
+            valence += F.signum(own) * F.coalesce(word["booster"], F.lit(0.0)) * fade
+        for word in earlier:
+            valence *= F.when(word["negates"], NEGATION_FACTOR).otherwise(1.0)
         valence *= F.when(at < F.col("_but_at"), BEFORE_BUT).when(at > F.col("_but_at"), AFTER_BUT).otherwise(1.0)
-        return rows.withColumn("_valence", F.when(own != 0, valence).when(at < F.size("_words"), 0.0))
+        return F.when(own != 0, valence)
 
     def scores(self) -> dict[str, Column]:
         """A text without words scores zero throughout."""
-        valence = F.col("_valence")
         masses = [
-            F.sum(F.when(valence < 0, 1 - valence).otherwise(0.0)),
-            F.count_if(valence == 0),
-            F.sum(F.when(valence > 0, valence + 1).otherwise(0.0)),
+            _total(F.transform("_valences", lambda valence: F.when(valence < 0, 1 - valence))),
+            F.size("_words") - F.size("_valences"),
+            _total(F.transform("_valences", lambda valence: F.when(valence > 0, valence + 1))),
         ]
-        shares = [F.coalesce(F.try_divide(mass, sum(masses)), F.lit(0.0)) for mass in masses]
-        total = F.sum(valence)
-        emphasis = EXCLAMATION_BOOST * F.least(F.count_if(F.col("_token") == "!"), F.lit(MAX_EXCLAMATIONS))
+        whole = F.size("_words") + _total(F.transform("_valences", lambda valence: F.abs(valence)))
+        shares = [F.coalesce(F.try_divide(mass, whole), F.lit(0.0)) for mass in masses]
+        total = _total(F.col("_valences"))
+        exclamations = F.size("_tokens") - F.size(F.array_remove("_tokens", "!"))
+        emphasis = EXCLAMATION_BOOST * F.least(exclamations, F.lit(MAX_EXCLAMATIONS))
         # Valences that cancel leave only rounding noise, which must not attract the emphasis.
         strength = F.when(F.abs(total) > 1e-9, total + F.signum(total) * emphasis).otherwise(0.0)
-        return dict(zip(LEXICON_SCORES, [*shares, strength / F.sqrt(strength * strength + COMPOUND_SATURATION)]))
-
-    def _with_entry(self, rows: DataFrame, term: Column, name: str) -> DataFrame:
-        return self._terms.attach(rows.withColumn("_term", term)).withColumnRenamed("_entry", name)
+        compound = bind(strength, lambda value: value / F.sqrt(value * value + COMPOUND_SATURATION))
+        return dict(zip(LEXICON_SCORES, [*shares, compound]))
 
 
 class TokenModelScorer:
@@ -108,22 +141,23 @@ class TokenModelScorer:
 
     def __init__(self, model_weights: DataFrame, model_name: str = "sentiment", max_tokens: int = MAX_MODEL_TOKENS):
         units = model_weights.where(F.col("model_name") == model_name)
-        self._units = LookupTable(units.selectExpr("unit_name AS _term", "weights AS _weights"), ["_term"])
+        self._units = TermTable(units.selectExpr("unit_name AS _term", "weights AS _entry"))
         self._max_tokens = max_tokens
 
-    def prepare(self, docs: DataFrame) -> DataFrame:
-        """The model needs nothing but the tokens."""
-        return docs
+    def prepare(self, docs: DataFrame, key: str) -> DataFrame:
+        """A logit is the weights' sum over the root of the token count; unknown tokens add nothing."""
+        found = self._units.attach(docs.withColumn("_terms", F.transform("_tokens", lambda token: F.lower(token))), key)
+
+        def logit(at: int) -> Column:
+            total = F.aggregate("_weights", F.lit(0.0), lambda total, weights: total + F.zeroifnull(F.get(weights, at)))
+            return total / F.sqrt(F.greatest(F.size("_tokens"), F.lit(1)))
 
-    def annotate(self, token_rows: DataFrame) -> DataFrame:
-        """Attach each lower-cased token's weights."""
-        return self._units.attach(token_rows.withColumn("_term", F.lower("_token")))
+        known = found.withColumn("_weights", F.array_compact("_entries"))
+        return known.withColumn("_logits", F.array(*map(logit, range(len(MODEL_LABELS)))))
 
     def scores(self) -> dict[str, Column]:
-        """A logit is the weights' sum over the root of the token count; unknown tokens add nothing."""
-        n_tokens = F.count("_token")
-        sums = [F.coalesce(F.sum(F.get("_weights", at)), F.lit(0.0)) for at in range(len(MODEL_LABELS))]
-        logits = F.array(*[total / F.sqrt(F.greatest(n_tokens, F.lit(1))) for total in sums])
+        """The classes' probabilities, and why a text cannot be scored."""
+        n_tokens, logits = F.size("_tokens"), F.col("_logits")
         probabilities = softmax(logits)
         return {
             **class_columns(probabilities, MODEL_SCORES),
@@ -136,12 +170,9 @@ class TokenModelScorer:
 def score_tokens(
     docs: DataFrame, key: str, text: str, scorers: Sequence[TokenScorer], keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per text: its unique key, the short columns named in ``keep``, and all scorers' scores."""
-    rows = compute_once(docs.select(key, *keep, F.col(text).alias("_text")), _tokens=tokens("_text"))
-    for scorer in scorers:
-        rows = scorer.prepare(rows)
-    rows = rows.select("*", F.posexplode_outer("_tokens").alias("_at", "_token"))
+    """One row per text: its unique key, the columns named in ``keep``, and all scorers' scores."""
+    rows = docs.select(key, *keep, F.coalesce(text, F.lit("")).alias("_text")).withColumn("_tokens", tokens("_text"))
     for scorer in scorers:
-        rows = scorer.annotate(rows)
-    scores = [score.alias(name) for scorer in scorers for name, score in scorer.scores().items()]
-    return rows.groupBy(key, *keep).agg(*scores)
+        rows = scorer.prepare(rows, key)
+    scores = {name: score for scorer in scorers for name, score in scorer.scores().items()}
+    return compute_once(rows, **scores).select(key, *keep, *scores)

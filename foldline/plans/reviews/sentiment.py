@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldline.models.transformer import transformer_scorer, with_top_label
-from foldline.operators.joins import attach_predictions, lookup
+from foldline.operators.joins import lookup
 from foldline.operators.ordering import argmax_row
 from foldline.operators.profile import group_means_ci, pair_profile
 from foldline.operators.scoring import RowScorer, map_rows, withhold_failed
@@ -41,7 +41,7 @@ def read_model(spark: SparkSession, data_dir: str) -> TokenModelScorer:
 def score_reviews(
     reviews: DataFrame, lexicon: LexiconScorer, model: TokenModelScorer | RowScorer, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The key, the short columns in ``keep``, all seven scores and ``error``; a failed review has no scores.
+    """The key, the columns in ``keep``, all seven scores and ``error``; a failed review has no scores.
 
     A ``RowScorer`` must declare the columns ``model_neg``, ``model_neu`` and ``model_pos``.
     """
@@ -86,16 +86,21 @@ def transformer_sentiment(
     data_dir: str,
     output_dir: str | None = None,
     *,
-    model_path: str,
-    tokenizer_path: str,
+    model_path: str | None = None,
+    tokenizer_path: str | None = None,
     labels: Sequence[str] = MODEL_LABELS,
 ) -> DataFrame:
     """Score every review with a transformer file: ``p_LABEL`` per class, ``label``, ``confidence`` and ``error``.
 
-    A review longer than the model's window is read whole, window by window. Writes the table ``scores``.
+    Without paths, the two files are those under ``sentiment/`` in ``model_files``. A review longer than the
+    model's window is read whole, window by window. Writes the table ``scores``.
     """
+    if bool(model_path) != bool(tokenizer_path):
+        raise ValueError("Name both the model and its tokenizer, or neither.")
     columns = [f"p_{label}" for label in labels]
-    scorer = transformer_scorer(spark, model_path, tokenizer_path, columns, split_long=True)
+    collection = None if model_path else read_table(spark, data_dir, "model_files")
+    paths = model_path or "sentiment/model.onnx", tokenizer_path or "sentiment/tokenizer.json"
+    scorer = transformer_scorer(spark, *paths, columns, split_long=True, collection=collection)
     scored = with_top_label(map_rows(read_reviews(spark, data_dir).select(KEY, TEXT), TEXT, scorer), columns, labels)
     return OutputFolder(spark, output_dir).table("scores", scored.select(KEY, *columns, "label", "confidence", "error"))
 
@@ -114,8 +119,8 @@ def run_sentiment_scoring(
     """
     outputs = OutputFolder(spark, output_dir)
     reviews = read_reviews(spark, input_dir, verify=True)
-    scores = score_reviews(reviews, lexicon or read_lexicon(spark, input_dir), model or read_model(spark, input_dir))
-    scored = outputs.table("scored_reviews", attach_predictions(reviews, scores, KEY))
+    scorers = lexicon or read_lexicon(spark, input_dir), model or read_model(spark, input_dir)
+    scored = outputs.table("scored_reviews", score_reviews(reviews, *scorers, reviews.drop(KEY).columns))
     outputs.table("errors", failed_reviews(scored))
     return scored
 

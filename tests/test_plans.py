@@ -11,6 +11,7 @@ from foldline.plans.loans import features as loan_features
 from foldline.plans.reviews import sentiment
 from foldline.plans.wellbeing import features as wellbeing_features
 from foldline.runtime import spread
+from foldline.sources.tables import read_table
 
 
 @pytest.fixture
@@ -73,6 +74,12 @@ def test_both_scorers_share_one_tokenisation(spark, tiny_dir, plan_of):
     assert plan_of(sentiment.score_pairs(spark, tiny_dir)).count("regexp_extract_all") == 1
 
 
+def test_scoring_shuffles_no_text(spark, tiny_dir, plan_of):
+    scorers = sentiment.read_lexicon(spark, tiny_dir), sentiment.read_model(spark, tiny_dir)
+    scored = sentiment.score_reviews(read_table(spark, tiny_dir, "reviews"), *scorers, ["review_text"])
+    assert "Exchange" not in plan_of(scored)
+
+
 def test_many_columns_share_one_broadcast(spark, plan_of):
     df = spark.range(50).selectExpr("id", *[f"id % {size} AS c{size}" for size in range(2, 7)])
     plan = plan_of(count_encode(df, df.columns[1:], "id"))
