@@ -12,9 +12,9 @@ from typing import Any
 
 from foldline.plans.audio import species
 from foldline.plans.fertilizer import recommendation
-from foldline.plans.images import classifiers, fine_tuning
-from foldline.plans.load import forecasts, readings
-from foldline.plans.loans import features, intake, payback
+from foldline.plans.images import augmentation_log, classifiers, fine_tuning, photo_folders, scoring
+from foldline.plans.load import forecasts, readings, series_files
+from foldline.plans.loans import features, intake, payback, submission
 from foldline.plans.reviews import corpus, sentiment
 from foldline.plans.runs import analysis
 from foldline.plans.wellbeing import depression
@@ -26,9 +26,11 @@ JOBS = {
     "load-boosted": forecasts.run_boosted_forecast,
     "load-future": forecasts.run_future_forecast,
     "load-additive": forecasts.run_additive_forecast,
+    "load-from-csv": series_files.run_series_forecast,
     "loan-ingest": intake.ingest_applications,
     "loan-features": features.feature_table,
     "loan-payback": payback.run_payback_prediction,
+    "loan-submission": submission.run_submission,
     "loan-early-stopping": payback.run_early_stopping,
     "loan-scoring": payback.run_saved_model_scoring,
     "depression": depression.run_stacked_prediction,
@@ -43,6 +45,10 @@ JOBS = {
     "pneumonia-resumable": classifiers.run_resumable_training,
     "card-embeddings": classifiers.card_embeddings,
     "cards": classifiers.run_card_identification,
+    "photo-folders": photo_folders.run_photo_classification,
+    "saved-networks": scoring.run_saved_networks,
+    "score-pictures": scoring.run_picture_scoring,
+    "augmentation-log": augmentation_log.run_augmented_training,
     "fine-tuning": fine_tuning.run_fine_tuning,
 }
 

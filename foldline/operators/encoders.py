@@ -106,13 +106,16 @@ def _cell_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def quantile_edges(df: DataFrame, columns: Sequence[str], bins: int = 50) -> dict[str, list[float]]:
     """Exact inner edges of up to ``bins`` equally filled bins per column.
 
-    Equal edges count once, and an edge at the least or greatest value is dropped.
+    Equal edges count once, and an edge at the least or greatest value is dropped. An edge between two different
+    values always separates them. Where no double lies between those, it is listed as the greater one.
     """
     ranked = rank_values(to_cells(df, columns), "value", ["column_no"])
-    found: dict[str, set[float]] = {column: set() for column in columns}
-    for column_no, edge in cut_points(ranked, bins, ["column_no"]).select("column_no", "edge").collect():
-        found[columns[column_no]].add(edge)
-    return {column: sorted(edges)[1:-1] for column, edges in found.items()}
+    found: dict[str, dict[tuple, float]] = {column: {} for column in columns}
+    for cut in cut_points(ranked, bins, ["column_no"]).collect():
+        is_between = cut.low < cut.high
+        edge = min(max(cut.edge, math.nextafter(cut.low, math.inf)), cut.high)
+        found[columns[cut.column_no]][cut.low, is_between and cut.edge_no] = edge
+    return {column: sorted(edges.values())[1:-1] for column, edges in found.items()}
 
 
 def sketched_edges(df: DataFrame, columns: Sequence[str], bins: int = 50) -> dict[str, list[float]]:
@@ -122,13 +125,14 @@ def sketched_edges(df: DataFrame, columns: Sequence[str], bins: int = 50) -> dic
 
 
 def quantile_bins(df: DataFrame, edges: Mapping[str, Sequence[float]], name: str = "{}_bin") -> DataFrame:
-    """Add each column's bin: the number of distinct edges at or below its value, or null if that is missing."""
+    """Add each column's bin: the number of edges at or below its value, or null if that is missing."""
     for column, cuts in edges.items():
         # Adding zero turns -0.0, which the bucketizer would sort below 0.0, into 0.0.
         df = df.withColumn("_value", finite(column) + 0.0)
         splits = [-math.inf, *sorted({cut + 0.0 for cut in cuts}), math.inf]
         if cuts:
             df = Bucketizer(splits=splits, inputCol="_value", outputCol="_bin").transform(df)
-        place = F.col("_bin") if cuts else F.when(F.col("_value").isNotNull(), 0)
+        passed = F.lit([sum(cut <= split for cut in cuts) for split in splits])
+        place = F.when(F.col("_value").isNotNull(), F.get(passed, F.col("_bin").cast("int")) if cuts else 0)
         df = df.withColumn(name.format(column), place.cast("int")).drop("_value", "_bin")
     return df

@@ -52,7 +52,7 @@ def test_running_totals(df, frame):
 def test_exact_quantiles(df, frame):
     edges = quantiles.cut_points(quantiles.rank_values(df, "x", ["the group"]), 7, ["the group"])
     expected = [(name, k, len(x), x.quantile(k / 7)) for name, x in frame.groupby("the group")["x"] for k in range(8)]
-    assert_rows(edges, expected)
+    assert_rows(edges.drop("low", "high"), expected)
 
 
 def test_box_and_outliers_of_four_values(table):
