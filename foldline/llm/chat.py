@@ -75,7 +75,7 @@ class ChatTemplate:
             numbers = indices(n_turns)
             in_order = marks == F.concat(F.lit(self.begin), F.repeat(F.lit(self.role + self.text + self.end), n_turns))
             nothing_between = F.forall(indices(n_turns + 1), lambda no: F.get(fields, 3 * no + 1) == "")
-            read = F.transform(numbers, lambda no: _turn(self.unescape(fields[3 * no + 2]), self.unescape(fields[3 * no + 3])))
+            read = F.transform(numbers, lambda no: _turn(*[self.unescape(fields[3 * no + at]) for at in (2, 3)]))
             return F.when(in_order & (fields[0] == "") & nothing_between, read)
 
         return bind(F.split(formatted, any_mark), turns)
@@ -96,7 +96,10 @@ def _escaped_until_identical(source: Column, template: ChatTemplate) -> Column:
         recovered = template.parse(F.concat(F.lit(template.begin), template.render_turn(turn)))
         return F.when(recovered == F.array(source), turn)
 
-    attempts = [_turn(_replace_all(source["role"], level), _replace_all(source["text"], level)) for level in template.escape_levels]
+    attempts = [
+        _turn(_replace_all(source["role"], level), _replace_all(source["text"], level))
+        for level in template.escape_levels
+    ]
     return F.coalesce(*[bind(attempt, if_recovered) for attempt in attempts])
 
 

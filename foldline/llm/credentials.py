@@ -36,18 +36,24 @@ class Kind:
 
 
 _GETS = r"""["']?\x20*[:=]\x20*["']?"""
-_NAME_START = r"(?<![A-Za-z0-9])"
 _OPAQUE = "[A-Za-z0-9+/_-]"
+_MIXED_CHARACTERS = "".join(f"(?={_OPAQUE}*[{needed}])" for needed in ("0-9", "a-z", "A-Z"))
+
+
+def _setting(names: str, value_character: str) -> str:
+    """The pattern of one of the names with a value, which is group 2."""
+    return f"(?i)(?<![A-Za-z0-9])({names}){_GETS}({value_character}+)"
+
 
 KINDS = (
     Kind("assign", SECRET, rf"(?i)(password|passwd|secret|token|api_?key){_GETS}([A-Za-z0-9+/_.=-]+)", 2, 8, True),
     Kind("access", IDENTIFIER, r"AKIA[A-Z0-9]{12,}", is_strong=True),
     Kind("hex", SECRET, r"[0-9a-f]{32,}", is_strong=True),
-    Kind("passphrase", SECRET, rf"""(?i){_NAME_START}(pass(?:word|wd)?|pwd|pin|secret|token|key){_GETS}([^\s"',;\[]+)""", 2, 4),
-    Kind("opaque", SECRET, rf"(?<!{_OPAQUE})(?={_OPAQUE}{{20}})(?={_OPAQUE}*[0-9])(?={_OPAQUE}*[a-z])(?={_OPAQUE}*[A-Z]){_OPAQUE}+=*"),
+    Kind("passphrase", SECRET, _setting("pass(?:word|wd)?|pwd|pin|secret|token|key", r"""[^\s"',;\[]"""), 2, 4),
+    Kind("opaque", SECRET, rf"(?<!{_OPAQUE})(?={_OPAQUE}{{20}}){_MIXED_CHARACTERS}{_OPAQUE}+=*"),
     Kind("url_password", SECRET, r"://[^\s/:@]+:([^\s/@\[]+)(?=@)", 1),
-    Kind("account", IDENTIFIER, rf"(?i){_NAME_START}(user(?:_?name|_?id)?|login|account|(?:client|app|key)_?id){_GETS}([\w.@-]+)", 2, 2),
-    Kind("host", ENDPOINT, rf"(?i){_NAME_START}(host(?:name)?|server|endpoint){_GETS}([\w.:-]+)", 2, 3),
+    Kind("account", IDENTIFIER, _setting("user(?:_?name)?|login|account|(?:user|client|app|key)_?id", r"[\w.@-]"), 2),
+    Kind("host", ENDPOINT, _setting("host(?:name)?|server|endpoint", r"[\w.:-]"), 2, 3),
     Kind("url", ENDPOINT, r"://(?:[^\s/@]+@)?([\w.-]+(?::[0-9]+)?)", 1),
     Kind("blank_line", BOUNDARY, r"\n[\x20\t\r]*\n"),
 )
@@ -87,7 +93,7 @@ def _parts(docs: DataFrame) -> DataFrame:
     """One row per match, with its ``kind_no``, ``start``, ``value_start``, ``end``, and its paragraph as ``scope``."""
     found = F.concat(*[_matches(F.col("text"), kind_no) for kind_no in range(len(KINDS))])
     keys = [key.alias(name) for name, key in _document_key().items()]
-    matches = docs.select(*keys, found.alias("found")).select(*_DOCUMENT, F.inline_outer("found")).dropna(subset="match")
+    matches = docs.select(*keys, F.inline_outer(found)).dropna(subset="match")
     of_kind = Window.partitionBy(*_DOCUMENT, "kind_no").orderBy("match_no")
     is_boundary = _is_one_of(lambda kind: kind.part == BOUNDARY)
     return (
@@ -108,7 +114,8 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
     """
 
     def cells(margin: int) -> Column:
-        return F.explode(F.sequence(F.floor((F.col("start") - margin) / reach), F.floor((F.col("end") + margin) / reach)))
+        first, last = F.floor((F.col("start") - margin) / reach), F.floor((F.col("end") + margin) / reach)
+        return F.explode(F.sequence(first, last))
 
     other = F.struct("start", "value_start", "end", "is_secret", "is_strong").alias("other")
     near = (
@@ -127,7 +134,10 @@ def _findings(docs: DataFrame, reach: int) -> DataFrame:
     """The ``spans`` of each document that has any."""
     if reach < 1:
         raise ValueError("Parts must be allowed to lie at least one character apart.")
-    flags = {"is_strong": _is_one_of(lambda kind: kind.is_strong), "is_secret": _is_one_of(lambda kind: kind.part == SECRET)}
+    flags = {
+        "is_strong": _is_one_of(lambda kind: kind.is_strong),
+        "is_secret": _is_one_of(lambda kind: kind.part == SECRET),
+    }
     parts = materialize(_parts(docs)).withColumns(flags)
     reported = parts.where("is_strong").unionByName(_linked(parts, reach))
     kind = name_at([kind.name for kind in KINDS], "kind_no").alias("kind")
@@ -143,7 +153,8 @@ def scan_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
     spans. A column with that name is replaced, and all others stay.
     """
     found = with_result(docs, _findings(docs, reach), _document_key())
-    return found.select(F.col("row").withField("spans", F.coalesce("spans", F.array().cast(_SPANS))).alias("row")).select("row.*")
+    scanned = F.col("row").withField("spans", F.coalesce("spans", F.array().cast(_SPANS)))
+    return found.select(scanned.alias("row")).select("row.*")
 
 
 def redact_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
@@ -158,6 +169,7 @@ def redact_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
         F.arrays_zip(starts.alias("start"), ends.alias("end")),
         lambda gap, no: (gap["start"] < gap["end"]) | (no == 0) | (no == F.size("spans")),
     )
-    redacted = F.when(F.col("spans").isNotNull(), F.array_join(bind(gaps, lambda kept: cut_spans(F.col("row.text"), kept)), REDACTED))
+    pieces = bind(gaps, lambda kept: cut_spans(F.col("row.text"), kept))
+    redacted = F.when(F.col("spans").isNotNull(), F.array_join(pieces, REDACTED))
     found = with_result(docs, _findings(docs, reach), _document_key())
     return found.select(F.col("row").withField("text", F.coalesce(redacted, "row.text")).alias("row")).select("row.*")

@@ -27,7 +27,8 @@ class Sample:
 
         Of several labels for one ``doc_id`` the greatest counts. The texts are not shuffled.
         """
-        known = labels.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id"), "doc_id", "semi")
+        label = F.max("label").alias("label")
+        known = labels.join(docs.select("doc_id"), "doc_id", "semi").groupBy("doc_id").agg(label)
         drawn = known.withColumn("ticket", seeded_hash(self.seed, "doc_id")).orderBy("ticket").limit(self.max_rows)
         return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("ticket", "label", "text")
 

@@ -155,7 +155,8 @@ class JaccardJoin:
         """The size up to which sets enumerate subsets."""
         if self._given_boundary is not None:
             return self._given_boundary
-        middle = F.element_at(F.filter("elements", lambda element: 2 * element["rest"] >= F.col("elements")[0]["rest"]), -1)
+        rarer_half = F.filter("elements", lambda element: 2 * element["rest"] >= F.col("elements")[0]["rest"])
+        middle = F.element_at(rarer_half, -1)
         sets = self._sets.select("size", self._prefix()["frequency"].alias("lists"), middle["frequency"].alias("alike"))
         n_lists, n_entries = F.size("lists").cast("double"), F.aggregate("lists", F.lit(0.0), lambda n, more: n + more)
         scanning = _ROW_COST * n_lists + n_entries
@@ -230,7 +231,8 @@ class JaccardJoin:
             return rows.select("list_id", entry, block.alias(f"block_{own}"), every_block.alias(f"block_{opposite}"))
 
         mixed = mixed.withColumn("is_other", F.col("group") != F.col("largest"))
-        others, everyone = dealt(mixed.where("is_other"), "x", "n_others", "n_all"), dealt(mixed, "y", "n_all", "n_others")
+        others = dealt(mixed.where("is_other"), "x", "n_others", "n_all")
+        everyone = dealt(mixed, "y", "n_all", "n_others")
         met = others.join(everyone, ["list_id", "block_n_others", "block_n_all"]).where(
             "x.group != y.group AND (x.scans OR y.scans) AND x.size <= y.reach AND y.size <= x.reach"
             " AND (x.set_id < y.set_id OR NOT y.is_other)"
@@ -239,7 +241,8 @@ class JaccardJoin:
 
     @cached_property
     def _contents(self) -> DataFrame:
-        return self._sets.select("set_id", "size", F.map_from_arrays("elements.element", "elements.weight").alias("weights"))
+        weights = F.map_from_arrays("elements.element", "elements.weight")
+        return self._sets.select("set_id", "size", weights.alias("weights"))
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs that link, with their ``overlap`` and ``union`` sizes."""
@@ -248,7 +251,8 @@ class JaccardJoin:
         common = F.map_zip_with("weights_a", "weights_b", lambda _, mine, theirs: F.nvl2(theirs, mine, F.lit(0)))
         overlap = F.aggregate(F.map_values(common), F.lit(0).cast("long"), lambda n, more: n + F.zeroifnull(more))
         sizes = F.col("size_a") + F.col("size_b")
-        linked = pairs.withColumn("overlap", overlap).where((100 + self._percent) * F.col("overlap") >= self._percent * sizes)
+        is_link = (100 + self._percent) * F.col("overlap") >= self._percent * sizes
+        linked = pairs.withColumn("overlap", overlap).where(is_link)
         return linked.select("a", "b", "overlap", (sizes - F.col("overlap")).alias("union"))
 
     def membership(self) -> DataFrame:

@@ -76,7 +76,8 @@ class Mixture:
             *_DOCUMENT, "pass_no", "size", ((F.col("size_before") + F.col("size")) / F.col("weight")).alias("finish")
         )
         served = running_totals(timed, ["finish", "source"], ["size"]).withColumnRenamed("size_before", "start")
-        return served.where(F.col("start") + F.col("size") <= self.budget).select(*_DOCUMENT, "pass_no", "size", "start")
+        within_budget = served.where(F.col("start") + F.col("size") <= self.budget)
+        return within_budget.select(*_DOCUMENT, "pass_no", "size", "start")
 
     def _copies(self) -> DataFrame:
         return self.schedule().groupBy(*_DOCUMENT).agg(F.count("*").cast("int").alias("copies"))

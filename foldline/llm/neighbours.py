@@ -98,8 +98,9 @@ class PartitionIndex:
         def blocks(rows: DataFrame, size: int, name: str) -> DataFrame:
             return rows.groupBy("partition").agg(F.ceil(F.count("*") / size).alias(name))
 
+        row_blocks = blocks(self.rows, _BLOCK_ROWS, "row_block")
         # One row per partition.
-        grid = materialize(blocks(probing, _BLOCK_QUERIES, "query_block").join(blocks(self.rows, _BLOCK_ROWS, "row_block"), "partition"))
+        grid = materialize(blocks(probing, _BLOCK_QUERIES, "query_block").join(row_blocks, "partition"))
 
         def dealt(rows: DataFrame, own: str, opposite: str):
             return (
@@ -120,7 +121,7 @@ class PartitionIndex:
     def recall_by_probes(self, k: int, trial_queries: int = 256) -> list[float]:
         """The share of the true ``k`` nearest that 1, 2, ... probes find, for random rows searched by brute force."""
         trials = materialize(self._sampled(self.rows.drop("partition"), trial_queries, "trial"))
-        routes = trials.select(F.col("vec_id").alias("query_id"), _routes(self._router, self.n_partitions).alias("routes"))
+        routes = trials.select("vec_id", _routes(self._router, self.n_partitions)).toDF("query_id", "routes")
         truth = self.search(trials, k, self.n_partitions).join(F.broadcast(routes), "query_id")
         needed = dict(truth.groupBy(F.array_position("routes", F.col("partition"))).count().collect())
         found = np.cumsum([needed.get(probes, 0) for probes in range(1, self.n_partitions + 1)])

@@ -109,6 +109,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Evolution = Evolution(
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """From packed pieces with their ``ids`` to one row per sequence: its ``ids``, ``doc_ids`` and their ``offsets``."""
-    parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"))
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return parts.select("sequence_id", ids.alias("ids"), F.col("parts.doc_id").alias("doc_ids"), F.col("parts.offset").alias("offsets"))
+    sequences = packed.groupBy("sequence_id").agg(in_order).select("sequence_id", ids, "parts.doc_id", "parts.offset")
+    return sequences.toDF("sequence_id", "ids", "doc_ids", "offsets")

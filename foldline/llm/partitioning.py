@@ -99,7 +99,8 @@ class Router:
             gradient = (inputs.T @ (np.exp(logits) - shares)).ravel() / len(inputs) + _RIDGE * flat
             return _RIDGE / 2 * (flat @ flat) - (shares * logits).sum() / len(inputs), gradient
 
-        return cls(minimize(objective, np.zeros(inputs.shape[1] * n_partitions), _FIT_STEPS).reshape(inputs.shape[1], -1))
+        fitted = minimize(objective, np.zeros(inputs.shape[1] * n_partitions), _FIT_STEPS)
+        return cls(fitted.reshape(-1, n_partitions))
 
     def route(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """For each vector, so many partitions from the most probable on."""

@@ -40,7 +40,8 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     def cells(of_rows: np.ndarray, hashed: np.ndarray) -> np.ndarray:
         return of_rows << FEATURE_BITS | (hashed >> np.uint64(64 - FEATURE_BITS)).view(np.int64)
 
-    counted, counts = np.unique(np.concatenate([cells(rows, hashes), cells(rows, words.endings(2))]), return_counts=True)
+    by_word = np.concatenate([cells(rows, hashes), cells(rows, words.endings(2))])
+    counted, counts = np.unique(by_word, return_counts=True)
     found = np.concatenate([counted, cells(np.tile(everyone, 2), scramble(classes))])
     values = np.concatenate([np.sqrt(counts / n_words[counted >> FEATURE_BITS]), np.ones(len(classes))])
     return found >> FEATURE_BITS, found & _N_FEATURES - 1, values
@@ -50,7 +51,7 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     def of_slice(some: pa.Array) -> pa.Array:
         rows, features, values = text_features(some)
         order, lengths = np.argsort(rows, kind="stable"), np.bincount(rows)
-        lists = [as_lists(features[order].astype(np.int32), lengths), as_lists(values[order].astype(np.float32), lengths)]
+        lists = [as_lists(column[order], lengths) for column in (features.astype(np.int32), values.astype(np.float32))]
         return pa.StructArray.from_arrays(lists, ["features", "values"])
 
     return pa.concat_arrays([of_slice(texts[rows]) for rows in slices(texts)])
@@ -78,7 +79,8 @@ class OrdinalQualityModel:
         """
         if n_grades < 2:
             raise ValueError("Ratings need at least two grades.")
-        labels = ratings.where(F.col("grade").between(0, n_grades - 1)).select("doc_id", F.col("grade").cast("int").alias("label"))
+        grade = F.col("grade").cast("int")
+        labels = ratings.where(grade.between(0, n_grades - 1)).select("doc_id", grade.alias("label"))
         vectors = F.arrow_udf(_feature_lists, "features array<int>, values array<float>")(F.col("text")).alias("vector")
         examples = sample.draw(docs, labels).select("ticket", "label", vectors).select("ticket", "label", "vector.*")
         table = sample.collect(materialize(examples.dropDuplicates(["ticket"])))
@@ -121,4 +123,5 @@ class OrdinalQualityModel:
         tails = [1 / (1 + F.exp(threshold - F.col("quality_score"))) for threshold in self.thresholds.tolist()]
         tail = tails[min_grade - 1]
         scored = docs.withColumn("quality_score", quality_score("text"))
-        return scored.withColumns({"expected_grade": sum(tails), "tail_probability": tail, "kept": tail >= min_probability})
+        verdicts = {"expected_grade": sum(tails), "tail_probability": tail, "kept": tail >= min_probability}
+        return scored.withColumns(verdicts)

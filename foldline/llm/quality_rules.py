@@ -40,7 +40,7 @@ def _pair_hash(first: Column, second: Column) -> Column:
 
 def _repeated(ordered: Column, same: Callable[[Column, Column], Column]) -> Column:
     """The entries of a sorted array that are the ``same`` as a neighbour."""
-    return F.filter(ordered, lambda entry, at: same(entry, F.get(ordered, at - 1)) | same(entry, F.get(ordered, at + 1)))
+    return F.filter(ordered, lambda own, at: same(own, F.get(ordered, at - 1)) | same(own, F.get(ordered, at + 1)))
 
 
 def _with_repeated_words(rows: DataFrame) -> DataFrame:
@@ -57,13 +57,17 @@ def _with_repeated_words(rows: DataFrame) -> DataFrame:
 
     def spelled(number: Column) -> Column:
         at = (position_mask - number.bitwiseAND(position_mask)).cast("int")
-        return F.struct(F.concat_ws(" ", *[words[at + step] for step in range(REPEAT_WINDOW)]).alias("words"), at.alias("at"))
+        window = F.concat_ws(" ", *[words[at + step] for step in range(REPEAT_WINDOW)])
+        return F.struct(window.alias("words"), at.alias("at"))
 
     def covered(starts: Column) -> Column:
         added = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0).cast("long"), lambda total, more: total + more)
 
-    suspects = _repeated(F.col("windows"), lambda one, other: one.bitwiseOR(position_mask) == other.bitwiseOR(position_mask))
+    def same_hash(one: Column, other: Column) -> Column:
+        return one.bitwiseOR(position_mask) == other.bitwiseOR(position_mask)
+
+    suspects = _repeated(F.col("windows"), same_hash)
     repeated = _repeated(F.col("suspects"), lambda one, other: one["words"] == other["words"])
     return (
         rows.withColumn("position_mask", F.pow(2, F.length(F.bin(F.size(words)))).cast("long") - 1)
@@ -87,12 +91,14 @@ class LikelihoodRatio:
         thinly filled buckets towards 1. Without trusted text all ratios are 1.
         """
         marks = trusted.select("doc_id", F.lit(1).alias("trusted")).dropna().distinct()
-        words = lookup(docs.select("doc_id", "text"), marks, ["doc_id"]).select("trusted", words_of("text").alias("words"))
+        marked = lookup(docs.select("doc_id", "text"), marks, ["doc_id"])
+        words = marked.select("trusted", words_of("text").alias("words"))
         # Unlike a plain explode, the outer one adds no filter that would split every text a second time.
         placed = words.select("trusted", "words", F.posexplode_outer("words").alias("at", "word"))
         following = F.get("words", F.col("at") + 1)
         word, next_word = F.xxhash64("word"), F.when(following.isNotNull(), F.xxhash64(following))
-        ngrams = placed.where(F.col("at").isNotNull()).select("trusted", word.alias("word"), _pair_hash(word, next_word).alias("pair"))
+        both = word.alias("word"), _pair_hash(word, next_word).alias("pair")
+        ngrams = placed.where(F.col("at").isNotNull()).select("trusted", *both)
         hashes = ngrams.unpivot("trusted", ["word", "pair"], "kind", "hash")
         counts = hashes.groupBy(F.pmod("hash", F.lit(buckets))).agg(F.count("trusted"), F.count("*")).collect()
         target_share = sum(row[1] for row in counts) / max(sum(row[2] for row in counts), 1)
@@ -106,7 +112,10 @@ class LikelihoodRatio:
         def log_ratio(hashed: Column) -> Column:
             return table[F.pmod(hashed, F.lit(len(self.log_ratios)))]
 
-        by_word = F.transform(hashes, lambda word, at: log_ratio(word) + log_ratio(_pair_hash(word, F.get(hashes, at + 1))))
+        def of_word(word: Column, at: Column) -> Column:
+            return log_ratio(word) + log_ratio(_pair_hash(word, F.get(hashes, at + 1)))
+
+        by_word = F.transform(hashes, of_word)
         total = F.aggregate(by_word, F.lit(0).cast("long"), lambda so_far, more: so_far + more)
         return total / (2.0 * _UNITS_PER_NAT * F.greatest(F.size(hashes), F.lit(1)))
 
@@ -133,7 +142,8 @@ def apply_quality_rules(docs: DataFrame, likeness: LikelihoodRatio, min_log_rati
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": F.col("n_repeat_words"),
     }
-    measures = {name: count.cast("long") for name, count in counts.items()} | {"log_ratio": likeness.per_ngram(F.col("hashes"))}
+    measures = {name: count.cast("long") for name, count in counts.items()}
+    measures["log_ratio"] = likeness.per_ngram(F.col("hashes"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     verdicts = {"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= min_log_ratio)}
     added = [*counts, *verdicts, "log_ratio"]

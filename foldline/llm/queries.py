@@ -96,7 +96,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's strong findings, counted and as a digest, and all its findings as ``kind:start:end``."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(written, ",")
 
     def counted(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

@@ -13,7 +13,7 @@ levels(step, level) AS (
     SELECT 0, 0::DOUBLE
     UNION ALL
     SELECT step + 1, (
-        SELECT (1.5::DOUBLE * sum(source_size) - coalesce(sum(2 * source_size) FILTER (2 * source_size < level * weight), 0))
+        SELECT (1.5::DOUBLE * sum(source_size) - sum(IF(2 * source_size < level * weight, 2 * source_size, 0)))
             / sum(weight) FILTER (2 * source_size >= level * weight)
         FROM sources
     )
@@ -32,16 +32,21 @@ split AS (SELECT doc_id, {_WORDS} AS words FROM lowered),
 placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 shingles AS (
     SELECT DISTINCT doc_id,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+        string_agg(word, ' ')
+            OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
     FROM placed QUALIFY place <= greatest(n - 4, 1)
 ),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
-shared AS (SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL),
+shared AS (
+    SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS n FROM shingles x JOIN shingles y USING (shingle) GROUP BY ALL
+),
 links AS (
     SELECT a, b FROM shared JOIN sizes x ON a = x.doc_id JOIN sizes y ON b = y.doc_id
     WHERE 100 * shared.n >= 80 * (x.n + y.n - shared.n)
 ),
-reached(doc_id, other) AS (SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+reached(doc_id, other) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a
+)
 SELECT doc_id, n AS n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 
@@ -56,9 +61,11 @@ triples AS (
     SELECT doc_id, place, word || ' ' || lead(word) OVER later || ' ' || lead(word, 2) OVER later AS triple
     FROM placed WINDOW later AS (PARTITION BY doc_id ORDER BY place)
 ),
-twice AS (SELECT doc_id, place FROM triples WHERE triple IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1),
+twice AS (
+    SELECT doc_id, place FROM triples WHERE triple IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, triple) > 1
+),
 repeated AS (
-    SELECT doc_id, count(DISTINCT place) AS n FROM (SELECT doc_id, place + unnest([0, 1, 2]) AS place FROM twice) GROUP BY ALL
+    SELECT doc_id, count(DISTINCT place + step) AS n FROM twice, range(3) steps(step) GROUP BY ALL
 )
 SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
     len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,

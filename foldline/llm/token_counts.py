@@ -63,7 +63,8 @@ def prefix_scan(leads_to: np.ndarray, counts: np.ndarray, places: np.ndarray) ->
     distance = 1
     while (later := np.flatnonzero(places >= distance)).size:
         middle = leads_to[:, later - distance]
-        leads_to[:, later], counts[:, later] = leads_to[middle, later], counts[:, later - distance] + counts[middle, later]
+        counts[:, later] = counts[:, later - distance] + counts[middle, later]
+        leads_to[:, later] = leads_to[middle, later]
         distance *= 2
     return counts[0]
 
@@ -90,7 +91,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, chunk_chars: int = CHUNK_CHARS
 
     @F.arrow_udf("array<long>")
     def running_tokens(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([running_counts(transducer(), texts[rows].to_pylist(), chunk_chars) for rows in slices(texts)])
+        parts = (texts[rows].to_pylist() for rows in slices(texts))
+        return pa.concat_arrays([running_counts(transducer(), part, chunk_chars) for part in parts])
 
     counted = docs.withColumn("running_tokens", running_tokens(or_empty("text")))
     return counted.withColumn("n_tokens", F.element_at("running_tokens", -1))

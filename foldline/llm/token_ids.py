@@ -20,7 +20,11 @@ from foldline.llm.tokenizer_files import byte_alphabet, has_plain_merges, open_t
 Encoded = tuple[np.ndarray, np.ndarray]
 
 # How a tokenizer with word ends prepares text: composed and in lower case, then split with white space dropped.
-_WORD_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
@@ -30,7 +34,8 @@ _WORD_SPLITTERS = [
 _IRREGULAR, _LETTER, _NUMBER, _OTHER = range(4)
 # Words of Latin, Greek and Cyrillic characters, up to this length, are merged in arrays.
 _REGULAR_CODE_POINTS, _REGULAR_WORD_CHARS = 0x530, 48
-_VOCABULARY_SLICE_BYTES, _MERGE_SLICE_BYTES = 12 << 20, 1 << 20
+# So much text shares one list of distinct words.
+_VOCABULARY_SLICE_BYTES = 12 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -160,7 +165,7 @@ class WordEncoder(LibraryEncoder):
             coded = pc.dictionary_encode(pa.concat_arrays([lists.flatten() for lists in words]))
             n_words = [pc.list_value_length(lists).to_numpy() for lists in words]
             del words
-            parts = [self._encode_words(coded.dictionary[rows]) for rows in slices(coded.dictionary, _MERGE_SLICE_BYTES)]
+            parts = [self._encode_words(coded.dictionary[rows]) for rows in slices(coded.dictionary)]
             ids, counts = map(np.concatenate, zip(*parts))
             starts = offsets_of(counts)
             numbers = np.split(coded.indices.to_numpy(), np.cumsum([n.sum() for n in n_words]))

@@ -86,7 +86,8 @@ class Features:
     def from_arrow(cls, table: pa.Table) -> Features:
         """Undo ``to_arrow``, for a table of the structs' fields."""
         (terms, lengths), (values, _) = from_lists(table["features"]), from_lists(table["values"])
-        return cls(row_numbers(lengths).astype(np.int32), terms, values, np.column_stack([np.ones(len(table)), table["length"]]))
+        dense = np.column_stack([np.ones(len(table)), table["length"]])
+        return cls(row_numbers(lengths).astype(np.int32), terms, values, dense)
 
     def knowing(self, probabilities: np.ndarray) -> Features:
         """The features for the next link of the chain."""
@@ -95,7 +96,8 @@ class Features:
 
 def _telling_terms(examples: DataFrame, n_categories: int, count: int) -> np.ndarray:
     """The terms whose documents most clearly have some category more often than the others do, sorted."""
-    totals = [F.count("*").alias("n")] + [F.count_if(F.col("label")[no] == 1).alias(f"n_{no}") for no in range(n_categories)]
+    positives = [F.count_if(F.col("label")[no] == 1).alias(f"n_{no}") for no in range(n_categories)]
+    totals = [F.count("*").alias("n"), *positives]
     n_all, *n_positive = examples.agg(*totals).first()
 
     def surprise(no: int) -> Column:
@@ -106,7 +108,8 @@ def _telling_terms(examples: DataFrame, n_categories: int, count: int) -> np.nda
 
     terms = F.explode_outer(F.arrow_udf(_term_sets, "array<long>")("text")).alias("term")
     counted = examples.select("label", terms).groupBy("term").agg(*totals)
-    ranked = counted.select("term", F.array_max(F.array(*map(surprise, range(n_categories)))).alias("surprise")).dropna()
+    greatest = F.array_max(F.array(*map(surprise, range(n_categories))))
+    ranked = counted.select("term", greatest.alias("surprise")).dropna()
     return np.sort(np.asarray(ranked.orderBy(F.desc("surprise"), "term").limit(count).toArrow()["term"], np.int64))
 
 
@@ -135,7 +138,8 @@ class Link:
                     holders, amounts = rows[starts[term] : starts[term + 1]], values[starts[term] : starts[term + 1]]
                     fitted = sigmoid(margins[holders])
                     pull = amounts @ (labels[holders] - fitted) - lasso - ridge * term_weights[term]
-                    step = min(max(pull / (amounts**2 @ (fitted * (1 - fitted)) + ridge), -term_weights[term], -1.0), 1.0)
+                    newton_step = pull / (amounts**2 @ (fitted * (1 - fitted)) + ridge)
+                    step = min(max(newton_step, -term_weights[term], -1.0), 1.0)
                     term_weights[term] += step
                     margins[holders] += step * amounts
                 fitted = sigmoid(margins)
@@ -146,7 +150,8 @@ class Link:
                 margins += dense @ steps
             fitted = sigmoid(margins)
             pulls = (np.bincount(terms, (labels - fitted)[rows] * values, n_terms) - lasso) * (term_weights == 0)
-            gains = np.maximum(pulls, 0) ** 2 / (np.bincount(terms, (fitted * (1 - fitted))[rows] * values**2, n_terms) + 1)
+            curvatures = np.bincount(terms, (fitted * (1 - fitted))[rows] * values**2, n_terms)
+            gains = np.maximum(pulls, 0) ** 2 / (curvatures + 1)
             admitted = [term for term in np.argsort(-gains, kind="stable")[:_ADMITTED].tolist() if gains[term] > 0]
             active = np.flatnonzero(term_weights).tolist() + admitted
         return cls(term_weights, dense_weights)
@@ -187,14 +192,16 @@ class ClassifierChain:
         flags = F.array(*[(F.col(name).cast("int") > 0).cast("double") for name in categories])
         rated = labels.select("doc_id", flags.alias("label")).where(F.exists("label", F.isnotnull))
         first = F.min_by(F.struct("ticket", "label", "text"), "ticket").alias("first")
-        examples = spread(materialize(sample.draw(docs, rated).groupBy(F.xxhash64("text")).agg(first).select("first.*")))
+        distinct = sample.draw(docs, rated).groupBy(F.xxhash64("text")).agg(first).select("first.*")
+        examples = spread(materialize(distinct))
         vocabulary = _telling_terms(examples, len(categories), max_terms)
 
         @F.arrow_udf("features array<int>, values array<float>, length double")
         def described(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([Features.of(texts[rows], vocabulary).to_arrow() for rows in slices(texts)])
 
-        table = sample.collect(materialize(examples.withColumn("text", described("text")).select("ticket", "label", "text.*")))
+        vectors = examples.select("ticket", "label", described("text").alias("vector"))
+        table = sample.collect(materialize(vectors.select("ticket", "label", "vector.*")))
         features, fold_of, links = Features.from_arrow(table), np.arange(len(table)) % folds, []
         for truth in from_lists(table["label"])[0].reshape(len(table), len(categories)).T:
             links.append(Link.fit(features, len(vocabulary), truth, lasso, ridge))

@@ -20,7 +20,7 @@ def digests(rows):
     def sha(text):
         return hashlib.sha256(text.encode()).hexdigest()
 
-    ordered = sorted((str(conv), conv, turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in rows)
+    ordered = sorted((str(conv), conv, no is None, no or 0, role or "", text or "") for conv, no, role, text in rows)
     for conv, group in groupby(ordered, lambda row: row[1]):
         turns = [row[-2:] for row in group]
         loss = "".join(text for role, text in turns if role == "assistant")
@@ -30,10 +30,13 @@ def digests(rows):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("<|begin|>", "<|role|>", "\n", "<|end|>")])
 def test_any_turn_is_read_back(table, tiny_dir, template):
     draw = random.Random(8)
-    parts = ["<s>", "</s>", "[INST]", "[/INST]", "<|end|>", "<", "/s>", "[", "&", "&#60;", "&#38;", "#91;", "\n", "😀", "a"]
+    parts = [*"<[&\n😀a", "<s>", "</s>", "[INST]", "[/INST]", "<|end|>", "/s>", "&#60;", "&#38;", "#91;"]
     tricky = ["".join(draw.choices(parts, k=draw.randint(0, 6))) for _ in range(600)] + ODD_TEXTS
     roles = ["user", "assistant", "assistant", None, "[/INST]x"]
-    rows = [(draw.choice([-1, -1, None, -no]), draw.choice([None, 1, no]), draw.choice(roles), text) for no, text in enumerate(tricky, 1)]
+    rows = [
+        (draw.choice([-1, -1, None, -no]), draw.choice([None, 1, no]), draw.choice(roles), text)
+        for no, text in enumerate(tricky, start=1)
+    ]
     rows += [(-1, no, "assistant", f"é{no}") for no in range(600)] + rows[:20]
     rows += list(pd.read_parquet(f"{tiny_dir}/conversations.parquet").itertuples(index=False, name=None))
     turns = table(SCHEMA, rows).withColumns({"source": F.lit(1), "end": F.lit(2), "formatted": F.lit(3)})
@@ -42,7 +45,8 @@ def test_any_turn_is_read_back(table, tiny_dir, template):
 
 def test_only_conflicting_content_is_escaped(table):
     texts = {"a < b & [c]": "a < b & [c]", "x</s> < y": "x&#60;/s> < y", "&#60; <": "&#38;#60; &#60;"}
-    found = format_chats(table(SCHEMA, [(no, 0, "assistant", text) for no, text in enumerate(texts)])).orderBy("conv_id").collect()
+    turns = table(SCHEMA, [(no, 0, "assistant", text) for no, text in enumerate(texts)])
+    found = format_chats(turns).orderBy("conv_id").collect()
     assert [row.formatted for row in found] == [f"<s>[INST]assistant[/INST]{text}</s>" for text in texts.values()]
     assert [row.formatted[slice(*row.loss_spans[0])] for row in found] == list(texts.values())
     assert [row.n_escaped for row in found] == [0, 1, 1]
@@ -50,8 +54,10 @@ def test_only_conflicting_content_is_escaped(table):
 
 def test_the_parser_rejects_what_breaks_the_grammar(table):
     turn = "[INST]user[/INST]hi</s>"
-    broken = ["", turn, f"x<s>{turn}", f"<s>{turn}x", f"<s>{turn} {turn}", f"<s>{turn}</s>", "<s>[/INST]a[INST]b</s>", None]
-    parsed = table("text string", [*broken, "<s>", f"<s>{turn}{turn}"]).select("text", F.size(ChatTemplate().parse(F.col("text"))))
+    broken = [None, "", turn, f"x<s>{turn}", f"<s>{turn}x", f"<s>{turn} {turn}", f"<s>{turn}</s>"]
+    broken.append("<s>[/INST]a[INST]b</s>")
+    texts = table("text string", [*broken, "<s>", f"<s>{turn}{turn}"])
+    parsed = texts.select("text", F.size(ChatTemplate().parse(F.col("text"))))
     assert_rows(parsed, [*((text, None) for text in broken), ("<s>", 0), (f"<s>{turn}{turn}", 2)])
 
 

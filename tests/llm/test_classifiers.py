@@ -39,7 +39,8 @@ def test_toxicity_holds_on_unseen_documents(spark, half_labelled):
 def test_grades_share_one_scale(table, docs_of):
     texts = [f"{prose(no, 30 * (no % 4))} {junk(no, 90 - 30 * (no % 4))}" for no in range(400)]
     docs = docs_of([*texts, *ODD_TEXTS, prose(0, 50_000)])
-    ratings = table("doc_id long, grade int", [*((no, no % 4) for no in range(200)), (1, 1), (201, None), (202, 9), (None, 0)])
+    odd_ratings = [(1, 1), (201, None), (202, 9), (None, 0)]
+    ratings = table("doc_id long, grade int", [(no, no % 4) for no in range(200)] + odd_ratings)
     model = OrdinalQualityModel.fit(docs.union(docs), ratings, 4)
     found = model.score(docs, min_grade=2).toPandas().set_index("doc_id")
     unseen = found.loc[range(200, 400)]
@@ -72,12 +73,18 @@ def test_a_later_link_builds_on_an_earlier_one(threats, docs_of):
 def test_later_links_learn_from_out_of_fold_probabilities(table, docs_of, monkeypatch):
     noise, seen = np.random.default_rng(5).integers(2, size=300), []
     docs = docs_of([with_words(prose(no, 200), [f"own{no}"], no) for no in range(300)])
-    labels = table("doc_id long, first int, second int", [(no, label, label) for no, label in enumerate(noise.tolist())])
+    labels = table("doc_id long, first int, second int", list(zip(range(300), noise.tolist(), noise.tolist())))
     fit = toxicity.Link.fit
-    monkeypatch.setattr(toxicity.Link, "fit", lambda features, n, truth, *rest: seen.append((features, truth)) or fit(features, n, truth, *rest))
+
+    def watched_fit(features, n_terms, truth, *penalties):
+        seen.append((features, truth))
+        return fit(features, n_terms, truth, *penalties)
+
+    monkeypatch.setattr(toxicity.Link, "fit", watched_fit)
     chain = ClassifierChain.fit(docs, labels, ["first", "second"])
     (plain, truth), (chained, _) = seen[0], seen[-1]
-    assert np.corrcoef(chain.links[0].predict(plain), truth)[0, 1] > 0.9 > 0.5 > np.corrcoef(chained.dense[:, -1], truth)[0, 1]
+    assert np.corrcoef(chain.links[0].predict(plain), truth)[0, 1] > 0.9
+    assert np.corrcoef(chained.dense[:, -1], truth)[0, 1] < 0.5
 
 
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])

@@ -21,7 +21,7 @@ def shingles(text, width):
 
 def all_links(sets, percent):
     sizes = ((a, b, len(sets[a] & sets[b]), len(sets[a]) + len(sets[b])) for a, b in combinations(range(len(sets)), 2))
-    return [(a, b, both, total - both) for a, b, both, total in sizes if both and 100 * both >= percent * (total - both)]
+    return [(a, b, both, n - both) for a, b, both, n in sizes if both and 100 * both >= percent * (n - both)]
 
 
 def roots_of(n_nodes, links):
@@ -39,7 +39,8 @@ def texts():
     for family, length in enumerate([2, 5, 8, 9, 13, 20, 40, 90, 200] * 2):
         text = prose(100 + family, length)
         for step in range(6):
-            text = draw.choice([text, f"{text} end{step}", with_words(text, [f"new{step}"], step), text.partition(" ")[2] or text])
+            shortened = text.partition(" ")[2] or text
+            text = draw.choice([text, f"{text} end{step}", with_words(text, [f"new{step}"], step), shortened])
             found.append(text)
     found += [f"{prose(2, 60)} {prose(200 + no, no % 15)}" for no in range(40)]
     found += [with_words(prose(3, 100), [f"own{no}"] * (1 + no % 3), no) for no in range(70)]
@@ -81,6 +82,7 @@ def test_no_documents_give_no_rows(docs_of):
 
 def test_long_chains_and_hubs_are_connected(table):
     shuffled = random.Random(10).sample(range(100, 200), 100)
-    links = [*zip(range(99), range(1, 100)), *zip(shuffled, shuffled[1:]), *((299, no) for no in range(200, 300)), (5, 4)]
+    links = [*zip(range(99), range(1, 100)), *zip(shuffled, shuffled[1:]), (5, 4)]
+    links += [(299, no) for no in range(200, 300)]
     found = connected_components(table("a long, b long", links).withColumn("root", F.lit(0)))
     assert_rows(found, [(no, no // 100 * 100) for no in range(300) if no % 100])

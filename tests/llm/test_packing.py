@@ -68,7 +68,8 @@ def test_children_hold_every_item_once_within_the_capacity():
 def test_evolution_beats_best_fit_and_repeats(table):
     assert Island(np.array(HARD_FOR_BEST_FIT), 100, [1]).founders(1)[0].max() + 1 == 11
     pieces = table(PIECES, [(no, 0, size) for no, size in enumerate(HARD_FOR_BEST_FIT)])
-    first, second = (pack_pieces(pieces.repartition(parts), 100, Evolution(generations=150)).toArrow() for parts in (1, 4))
+    search = Evolution(generations=150)
+    first, second = (pack_pieces(pieces.repartition(parts), 100, search).toArrow() for parts in (1, 4))
     assert_gapless(first.to_pandas(), 100)
     assert len(first["sequence_id"].unique()) < 11 and rows_of(first) == rows_of(second)
 

@@ -27,7 +27,8 @@ def test_statistics_match_sql_and_clean_documents_stay(spark, data_dir):
 def test_statistics_of_odd_texts_match_sql(docs_of, tmp_path):
     draw = random.Random(6)
     tangles = ["".join(draw.choices(["a ", "b ", "A ", "\n", "<#> ", " \n"], k=no)) for no in range(120)]
-    texts = [*ODD_TEXTS, *tangles, "a a a", "a a a a", "a b c a b", "ab c d a bc d", prose(1, 20_000) * 2, "x " * 30_000]
+    texts = [*ODD_TEXTS, *tangles, "a a a", "a a a a", "a b c a b", "ab c d a bc d"]
+    texts += [prose(1, 20_000) * 2, "x " * 30_000]
     pd.DataFrame({"doc_id": range(len(texts)), "text": texts}).to_parquet(tmp_path / "documents.parquet")
     found = apply_quality_rules(docs_of(texts), LikelihoodRatio((0,))).toArrow()
     assert_matches_sql(found.select(STATISTICS), sql.TEXT_STATISTICS, str(tmp_path))
@@ -40,11 +41,14 @@ def test_the_ratio_is_that_of_the_two_multinomials(table, docs_of, large_scale):
     likeness = LikelihoodRatio.fit(docs, table("doc_id long", [*trusted, 1, None]), buckets=64, prior=2.0)
     hashes = F.transform(F.split("text", " "), lambda word: F.xxhash64(word))
     pairs = F.transform(hashes, lambda word, at: F.xxhash64(word, F.get(hashes, at + 1)))
-    ngrams = {no: [value % 64 for value in both] for no, both in docs.select("doc_id", F.concat(hashes, pairs)).dropna().collect()}
+    hashed = docs.select("doc_id", F.concat(hashes, pairs)).dropna().collect()
+    ngrams = {no: [value % 64 for value in both] for no, both in hashed}
     raw, target = (Counter(bucket for no in chosen for bucket in ngrams[no]) for chosen in (ngrams, trusted))
-    logs = {bucket: math.log((target[bucket] + 2) / (n * target.total() / raw.total() + 2)) for bucket, n in raw.items()}
+    share = target.total() / raw.total()
+    logs = {bucket: math.log((target[bucket] + 2) / (n * share + 2)) for bucket, n in raw.items()}
     found = dict(apply_quality_rules(docs, likeness).select("doc_id", "log_ratio").collect())
-    assert found == pytest.approx({no: sum(map(logs.get, own)) / len(own) for no, own in ngrams.items()} | {150: 0}, abs=1e-4)
+    expected = {no: sum(map(logs.get, own)) / len(own) for no, own in ngrams.items()}
+    assert found == pytest.approx(expected | {150: 0}, abs=1e-4)
 
 
 @pytest.mark.parametrize("texts", [[], [prose(1, 60), prose(1, 60), None]])
