@@ -281,7 +281,10 @@ def auc_curve(model: BoostedTrees, examples: DataFrame, known: int = 0) -> Itera
 
 
 def _loss_curve(
-    members: Sequence[BoostedTrees], examples: DataFrame, known: int, loss: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    members: Sequence[BoostedTrees],
+    examples: DataFrame,
+    known: int,
+    loss: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> list[float]:
     """The weighted mean of ``loss(margins, labels)`` after each round beyond the first ``known``.
 
@@ -297,7 +300,8 @@ def _loss_curve(
             for round_no, outputs in enumerate(zip(*[member.trees.outputs(features) for member in members])):
                 margins += outputs
                 if round_no >= known:
-                    losses.append({"round_no": round_no, "loss": weights @ loss(margins, labels), "weight": weights.sum()})
+                    total = weights @ loss(margins, labels)
+                    losses.append({"round_no": round_no, "loss": total, "weight": weights.sum()})
             yield pa.RecordBatch.from_pylist(losses)
 
     weight = F.col("weight") if "weight" in examples.columns else F.lit(1)

@@ -45,7 +45,8 @@ class TermTable:
     def __init__(self, entries: DataFrame):
         stored = LookupTable(entries, ["_term"])
         self._entries = stored.table
-        self._shared = entries.sparkSession.sparkContext.broadcast(stored.table.toArrow()) if stored.fits_broadcast else None
+        context = entries.sparkSession.sparkContext
+        self._shared = context.broadcast(stored.table.toArrow()) if stored.fits_broadcast else None
 
     def attach(self, docs: DataFrame, key: str) -> DataFrame:
         """Add ``_entries``: for each of the array ``_terms`` its entry, or null. ``key`` is unique."""
@@ -57,7 +58,8 @@ class TermTable:
             places = pc.index_in(terms.values, value_set=shared.value["_term"].combine_chunks())
             return pa.ListArray.from_arrays(terms.offsets, shared.value["_entry"].combine_chunks().take(places))
 
-        return docs.withColumn("_entries", F.arrow_udf(entries, ArrayType(self._entries.schema["_entry"].dataType))("_terms"))
+        look_up = F.arrow_udf(entries, ArrayType(self._entries.schema["_entry"].dataType))
+        return docs.withColumn("_entries", look_up("_terms"))
 
     def _join(self, docs: DataFrame, key: str) -> DataFrame:
         placed = docs.select(key, F.posexplode("_terms").alias("_at", "_term"))
@@ -98,8 +100,10 @@ class LexiconScorer:
         """Rules count distances in words, so punctuation is set aside. Only valences other than 0 are kept."""
         words = docs.withColumns({"_words": F.filter("_tokens", is_word), "_mixed_case": has_lower_case("_text")})
         terms = words.withColumn("_terms", F.transform("_words", lambda word: F.lower(word)))
-        found = self._terms.attach(terms.withColumn("_but_at", F.nullif(F.array_position("_terms", "but"), F.lit(0)) - 1), key)
-        return found.withColumn("_valences", F.filter(F.transform("_entries", self._valence), lambda valence: valence != 0))
+        but_at = F.nullif(F.array_position("_terms", "but"), F.lit(0)) - 1
+        found = self._terms.attach(terms.withColumn("_but_at", but_at), key)
+        valences = F.transform("_entries", self._valence)
+        return found.withColumn("_valences", F.filter(valences, lambda valence: valence != 0))
 
     @staticmethod
     def _valence(entry: Column, at: Column) -> Column:

@@ -46,7 +46,7 @@ def scan_by_header(
         raise ValueError(f"{path} lacks the columns {absent}.")
     types = {field.name: field.dataType.simpleString() for field in schema}
     as_stored = ", ".join(f"{quoted(name)} {types.get(name, 'string')}" for name in header)
-    columns = [F.col(quoted(name)) if name in header else F.lit(None).cast(kind).alias(name) for name, kind in types.items()]
+    columns = [quoted(name) if name in header else F.lit(None).cast(kind).alias(name) for name, kind in types.items()]
     return scan_csv(spark, path, as_stored, multiline=multiline).select(*columns)
 
 

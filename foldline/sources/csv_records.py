@@ -58,7 +58,8 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     # Spark passes over some names. Those of them that are CSV files, unlike checksums or marks, are read whole.
     passed_over = read_files(list_files(spark, path).where(F.col("file_path").rlike(_HIDDEN_CSV)), path)
     split = passed_over.select("file_path", F.posexplode(F.split(F.col("content").cast("string"), "\n")))
-    return seen.union(split.select("file_path", "col", F.struct(F.lit(0).alias("file_block_start"), F.col("pos").alias("row"))))
+    place = F.struct(F.lit(0).alias("file_block_start"), F.col("pos").alias("row"))
+    return seen.union(split.select("file_path", "col", place))
 
 
 def scan_records(spark: SparkSession, path: str) -> DataFrame:

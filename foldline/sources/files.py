@@ -77,7 +77,8 @@ def read_files(listed: DataFrame, root: str) -> DataFrame:
         return pa.array(map(read, paths.to_pylist()), pa.binary())
 
     work = listed.agg(F.sum(F.col("size_bytes") + _OPENING_BYTES)).first()[0] or 1
-    return listed.repartition(math.ceil(work / _BYTES_PER_TASK), "file_path").withColumn("content", contents("file_path"))
+    shares = listed.repartition(math.ceil(work / _BYTES_PER_TASK), "file_path")
+    return shares.withColumn("content", contents("file_path"))
 
 
 def scan_files(spark: SparkSession, root: str) -> DataFrame:

@@ -29,7 +29,8 @@ from foldline.streaming.sinks import UpsertTable, append_batch
 
 _DAY = ("load_date", *ZONE)
 _SERIES = "load_date date, zone_id bigint, ts timestamp_ntz, reading_id bigint, load_mw double, n_versions bigint"
-_DAILY_ERRORS = "load_date date, zone_id bigint, batch_id bigint, n bigint, " + ", ".join(f"{name} double" for name in DAILY_MEANS)
+_MEANS = ", ".join(f"{name} double" for name in DAILY_MEANS)
+_DAILY_ERRORS = f"load_date date, zone_id bigint, batch_id bigint, n bigint, {_MEANS}"
 
 
 def series_table(output_dir: str) -> UpsertTable:
@@ -101,7 +102,8 @@ def start_error_monitor(
         # The calendar bounds the dates. As a list they reach the scan, which then skips the files of other days.
         dates = [date for (date,) in touched.select(F.unix_date("load_date")).distinct().collect()]
         on_dates = F.expr(f"load_date IN ({', '.join(f'date_from_unix_date({date})' for date in dates) or 'NULL'})")
-        readings = series.combined(lookup(series.changes(batch.sparkSession).where(on_dates), touched, _DAY, how="inner"))
+        stored = series.changes(batch.sparkSession).where(on_dates)
+        readings = series.combined(lookup(stored, touched, _DAY, how="inner"))
         days = daily_errors(forecast.attach(readings.drop("load_date").withColumn("hour", F.hour("ts")), "inner"))
         daily_error_table(output_dir).upsert(days.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 

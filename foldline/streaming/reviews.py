@@ -27,7 +27,8 @@ _TOTALS = {
 
 def _totals_table(output_dir: str) -> UpsertTable:
     schema = ", ".join(f"{name} {kind}" for name, kind in ({"product_id": "string"} | _TOTALS).items())
-    return UpsertTable(f"{output_dir}/product_totals", schema, ["product_id"], [F.sum(name).alias(name) for name in _TOTALS])
+    sums = [F.sum(name).alias(name) for name in _TOTALS]
+    return UpsertTable(f"{output_dir}/product_totals", schema, ["product_id"], sums)
 
 
 def _product_totals(scored: DataFrame) -> DataFrame:

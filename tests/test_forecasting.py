@@ -66,7 +66,8 @@ def test_series_can_have_shapes_of_their_own(spark, fixed_traits):
 def test_the_trees_get_the_true_lags(cycles):
     lagged = cycles.where("site = 'b' AND minute(ts) = 0").withColumn("lag", F.when(F.hour("ts") > 0, 10 * F.col("y")))
     history = TrainingHistory(lagged, replace(LAYOUT, lags=["lag"]))
-    inputs = pd.DataFrame([row.features.toArray() for row in history.examples.collect()], columns=history.layout.feature_names)
+    vectors = [row.features.toArray() for row in history.examples.collect()]
+    inputs = pd.DataFrame(vectors, columns=history.layout.feature_names)
     given = (inputs.level + inputs.spread * inputs.lag)[inputs.lag_missing == 0]
     assert_allclose(sorted(given), sorted(lagged.toPandas().lag.dropna()))
 
@@ -74,7 +75,8 @@ def test_the_trees_get_the_true_lags(cycles):
 def test_many_zones_with_opposite_weeks_are_forecast(spark, tmp_path):
     times, draw = pd.date_range("2013-07-01", "2015-06-30", freq="13h"), np.random.default_rng(11)
     swing = 5000 * (times.dayofweek >= 5) + draw.normal(0, 300, (40, len(times)))
-    loads = pd.DataFrame(40_000 + 500 * np.sin(times.hour.to_numpy() / 4) + swing * np.tile([[1], [-1]], (20, 1)), columns=times)
+    daily = 40_000 + 500 * np.sin(times.hour.to_numpy() / 4)
+    loads = pd.DataFrame(daily + swing * np.tile([[1], [-1]], (20, 1)), columns=times)
     log = [(no, zone, str(time), load) for no, ((zone, time), load) in enumerate(loads.stack().items())]
     folder, baseline = write_tables(tmp_path, hourly_load=log), loads.std(axis=1).min()
     errors = forecasts.run_boosted_forecast(spark, folder, trials=1, rounds=2).toPandas().error

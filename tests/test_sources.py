@@ -112,7 +112,8 @@ def test_folder_trees_read_like_the_tables(spark, tmp_path):
 
 def test_photos_become_bitmaps(spark, tmp_path):
     colour, grey = noise_image(1), 255 * (noise_image(2)[:, :, :1] % 2)
-    photos = {"a b/c+d.png": png_file(colour), "grey.png": png_file(grey), "x.png": "?", "_cut.png": png_file(grey)[:30]}
+    photos = {"a b/c+d.png": png_file(colour), "grey.png": png_file(grey)}
+    photos |= {"x.png": "?", "_cut.png": png_file(grey)[:30]}
     write_tree(tmp_path / "my photos", photos.items())
     contents = dict(scan_photos(spark, str(tmp_path / "my photos")).drop("format").collect())
     assert (decode_bmp(contents["a b/c+d.png"]) == colour).all() and (decode_bmp(contents["grey.png"]) == grey).all()
