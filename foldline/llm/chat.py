@@ -4,7 +4,7 @@ The grammar is ``conversation = BEGIN turn*`` and ``turn = ROLE role TEXT text E
 the rendered text at every control string and undoes escapes, which are character references such as ``&#60;``.
 Each turn is rendered as it is, parsed again and compared with its source. Only while the two differ is it escaped
 further: first its control strings, then whatever could be part of one or of an escape. So ordinary text stays
-untouched, and no content can forge a turn. The whole conversation is checked once more at the end.
+untouched, and no content can forge a turn. The joined text is checked once more at the end.
 """
 
 from __future__ import annotations
@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 
 from foldline.functions.columns import bind
 from foldline.llm.expressions import cut_spans, indices, or_empty
+from foldline.operators.joins import lookup
+from foldline.operators.ordering import running_totals
+from foldline.runtime import materialize
 
+PART_CHARS = 1_000_000
 _REFERENCE_CHARS = set("&#;0123456789")
 
 
@@ -103,26 +107,49 @@ def _escaped_until_identical(source: Column, template: ChatTemplate) -> Column:
     return F.coalesce(*[bind(attempt, if_recovered) for attempt in attempts])
 
 
-def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), trained_role: str = "assistant") -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to one ``formatted`` text per ``conv_id``.
+def _with_parts(turns: DataFrame, part_chars: int) -> DataFrame:
+    """Add each turn's ``part``: how many times ``part_chars`` the earlier turns of its conversation fill.
+
+    Only the lengths of the few conversations that exceed this are summed up, over range slices.
+    """
+    sized = turns.select("conv_id", "turn", (F.length("source.role") + F.length("source.text") + 1).alias("chars"))
+    numbers = materialize(sized.groupBy("conv_id", "turn").agg(F.sum("chars").alias("chars")))
+    totals = numbers.groupBy("conv_id").agg(F.sum("chars").alias("total"), F.count("*").alias("n"))
+    long = lookup(numbers, totals.where(F.col("total") > part_chars), ["conv_id"], how="inner", frequency="n")
+    summed = running_totals(long, [F.asc_nulls_last("turn")], ["chars"], ["conv_id"])
+    parts = summed.select("conv_id", "turn", F.floor(F.col("chars_before") / part_chars).alias("part"))
+    return lookup(turns, parts, ["conv_id", "turn"], defaults={"part": 0})
+
+
+def format_chats(
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    trained_role: str = "assistant",
+    part_chars: int = PART_CHARS,
+) -> DataFrame:
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text`` to a ``formatted`` text per conversation and ``part``.
 
     ``loss_spans`` are the ``start`` and ``end`` of each text of the ``trained_role`` in it, in code points, and
-    ``n_escaped`` counts the turns that needed escaping. A conversation that is not recovered is an error.
+    ``n_escaped`` counts the turns that needed escaping. A text that is not recovered is an error. A conversation
+    is part 0 alone unless it has over ``part_chars`` characters. Then it is cut between turn numbers into parts of
+    about that size, each complete in the grammar, so that no task has to hold all of it.
 
     A null role or text is empty, and rows with a null ``conv_id`` are one conversation. Turns are ordered by
     ``turn`` with null last, then by role and text; a repeated row is a further turn. Nothing is shortened. Other
-    columns are ignored. Turns are escaped where they lie, and meet in one shuffle only to become their one text.
+    columns are ignored, and no rows give no rows. The texts are shuffled once.
     """
-    source = _turn(or_empty("role"), or_empty("text")).alias("source")
-    safe = turns.select("conv_id", "turn", source).withColumn("escaped", _escaped_until_identical(F.col("source"), template))
-    so_far = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "source").rowsBetween(Window.unboundedPreceding, 0)
+    sources = turns.select("conv_id", "turn", _turn(or_empty("role"), or_empty("text")).alias("source"))
+    gathered = _with_parts(sources, part_chars).repartition("conv_id", "part")
+    safe = gathered.withColumn("escaped", _escaped_until_identical(F.col("source"), template))
+    in_order = Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("turn"), "source")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     placed = (
         safe.withColumn("rendered", template.render_turn(F.col("escaped")))
         .withColumns({"n_chars": F.length("escaped.text"), "is_escaped": F.col("escaped") != F.col("source")})
         .withColumn("end", len(template.begin) + F.sum(F.length("rendered")).over(so_far) - len(template.end))
     )
     span = F.struct((F.col("end") - F.col("n_chars")).alias("start"), "end")
-    joined = placed.groupBy("conv_id").agg(
+    joined = placed.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("end", "rendered", "source"))).alias("turns"),
         F.sort_array(F.collect_list(F.when(F.col("source.role") == trained_role, span))).alias("loss_spans"),
         F.count_if("is_escaped").alias("n_escaped"),
@@ -133,4 +160,4 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), trai
         return F.when(template.parse(formatted) == F.col("turns.source"), formatted).otherwise(failure)
 
     formatted = bind(F.concat(F.lit(template.begin), F.array_join("turns.rendered", "")), checked)
-    return joined.select("conv_id", formatted.alias("formatted"), "loss_spans", "n_escaped")
+    return joined.select("conv_id", "part", formatted.alias("formatted"), "loss_spans", "n_escaped")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldline.llm.chat import ChatTemplate, format_chats
+from foldline.llm.chat import PART_CHARS, ChatTemplate, format_chats
 from foldline.llm.credentials import scan_secrets
 from foldline.llm.expressions import or_empty
 from foldline.llm.jaccard import JaccardJoin
@@ -110,21 +110,27 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format the conversations, and read the turns and the text under the loss mask back as counts and digests."""
+def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_chars: int = PART_CHARS) -> DataFrame:
+    """Format the conversations, and read the turns and the text under the loss mask back as counts and digests.
+
+    A digest cannot be put together from those of its parts, so what was read back is joined for it.
+    """
     formatted = F.col("formatted")
-    read = format_chats(turns, template).withColumns(
-        {"turns": template.parse(formatted), "loss": F.array_join(template.masked_texts(formatted, F.col("loss_spans")), "")}
-    )
+    parts = format_chats(turns, template, part_chars=part_chars).withColumn("turns", template.parse(formatted))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-        "n_escaped",
+
+    def joined(texts: Column) -> Column:
+        in_order = F.sort_array(F.collect_list(F.struct("part", F.array_join(texts, "").alias("text"))))
+        return F.array_join(in_order["text"], "")
+
+    loss = joined(template.masked_texts(formatted, F.col("loss_spans")))
+    return parts.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        F.sha2(joined(lines), 256).alias("turns_sha256"),
+        F.length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss, 256).alias("loss_sha256"),
+        F.sum(F.length(formatted)).alias("formatted_chars"),
+        F.sum("n_escaped").alias("n_escaped"),
     )
 
 

@@ -40,7 +40,7 @@ def test_any_turn_is_read_back(table, tiny_dir, template):
     rows += [(-1, no, "assistant", f"é{no}") for no in range(600)] + rows[:20]
     rows += list(pd.read_parquet(f"{tiny_dir}/conversations.parquet").itertuples(index=False, name=None))
     turns = table(SCHEMA, rows).withColumns({"source": F.lit(1), "end": F.lit(2), "formatted": F.lit(3)})
-    assert_rows(chat_digests(turns, template).drop("formatted_chars", "n_escaped"), digests(rows))
+    assert_rows(chat_digests(turns, template, part_chars=8000).drop("formatted_chars", "n_escaped"), digests(rows))
 
 
 def test_only_conflicting_content_is_escaped(table):
@@ -52,6 +52,13 @@ def test_only_conflicting_content_is_escaped(table):
     assert [row.n_escaped for row in found] == [0, 1, 1]
 
 
+def test_a_huge_conversation_is_cut_into_bounded_parts(table, large_scale):
+    turns = table(SCHEMA, [(1, no, "user", f"{no:05d}") for no in range(1000)] + [(2, 0, "user", "hi")])
+    n_turns = F.size(ChatTemplate().parse(F.col("formatted")))
+    found = format_chats(turns, part_chars=500).select("conv_id", "part", n_turns)
+    assert_rows(found, [(1, part, 50) for part in range(20)] + [(2, 0, 1)])
+
+
 def test_the_parser_rejects_what_breaks_the_grammar(table):
     turn = "[INST]user[/INST]hi</s>"
     broken = [None, "", turn, f"x<s>{turn}", f"<s>{turn}x", f"<s>{turn} {turn}", f"<s>{turn}</s>"]
