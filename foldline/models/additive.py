@@ -43,7 +43,6 @@ _WAVES = [
     for harmonic in range(1, order + 1)
 ]
 _TERMS = _TREND_TERMS + 2 * len(_WAVES)
-_FRAME_FACTS = ("n_days", "span_days", "bend_years", *(f"has_{name}" for name in SEASONS))
 _COEFFICIENTS = "offsets array<double>, slopes array<double>, waves array<double>, drift double"
 
 
@@ -122,9 +121,8 @@ def _solve(moments: np.ndarray, frame: dict) -> dict:
     }
 
 
-def _fit_coefficients(points: DataFrame, by: Sequence[str]) -> DataFrame:
-    facts = [*by, *_FRAME_FACTS]
-    partial_schema = StructType([*points.select(*facts).schema, *StructType.fromDDL("moments binary")])
+def _fit_coefficients(points: DataFrame, frames: LookupTable, by: Sequence[str]) -> DataFrame:
+    partial_schema = StructType([*points.select(*by).schema, *StructType.fromDDL("moments binary")])
     final_schema = StructType([*points.select(*by).schema, *StructType.fromDDL(_COEFFICIENTS)])
     partial_arrow, final_arrow = to_arrow_schema(partial_schema), to_arrow_schema(final_schema)
 
@@ -142,9 +140,9 @@ def _fit_coefficients(points: DataFrame, by: Sequence[str]) -> DataFrame:
         yield pa.RecordBatch.from_pylist([{**shard, **_solve(total, shard)}], final_arrow)
 
     shard = F.pmod(F.xxhash64("_day"), F.ceil(F.col("n_history") / _SHARD_ROWS)).alias("_shard")
-    sharded = points.select(*facts, "_day", "_years", "_value", shard)
+    sharded = points.select(*by, "_day", "_years", "bend_years", "_value", shard)
     partial = sharded.groupBy(*by, "_shard").applyInArrow(sum_shard, partial_schema)
-    return partial.groupBy(*by).applyInArrow(solve_series, final_schema)
+    return frames.attach(partial).groupBy(*by).applyInArrow(solve_series, final_schema)
 
 
 def _with_clock(df: DataFrame, ts: str) -> DataFrame:
@@ -173,7 +171,7 @@ class AdditiveModel:
         """Fit every series that has two rows or more. Its band holds the share ``level`` of its training values."""
         frames = LookupTable(_frames(train, ts, by), by, "n_history")
         points = train.select(*by, ts, F.col(value).cast("double").alias("_value"))
-        solved = _fit_coefficients(_with_clock(frames.attach(points, "inner"), ts), by)
+        solved = _fit_coefficients(_with_clock(frames.attach(points, "inner"), ts), frames, by)
         curves = LookupTable(join_null_safe(frames.table, solved, by), by, "n_history")
         fitted = _with_components(_with_clock(curves.attach(points, "inner"), ts))
         tails = F.percentile_approx(F.col("_value") - F.col("yhat"), [(1 - level) / 2, (1 + level) / 2])

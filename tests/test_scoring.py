@@ -67,6 +67,14 @@ def test_the_transformer_job_keeps_every_review(spark, odd_dir, model_files):
     assert (labels["bad"], labels["NA"], labels["good " * 513]) == ("negative", "neutral", "positive")
 
 
+def test_the_transformer_of_the_model_files_follows_the_ratings(spark, data_dir):
+    reviews = pd.read_parquet(f"{data_dir}/reviews.parquet")
+    scored = sentiment.transformer_sentiment(spark, data_dir).toPandas().merge(reviews, validate="1:1")
+    assert len(scored) == len(reviews) and set(scored.error.dropna()) == {"no_text"}
+    positivity = scored.groupby("score").p_positive.mean()
+    assert positivity[5] > positivity[1] + 0.2
+
+
 def test_the_scoring_job_takes_another_model(spark, odd_dir, tmp_path):
     def score(texts):
         if any(len(text) > 20 for text in texts):
