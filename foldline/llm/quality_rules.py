@@ -88,7 +88,8 @@ class LikelihoodRatio:
         """Count the n-grams of all ``docs``, and of those whose ``doc_id`` is in ``trusted`` as the target.
 
         Each bucket's found and expected target counts both get the ``prior`` count, which draws the ratios of
-        thinly filled buckets towards 1. Without trusted text all ratios are 1.
+        thinly filled buckets towards 1. The expected count leaves out the n-gram that is scored, so a rare word
+        does not speak against itself. Without trusted text all ratios are 1.
         """
         marks = trusted.select("doc_id", F.lit(1).alias("trusted")).dropna().distinct()
         marked = lookup(docs.select("doc_id", "text"), marks, ["doc_id"])
@@ -102,7 +103,7 @@ class LikelihoodRatio:
         hashes = ngrams.unpivot("trusted", ["word", "pair"], "kind", "hash")
         counts = hashes.groupBy(F.pmod("hash", F.lit(buckets))).agg(F.count("trusted"), F.count("*")).collect()
         target_share = sum(row[1] for row in counts) / max(sum(row[2] for row in counts), 1)
-        ratios = {bucket: (n_target + prior) / (n_raw * target_share + prior) for bucket, n_target, n_raw in counts}
+        ratios = {bucket: (found + prior) / ((n_raw - 1) * target_share + prior) for bucket, found, n_raw in counts}
         return cls(tuple(round(_UNITS_PER_NAT * math.log(ratios.get(bucket, 1.0))) for bucket in range(buckets)))
 
     def per_ngram(self, hashes: Column) -> Column:
