@@ -13,6 +13,17 @@ from pyspark.sql import SparkSession
 Built = TypeVar("Built")
 
 SLICE_BYTES = 1 << 20
+BATCH_BYTES = 6 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session has chosen a size itself.
+
+    A batch lies in memory several times over outside the executor's heap, and by default it may have 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:

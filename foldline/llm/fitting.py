@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,6 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldline.functions.randomness import DEFAULT_SEED, seeded_hash
+from foldline.runtime import materialize
+
+
+def first_tickets(rows: DataFrame, count: int) -> DataFrame:
+    """The ``count`` rows with the smallest ``ticket``, which is a 64-bit hash.
+
+    Asked for its top rows, every task would send ``count`` of them to a single one. So the rows are first thinned
+    to the part of the hash range that all but surely holds that many.
+    """
+    share = (count + 8 * math.sqrt(count) + 32) / max(rows.count(), 1)
+    return rows.where(F.col("ticket") / 2.0**64 + 0.5 <= share).orderBy("ticket").limit(count)
 
 
 @dataclass(frozen=True)
@@ -29,7 +41,7 @@ class Sample:
         """
         label = F.max("label").alias("label")
         known = labels.join(docs.select("doc_id"), "doc_id", "semi").groupBy("doc_id").agg(label)
-        drawn = known.withColumn("ticket", seeded_hash(self.seed, "doc_id")).orderBy("ticket").limit(self.max_rows)
+        drawn = first_tickets(materialize(known).withColumn("ticket", seeded_hash(self.seed, "doc_id")), self.max_rows)
         return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("ticket", "label", "text")
 
     def collect(self, examples: DataFrame) -> pa.Table:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldline.llm.batches import as_lists, row_numbers, run_sums, slices
+from foldline.llm.batches import as_lists, row_numbers, run_sums, slices, use_small_batches
 from foldline.llm.components import connected_components
 from foldline.llm.hashing import scramble, shingle_sets
 from foldline.llm.tables import with_result
@@ -72,6 +72,7 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, *, width: int = 5, percent: int = 80, boundary: int | None = None):
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("Shingles need a word, and the similarity must lie within 1 to 100 per cent.")
+        use_small_batches(docs.sparkSession)
         self._docs, self._width, self._percent, self._given_boundary = docs, width, percent, boundary
         self._texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna(subset="doc_id")
         self._repeated_ids = materialize(self._texts.groupBy("doc_id").count().where(F.col("count") > 1))

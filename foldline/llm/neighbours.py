@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldline.functions.randomness import DEFAULT_SEED, seeded_hash
+from foldline.llm.fitting import first_tickets
 from foldline.llm.partitioning import Router, learn_partitions
 from foldline.models.arrays import to_lists, to_matrix
 from foldline.operators.ordering import top_k_rows
@@ -79,7 +80,7 @@ class PartitionIndex:
         self.rows = materialize(self._padded(rows).withColumn("partition", _routes(placer, 1)[0]))
 
     def _sampled(self, rows: DataFrame, count: int, purpose: str) -> DataFrame:
-        return rows.orderBy(seeded_hash(self._seed, F.lit(purpose), "vec_id")).limit(count)
+        return first_tickets(rows.withColumn("ticket", seeded_hash(self._seed, F.lit(purpose), "vec_id")), count)
 
     def _padded(self, rows: DataFrame) -> DataFrame:
         zeros = F.array_repeat(F.lit(0.0), self._width - F.size("embedding"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldline.llm.batches import as_lists, distinct_per_run, from_lists, row_numbers, slices
+from foldline.llm.batches import as_lists, distinct_per_run, from_lists, row_numbers, slices, use_small_batches
 from foldline.llm.fitting import Sample, minimize, sigmoid
 from foldline.llm.hashing import Words, byte_map, scramble
 from foldline.runtime import materialize
@@ -79,6 +79,7 @@ class OrdinalQualityModel:
         """
         if n_grades < 2:
             raise ValueError("Ratings need at least two grades.")
+        use_small_batches(docs.sparkSession)
         grade = F.col("grade").cast("int")
         labels = ratings.where(grade.between(0, n_grades - 1)).select("doc_id", grade.alias("label"))
         vectors = F.arrow_udf(_feature_lists, "features array<int>, values array<float>")(F.col("text")).alias("vector")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldline.llm.batches import as_lists, offsets_of, once_per_worker, ranges, slices
+from foldline.llm.batches import as_lists, offsets_of, once_per_worker, ranges, slices, use_small_batches
 from foldline.llm.expressions import or_empty
 from foldline.llm.tokenizer_files import read_tokenizer
 from foldline.llm.transducer import END, START, CountingTransducer
@@ -85,6 +85,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, chunk_chars: int = CHUNK_CHARS
     one token. Texts are counted whole; null and empty ones have 0 tokens. Every row is counted on its own,
     repeated or not. Columns with these two names are replaced, and all others stay.
     """
+    use_small_batches(docs.sparkSession)
     source = read_tokenizer(tokenizer)
     CountingTransducer.require_supported(source)
     transducer = once_per_worker(docs.sparkSession, source, CountingTransducer)

@@ -13,7 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldline.llm.batches import IntegerTable, offsets_of, once_per_worker, ranges, row_numbers, run_sums, slices
+from foldline.llm.batches import (
+    IntegerTable,
+    offsets_of,
+    once_per_worker,
+    ranges,
+    row_numbers,
+    run_sums,
+    slices,
+    use_small_batches,
+)
 from foldline.llm.expressions import or_empty
 from foldline.llm.tokenizer_files import byte_alphabet, has_plain_merges, open_tokenizer, read_tokenizer
 
@@ -35,10 +44,19 @@ _IRREGULAR, _LETTER, _NUMBER, _OTHER = range(4)
 # Words of Latin, Greek and Cyrillic characters, up to this length, are merged in arrays.
 _REGULAR_CODE_POINTS, _REGULAR_WORD_CHARS = 0x530, 48
 # So much text shares one list of distinct words.
-_VOCABULARY_SLICE_BYTES = 12 << 20
+_VOCABULARY_SLICE_BYTES = 8 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 
 
+def _numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The texts' distinct words, each word's number among them, and how many words each text has."""
+    # Arrow's default pool would hold on to these large buffers for as long as the worker lives.
+    pool = pa.system_memory_pool()
+    words = pc.ascii_split_whitespace(texts, memory_pool=pool)
+    coded = pc.dictionary_encode(words.values, memory_pool=pool)
+    return coded.dictionary, coded.indices.to_numpy(), np.diff(words.offsets)
+
+
 class LibraryEncoder:
     """Encodes whole texts with the ``tokenizers`` library."""
 
@@ -160,18 +178,14 @@ class WordEncoder(LibraryEncoder):
     def encode_slices(self, texts: pa.Array) -> Iterator[tuple[slice, Encoded]]:
         """The library's ids for bounded slices of the texts."""
         for wide in slices(texts, _VOCABULARY_SLICE_BYTES):
-            narrow = [slice(wide.start + rows.start, wide.start + rows.stop) for rows in slices(texts[wide])]
-            words = [pc.ascii_split_whitespace(texts[rows].cast(pa.string())) for rows in narrow]
-            coded = pc.dictionary_encode(pa.concat_arrays([lists.flatten() for lists in words]))
-            n_words = [pc.list_value_length(lists).to_numpy() for lists in words]
-            del words
-            parts = [self._encode_words(coded.dictionary[rows]) for rows in slices(coded.dictionary)]
+            distinct, numbers, n_words = _numbered_words(texts[wide])
+            parts = [self._encode_words(distinct[rows]) for rows in slices(distinct)]
             ids, counts = map(np.concatenate, zip(*parts))
-            starts = offsets_of(counts)
-            numbers = np.split(coded.indices.to_numpy(), np.cumsum([n.sum() for n in n_words]))
-            for rows, used, lengths in zip(narrow, numbers, n_words):
-                used_counts = counts[used]
-                yield rows, (ids[ranges(starts[used], used_counts)], run_sums(used_counts, lengths))
+            id_starts, word_starts = offsets_of(counts), offsets_of(n_words)
+            for rows in slices(texts[wide]):
+                used = numbers[word_starts[rows.start] : word_starts[rows.stop]]
+                encoded = ids[ranges(id_starts[used], counts[used])], run_sums(counts[used], n_words[rows])
+                yield slice(wide.start + rows.start, wide.start + rows.stop), encoded
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, max_length: int, end_id: int) -> DataFrame:
@@ -181,6 +195,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, max_length: int, end_id: int)
     ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id alone. Every row is
     encoded, so a repeated row gives its pieces again. Other columns are ignored.
     """
+    use_small_batches(docs.sparkSession)
     source = read_tokenizer(tokenizer)
     kind = WordEncoder if WordEncoder.suits(json.loads(source)) else LibraryEncoder
     encoder = once_per_worker(docs.sparkSession, source, kind)

@@ -20,7 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldline.llm.batches import as_lists, distinct_per_run, from_lists, offsets_of, row_numbers, slices
+from foldline.llm.batches import (
+    as_lists,
+    distinct_per_run,
+    from_lists,
+    offsets_of,
+    row_numbers,
+    slices,
+    use_small_batches,
+)
 from foldline.llm.fitting import Sample, sigmoid
 from foldline.llm.hashing import Words, byte_map
 from foldline.runtime import materialize, spread
@@ -189,6 +197,7 @@ class ClassifierChain:
         of the whole sample; all weights behind an out-of-fold probability come from the other folds. A category
         without positive examples, as in an empty table, always gets the probability 0.
         """
+        use_small_batches(docs.sparkSession)
         flags = F.array(*[(F.col(name).cast("int") > 0).cast("double") for name in categories])
         rated = labels.select("doc_id", flags.alias("label")).where(F.exists("label", F.isnotnull))
         first = F.min_by(F.struct("ticket", "label", "text"), "ticket").alias("first")
