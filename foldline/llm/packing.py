@@ -20,9 +20,11 @@ from foldline.functions.randomness import DEFAULT_SEED
 from foldline.llm.batches import as_lists, offsets_of
 from foldline.llm.genetic import Island
 from foldline.operators.ordering import row_ordinal
-from foldline.runtime import materialize
+from foldline.runtime import materialize, task_count
 
 _POPULATIONS = "shard long, island int, sizes array<int>, packing array<int>"
+# The fewest islands that are worth a task, and the most that one gets.
+_ISLANDS_PER_TASK = 2, 512
 
 
 @dataclass(frozen=True)
@@ -70,8 +72,10 @@ def _placements(items: DataFrame, capacity: int, search: Evolution) -> DataFrame
     shards = items.groupBy((F.col("item") % n_shards).alias("shard")).agg(sizes)
     islands = F.explode(F.sequence(F.lit(0), F.lit(search.islands - 1))).alias("island")
     populations = shards.select("shard", islands, "sizes", F.lit(None).cast("array<int>").alias("packing"))
+    # An island is much work in few bytes, so Spark, which sizes tasks by bytes, would give thousands to one.
+    tasks = task_count(n_shards * search.islands, *_ISLANDS_PER_TASK)
     for epoch_no in range(search.epochs):
-        populations = _epoch(populations, capacity, search, epoch_no)
+        populations = _epoch(populations.repartition(tasks, "shard", "island"), capacity, search, epoch_no)
 
     def place(rows: pa.Table) -> pa.Table:
         island = Island(_arrays(rows, "sizes")[0], capacity, [search.seed])

@@ -1,5 +1,6 @@
 """The genetic packing: valid sequences, an exact round trip, and fewer bins than best fit alone."""
 
+import re
 import zlib
 
 import numpy as np
@@ -74,6 +75,13 @@ def test_evolution_beats_best_fit_and_repeats(table):
     assert len(first["sequence_id"].unique()) < 11 and rows_of(first) == rows_of(second)
 
 
+def test_every_epoch_spreads_its_islands_over_tasks(table, capsys):
+    search = Evolution(shard_pieces=10)
+    pack_pieces(table(PIECES, [(no, 0, 1 + no % 9) for no in range(400)]), 10, search).explain()
+    tasks = re.findall(r"island#\d+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert len(tasks) == search.epochs and min(map(int, tasks)) > search.islands
+
+
 def test_repeated_rows_are_each_placed_and_clashing_columns_stay(table):
     pieces = table(PIECES, [(1, 0, 6)] * 3 + [(None, None, 4)]).withColumns({"item": F.lit("x"), "offset": F.lit("y")})
     packed = pack_pieces(pieces, 10).toPandas()
