@@ -6,14 +6,13 @@ tokenisation, and with tables that fit a broadcast nothing is shuffled.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from typing import Protocol
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from foldline.functions.columns import bind, name_at
 from foldline.functions.scores import best_class, class_columns, softmax
@@ -25,6 +24,8 @@ LEXICON_SCORES = ("lex_neg", "lex_neu", "lex_pos", "lex_compound")
 MODEL_SCORES = ("model_neg", "model_neu", "model_pos")
 MODEL_LABELS = ("negative", "neutral", "positive")
 MAX_MODEL_TOKENS = 512
+# A table with more terms is joined, since a larger constant would make the plan slow to handle.
+_MAX_CONSTANT_TERMS = 100_000
 
 # Rule weights of Hutto and Gilbert's VADER (2014).
 CAPITALS_BOOST = 0.733
@@ -38,28 +39,33 @@ COMPOUND_SATURATION = 15
 class TermTable:
     """A table with one ``_entry`` per ``_term``, for looking up whole arrays of terms.
 
-    If its measured size fits a broadcast, each Arrow batch is looked up in one hashed pass. Otherwise the terms
-    are joined to it, salted by their frequency, and gathered again per text.
+    If its measured size fits a broadcast, it becomes a constant of the plan and texts are looked up where they
+    lie. Otherwise the terms are joined to it, salted by their frequency, and gathered again per text.
     """
 
     def __init__(self, entries: DataFrame):
-        stored = LookupTable(entries, ["_term"])
-        self._entries = stored.table
-        context = entries.sparkSession.sparkContext
-        self._shared = context.broadcast(stored.table.toArrow()) if stored.fits_broadcast else None
+        stored = LookupTable(entries.dropna(subset="_term"), ["_term"])
+        self._entries, self._n_buckets = stored.table, max(stored.total, 1)
+        is_small = stored.fits_broadcast and stored.total <= _MAX_CONSTANT_TERMS
+        self._buckets = self._as_constant() if is_small else None
+
+    def _bucket_of(self, term: Column) -> Column:
+        return F.pmod(F.hash(term), F.lit(self._n_buckets))
+
+    def _as_constant(self) -> Column:
+        """One tiny map per hash bucket, because Spark searches a map key by key."""
+        buckets: list[dict] = [{} for _ in range(self._n_buckets)]
+        for row in self._entries.withColumn("_bucket", self._bucket_of(F.col("_term"))).toArrow().to_pylist():
+            buckets[row["_bucket"]][row["_term"]] = row["_entry"]
+        bucket_type = MapType(StringType(), self._entries.schema["_entry"].dataType)
+        return F.from_json(F.lit(json.dumps(buckets)), ArrayType(bucket_type))
 
     def attach(self, docs: DataFrame, key: str) -> DataFrame:
         """Add ``_entries``: for each of the array ``_terms`` its entry, or null. ``key`` is unique."""
-        shared = self._shared
-        if shared is None:
+        if self._buckets is None:
             return self._join(docs.drop("_entries"), key)
-
-        def entries(terms: pa.Array) -> pa.Array:
-            places = pc.index_in(terms.values, value_set=shared.value["_term"].combine_chunks())
-            return pa.ListArray.from_arrays(terms.offsets, shared.value["_entry"].combine_chunks().take(places))
-
-        look_up = F.arrow_udf(entries, ArrayType(self._entries.schema["_entry"].dataType))
-        return docs.withColumn("_entries", look_up("_terms"))
+        entries = F.transform("_terms", lambda term: F.try_element_at(self._buckets[self._bucket_of(term)], term))
+        return docs.withColumn("_entries", entries)
 
     def _join(self, docs: DataFrame, key: str) -> DataFrame:
         placed = docs.select(key, F.posexplode("_terms").alias("_at", "_term"))
