@@ -3,14 +3,26 @@
 import time
 from pathlib import Path
 
-from pyspark import SparkFiles
+from pyspark import SparkFiles, StorageLevel
 
 from foldline.runtime import materialize
 
 
+def block_folder(spark):
+    """This session's folder among those of all sessions on the machine: the one in which a new block appears."""
+    marker, local = spark.sparkContext.parallelize([0], 1), Path(SparkFiles.getRootDirectory()).parents[1]
+    pattern = f"blockmgr-*/*/rdd_{marker.id()}_0"
+    earlier = set(local.glob(pattern))
+    marker.persist(StorageLevel.DISK_ONLY).count()
+    (block,) = set(local.glob(pattern)) - earlier
+    return block.parents[1]
+
+
 def test_a_stored_result_lets_go_of_its_shuffles(spark):
+    folder = block_folder(spark)
+
     def shuffle_files():
-        return set(Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*.data"))
+        return set(folder.glob("*/shuffle_*.data"))
 
     earlier, counts = shuffle_files(), spark.range(1000).repartition(3).selectExpr("id % 10 AS k").groupBy("k").count()
     stored, deadline = materialize(counts), time.monotonic() + 10
