@@ -21,7 +21,7 @@ from foldline.functions.randomness import DEFAULT_SEED, uniform
 
 # A tensor column: its values in row-major order.
 TENSOR = "struct<shape: array<int>, values: array<double>>"
-# Tensors are handed back to Spark whenever this many bytes have gathered.
+# Results are handed back to Spark whenever this many bytes have gathered.
 _BATCH_BYTES = 16 * 1024 * 1024
 
 Row = dict[str, Any]
@@ -145,6 +145,13 @@ def _read_cell(cell: pa.Scalar) -> Any:
     return np.array(cell["values"].values).reshape(cell["shape"].as_py())
 
 
+def _held_bytes(value: Any) -> int:
+    """The size of the arrays and bytes in a result, however they are nested in lists."""
+    if isinstance(value, list | tuple):
+        return sum(map(_held_bytes, value))
+    return len(value) if isinstance(value, bytes) else getattr(value, "nbytes", 0)
+
+
 def _tensor_column(tensors: Sequence[np.ndarray | None]) -> pa.Array:
     missing = pa.array([tensor is None for tensor in tensors])
     filled = [np.empty(0) if tensor is None else tensor for tensor in tensors]
@@ -194,11 +201,12 @@ def run_steps(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             results, held_bytes = [], 0
-            rows = batch.drop_columns(source).to_pylist()
+            # Steps report into copies, so that results are let go as soon as they are handed back.
+            rows = map(dict, batch.drop_columns(source).to_pylist())
             for done, (cell, row) in enumerate(zip(batch.column(source), rows), start=1):
                 row, tensor = process(cell, row)
                 results.append((row, tensor))
-                held_bytes += sum(getattr(value, "nbytes", 0) for value in (tensor, *row.values()))
+                held_bytes += _held_bytes([tensor, *row.values()])
                 if held_bytes >= _BATCH_BYTES or done == batch.num_rows:
                     yield assemble(batch.slice(done - len(results), len(results)), results)
                     results, held_bytes = [], 0
