@@ -4,7 +4,12 @@ import time
 from pathlib import Path
 
 from pyspark import SparkFiles, StorageLevel
+from pyspark.ml.regression import GBTRegressor
+from pyspark.sql import functions as F
 
+from foldline import runtime
+from foldline.models.boosting import BoostSettings, fit_boosted_regressor
+from foldline.models.inputs import feature_vector
 from foldline.runtime import materialize
 
 
@@ -31,3 +36,22 @@ def test_a_stored_result_lets_go_of_its_shuffles(spark):
     assert not shuffle_files() - earlier
     assert sorted(stored.collect()) == sorted(counts.collect()) == [(k, 100) for k in range(10)]
     assert shuffle_files() - earlier
+
+
+def test_a_running_fit_lets_go_of_the_shuffles_of_finished_trees(spark, monkeypatch):
+    folder, fit, left = block_folder(spark), GBTRegressor.fit, []
+    examples = spark.range(100).select(F.col("id").alias("label"), feature_vector(F.array(F.col("id") / 2), 1))
+
+    def long_fit(estimator, rows):
+        earlier = set(folder.glob("*/shuffle_*.data"))
+        ensemble, deadline = fit(estimator, rows), time.monotonic() + 30
+        while (files := set(folder.glob("*/shuffle_*.data")) - earlier) and time.monotonic() < deadline:
+            time.sleep(0.1)
+        left.append(files)
+        return ensemble
+
+    monkeypatch.setattr(GBTRegressor, "fit", long_fit)
+    monkeypatch.setattr(runtime, "_SWEEP_SECONDS", 1.0, raising=False)
+    monkeypatch.setattr(runtime, "_SWEEP_SHARE", 0.5, raising=False)
+    assert fit_boosted_regressor(examples, BoostSettings(rounds=2, max_depth=2)).rounds == 2
+    assert left == [set()]
