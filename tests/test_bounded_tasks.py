@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from foldline.operators import ordering
+from foldline.operators.quantiles import box_stats, rank_values
 from tests.comparing import assert_rows
 
 
@@ -28,3 +29,11 @@ def test_a_hot_key_is_shared_by_the_tasks(spark):
     log = spark.range(4000, numPartitions=1).withColumn("key", F.least("id", F.lit(2)))
     assert largest_task(ordering.in_bounded_tasks(log, ["key"])) < 600
     assert_rows(ordering.latest_rows(log, ["key"], "id", "n"), [(0, 0, 1), (1, 1, 1), (2, 3999, 3998)])
+
+
+def test_many_distinct_values_are_ranked_in_many_tasks(spark):
+    values = spark.range(4001, numPartitions=1)
+    ranked = rank_values(values, "id").select("value", "n_before")
+    assert_rows(ranked, [(float(no), no) for no in range(4001)])
+    assert max(ranked.rdd.glom().map(len).collect()) < 2000
+    assert_rows(box_stats(values, "id").select("n", "q1", "median", "q3"), [(4001, 1000.0, 2000.0, 3000.0)])
