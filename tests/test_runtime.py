@@ -3,7 +3,7 @@
 import time
 from pathlib import Path
 
-from pyspark import SparkFiles, StorageLevel
+from pyspark import SparkFiles, StorageLevel, cloudpickle
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
@@ -55,3 +55,7 @@ def test_a_running_fit_lets_go_of_the_shuffles_of_finished_trees(spark, monkeypa
     monkeypatch.setattr(runtime, "_SWEEP_SHARE", 0.5, raising=False)
     assert fit_boosted_regressor(examples, BoostSettings(rounds=2, max_depth=2)).rounds == 2
     assert left == [set()]
+
+
+def test_code_that_stores_results_can_be_sent_to_a_task():
+    assert callable(cloudpickle.loads(cloudpickle.dumps(materialize)))
